@@ -9,12 +9,17 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from campusflow import REPORT_DATE
 from campusflow.operators import calendar as cal
+from campusflow.operators import checks, history, keys, state
 from campusflow.operators import extract as ex
-from campusflow.plans import analytics, dashboards, reports, views
-from campusflow.sources.tables import Tables
+from campusflow.plans import (
+    analytics, approximate, dashboards, extract_reports, loading, models, pipeline, reports, views,
+)
+from campusflow.sources import csv as csv_io
+from campusflow.sources.tables import Tables, job_dir
 
 
 # --- parameterized reports ---------------------------------------------------
@@ -214,3 +219,169 @@ def run_extract_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_conflicting_duplicate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ex.conflicting_duplicate_lines(Tables(spark, tables_dir).matriculas_raw)
+
+
+def run_processed_extract_build(spark: SparkSession, tables_dir: str, output_path: str | None = None,
+                                as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """The file job over the raw extract table: writes the processed CSV
+    folder (reporting quality and row counts) and returns it read back."""
+    out = output_path or job_dir(spark, "processed_extract", tables_dir)
+    raw = Tables(spark, tables_dir).matriculas_raw.select(*[F.col(c).cast(t) for c, t in csv_io.RAW_COLUMNS])
+    pipeline.run_file_job_on(raw, out, as_of)
+    return pipeline.read_processed(spark, out)
+
+
+def _processed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pipeline.process(Tables(spark, tables_dir).matriculas_raw)
+
+
+def run_tenure_band_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return extract_reports.tenure_band_by_status(_processed(spark, tables_dir))
+
+
+def run_fee_band_by_modality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return extract_reports.fee_band_by_modality(_processed(spark, tables_dir))
+
+
+def run_semester_intake_by_unit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return extract_reports.semester_intake_by_unit(_processed(spark, tables_dir))
+
+
+def run_raw_csv_roundtrip(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
+    """Write the raw extract as one CSV file per source file and read it back."""
+    out = output_path or job_dir(spark, "raw_csv", tables_dir)
+    pipeline.write_raw_files(Tables(spark, tables_dir).matriculas_raw, out)
+    return pipeline.read_raw_files(spark, out)
+
+
+def run_raw_extract_export(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
+    """Write the operational tables in the raw layout; return the rows written."""
+    t = Tables(spark, tables_dir)
+    out = output_path or job_dir(spark, "raw_extract_export", tables_dir)
+    pipeline.export_raw_layout(t.matriculas, t.cursos, t.unidades, out)
+    return pipeline.raw_layout(t.matriculas, t.cursos, t.unidades)
+
+
+# --- table lane ----------------------------------------------------------------
+
+def run_primary_key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return checks.all_primary_key_violations({
+        "cursos": (t.cursos, "curso_id"), "unidades": (t.unidades, "unidade_id"),
+        "matriculas": (t.matriculas, "matricula_id"), "matriculas_raw": (t.matriculas_raw, "matricula_id")})
+
+
+def run_foreign_key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return checks.foreign_key_violations(t.matriculas, t.cursos, t.unidades)
+
+
+def run_column_constraint_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return checks.all_column_constraint_violations({"cursos": t.cursos, "unidades": t.unidades,
+                                                    "matriculas": t.matriculas})
+
+
+def run_surrogate_key_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = Tables(spark, tables_dir).matriculas.select("matricula_id", "data_criacao")
+    return keys.assign_dense_keys(m, ["data_criacao", "matricula_id"]).select("matricula_id", "chave")
+
+
+def run_operational_tables_load(spark: SparkSession, tables_dir: str, folder: str | None = None,
+                                load_time: dt.datetime = dt.datetime(2026, 1, 1)) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    out = folder or job_dir(spark, "operational_tables", tables_dir)
+    result, _ = loading.load_operational_tables(t.cursos, t.unidades, t.matriculas, out, load_time=load_time)
+    return result
+
+
+def run_star_schema_publish(spark: SparkSession, tables_dir: str, folder: str | None = None,
+                            as_of: dt.date = REPORT_DATE) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    out = folder or job_dir(spark, "star_schema", tables_dir)
+    return loading.publish_tables(spark, {
+        "fato_matriculas": views.fact_enrollments(t.matriculas, as_of),
+        "dim_curso": views.dim_course(t.cursos),
+        "dim_unidade": views.dim_unit(t.unidades),
+        "dim_tempo": cal.build_calendar(spark, feriados=t.feriados),
+    }, out)
+
+
+def run_dashboard_refresh(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    out = folder or job_dir(spark, "dashboards", tables_dir)
+    datasets = {
+        "status_distribution": run_status_distribution, "active_by_month_unit": run_active_by_month_unit,
+        "unit_completion_rates": run_unit_completion_rates,
+        "enrollment_trend_monthly": run_enrollment_trend_monthly,
+        "enrollment_trend_yearly": run_enrollment_trend_yearly,
+        "modality_distribution": run_modality_distribution, "course_ranking": run_course_ranking,
+        "region_heatmap_counts": run_region_heatmap_counts, "star_summary": run_star_summary,
+    }
+    return loading.publish_tables(spark, {name: fn(spark, tables_dir) for name, fn in datasets.items()},
+                                  out, views=False)
+
+
+# --- extract history -----------------------------------------------------------
+
+def run_status_transition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.status_transition_counts(Tables(spark, tables_dir).matriculas_raw)
+
+
+def run_enrollment_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.enrollment_status_history(Tables(spark, tables_dir).matriculas_raw)
+
+
+def run_active_at_month_end(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.active_at_month_end(Tables(spark, tables_dir).matriculas_raw)
+
+
+def run_enrollment_state_upsert(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    root = folder or job_dir(spark, "enrollment_state", tables_dir)
+    return state.upsert_files(spark, Tables(spark, tables_dir).matriculas_raw, root).select(*state.STATE_COLUMNS)
+
+
+def run_lane_status_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return extract_reports.lane_status_reconciliation(history.latest_state(t.matriculas_raw), t.matriculas)
+
+
+# --- approximations and models -------------------------------------------------
+
+def run_distinct_students_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approximate.distinct_students(Tables(spark, tables_dir).matriculas)
+
+
+def run_fee_percentiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return approximate.fee_percentiles(t.matriculas, t.cursos)
+
+
+def run_duration_median_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return approximate.duration_median(t.matriculas, t.cursos)
+
+
+def run_fee_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approximate.fee_outliers(Tables(spark, tables_dir).matriculas)
+
+
+def run_cancellation_risk_model(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    features = models.risk_features(t.matriculas, t.cursos, t.unidades)
+    model = models.fit_or_load_risk_model(features, model_path or job_dir(spark, "cancellation_model", tables_dir))
+    return models.score_risk(model, features)
+
+
+def run_enrollment_demand_forecast(spark: SparkSession, tables_dir: str,
+                                   last_month: dt.date = dt.date(2025, 12, 1)) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return models.seasonal_forecast(models.monthly_intake_by_mode(t.matriculas, t.cursos), last_month)
+
+
+def run_status_markov_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.project_status_counts(Tables(spark, tables_dir).matriculas_raw)
+
+
+def run_course_profile_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return models.cluster_courses(models.course_profiles(t.matriculas, t.cursos))

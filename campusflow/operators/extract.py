@@ -77,9 +77,11 @@ def parse_dates(df: DataFrame, cols: list[str] = DATE_COLUMNS) -> DataFrame:
     return df.withColumns({c: dates.parse_iso_date(c) for c in cols})
 
 
-def clean(raw: DataFrame) -> DataFrame:
-    """Deduplicate, then clean text, fee and dates."""
-    return parse_dates(parse_fees(normalize_text(dedupe_keep_first(raw))))
+def clean(raw: DataFrame, order_by: list[str] = FILE_ORDER) -> DataFrame:
+    """Deduplicate (first row per id under ``order_by``), then clean text,
+    fee and dates."""
+    first = keep_first(raw, ["matricula_id"], order_by)
+    return parse_dates(parse_fees(normalize_text(first)))
 
 
 def clean_rows(raw: DataFrame) -> DataFrame:
