@@ -75,6 +75,18 @@ END_OF_INPUT = "__fim_da_entrada__"
 _CANDIDATE = T.StructType([T.StructField("emitido", T.BooleanType()), *RAW_SCHEMA.fields])
 
 
+def _to_field(value, typ: str):
+    """A pandas cell as a plain Python value of the column's type (pandas
+    widens integer columns holding nulls to float)."""
+    if value is None or (not isinstance(value, str) and pd.isna(value)):
+        return None
+    if typ == "bigint":
+        return int(value)
+    if typ == "timestamp_ntz":
+        return pd.Timestamp(value).to_pydatetime()
+    return value
+
+
 def _first_in_file_order(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     if state.hasTimedOut:
         held = state.get
@@ -89,7 +101,7 @@ def _first_in_file_order(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -
     if state.exists:
         pool = pd.concat([pd.DataFrame([state.get[1:]], columns=RAW_NAMES), pool], ignore_index=True)
     first = pool.sort_values(FILE_ORDER, kind="mergesort").iloc[0]
-    state.update((False, *[None if pd.isna(v) else v for v in first.tolist()]))
+    state.update((False, *[_to_field(first[c], t) for c, t in RAW_COLUMNS]))
     extracted_ms = int(pd.Timestamp(first["data_extracao"]).value // 1_000_000)
     state.setTimeoutTimestamp(max(extracted_ms, state.getCurrentWatermarkMs()) + 1)
 
