@@ -9,7 +9,12 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import sys
 
+import numpy as np
+import pandas as pd
+
+from pyspark import cloudpickle
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.clustering import KMeans
@@ -29,6 +34,10 @@ from campusflow.sources.tables import shared_dir
 
 log = logging.getLogger(__name__)
 
+# The projection step runs in a Python worker; pickling this module's
+# functions by value means executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # --- cancellation risk ---------------------------------------------------------
 
 CATEGORICAL = ["modalidade_key", "area_key", "contrato_key", "unidade_key", "curso_key"]
@@ -162,12 +171,12 @@ def monthly_transition_rates(raw: DataFrame, as_of: dt.date = REPORT_DATE) -> Da
             .dropDuplicates(["arquivo", "linha"])
             .select("matricula_id", *LATEST_ORDER, stripped_status_key().alias("status")))
     w = Window.partitionBy("matricula_id").orderBy(*LATEST_ORDER)
+    until = F.coalesce(F.lead("data_extracao").over(w), F.lit(as_of).cast("timestamp_ntz"))
+    seconds = (F.unix_seconds(until.cast("timestamp")) - F.unix_seconds(F.col("data_extracao").cast("timestamp")))
     spans = rows.select(
         F.col("status").alias("de"), F.lead("status").over(w).alias("para"),
-        (F.unix_micros(F.coalesce(F.lead("data_extracao").over(w), F.lit(as_of).cast("timestamp_ntz")).cast("timestamp"))
-         - F.unix_micros(F.col("data_extracao").cast("timestamp"))).alias("_us"))
-    month_us = 30.436875 * 86400 * 1_000_000
-    exposure = spans.groupBy("de").agg((F.sum("_us") / month_us).alias("meses"))
+        (seconds.cast("double") / (30.436875 * 86400)).alias("_meses"))
+    exposure = spans.groupBy("de").agg(F.sum("_meses").alias("meses"))
     changes = (spans.where(F.col("para").isNotNull() & (F.col("para") != F.col("de")))
                .groupBy("de", "para").agg(F.count(F.lit(1)).alias("n")))
     leave = changes.join(exposure, "de").select("de", "para", (F.col("n") / F.col("meses")).alias("taxa"))
@@ -177,29 +186,46 @@ def monthly_transition_rates(raw: DataFrame, as_of: dt.date = REPORT_DATE) -> Da
     return leave.unionByName(stay_all)
 
 
+def _project(months: int):
+    def project(pdf: pd.DataFrame) -> pd.DataFrame:
+        rates = pdf[pdf["kind"] == "rate"]
+        counts = pdf[pdf["kind"] == "count"]
+        states = sorted(set(rates["de"]) | set(rates["para"]) | set(counts["de"]))
+        index = {s: i for i, s in enumerate(states)}
+        matrix = np.zeros((len(states), len(states)))
+        for r in rates.itertuples():
+            matrix[index[r.de], index[r.para]] += r.value
+        for s in states:  # a status never seen leaving keeps its members
+            if not (rates["de"] == s).any():
+                matrix[index[s], index[s]] = 1.0
+        vector = np.zeros(len(states))
+        for r in counts.itertuples():
+            vector[index[r.de]] += r.value
+        rows = []
+        for step in range(1, months + 1):
+            vector = vector @ matrix
+            rows.extend((step, s, float(vector[index[s]])) for s in states)
+        return pd.DataFrame(rows, columns=["passo", "status", "n"])
+    return project
+
+
 def project_status_counts(raw: DataFrame, months: int = 12, as_of: dt.date = REPORT_DATE) -> DataFrame:
     """Counts per status projected ``months`` months after ``as_of`` by
     repeatedly applying the monthly rates to the current counts (latest row
-    per enrollment). Each step joins the few count rows with the few rate
-    rows, so the driver never holds data."""
-    shared_dir(raw.sparkSession)
-    rates = monthly_transition_rates(raw, as_of)
+    per enrollment). Rates and counts are aggregated in Spark to a few dozen
+    rows (statuses squared); the repeated vector-matrix product runs on
+    that small table in one task."""
+    rates = monthly_transition_rates(raw, as_of).select(
+        F.lit("rate").alias("kind"), "de", "para", F.col("taxa").alias("value"))
     current = keep_latest(raw.where(F.col("matricula_id").isNotNull() & F.col("status_matricula").isNotNull()),
                           ["matricula_id"], LATEST_ORDER)
-    counts = current.groupBy(stripped_status_key().alias("status")).agg(
-        F.count(F.lit(1)).cast("double").alias("n"))
-    counts = counts.checkpoint()
-    rates = F.broadcast(rates.checkpoint())
-    out = []
-    for h in range(1, months + 1):
-        counts = (counts.join(rates, counts["status"] == rates["de"])
-                  .groupBy(F.col("para").alias("status")).agg(F.sum(F.col("n") * F.col("taxa")).alias("n")))
-        out.append(counts.select(F.lit(h).alias("passo"), "status", "n"))
-    result = out[0]
-    for part in out[1:]:
-        result = result.unionByName(part)
-    return result.select(F.add_months(F.lit(as_of), F.col("passo") - 1).alias("mes"), "status",
-                         F.col("n").alias("matriculas_projetadas"))
+    counts = current.groupBy(stripped_status_key().alias("de")).agg(F.count(F.lit(1)).cast("double").alias("value"))
+    counts = counts.select(F.lit("count").alias("kind"), "de", F.lit(None).cast("string").alias("para"), "value")
+    small = rates.unionByName(counts)
+    projected = small.groupBy(F.lit(0).alias("_all")).applyInPandas(
+        _project(months), "passo int, status string, n double")
+    return projected.select(F.add_months(F.lit(as_of), F.col("passo") - 1).alias("mes"), "status",
+                            F.col("n").alias("matriculas_projetadas"))
 
 
 # --- course clusters -----------------------------------------------------------
@@ -229,6 +255,10 @@ def cluster_courses(profiles: DataFrame, k: int = 4, seed: int = 11) -> DataFram
                                            "_mode_vec"], outputCol="_raw")
     scaler = StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True)
     kmeans = KMeans(featuresCol="_features", predictionCol="grupo", k=k, seed=seed)
+    # The profiles are one row per course: materialize them once (reliable
+    # checkpoint) so the fitting passes do not re-aggregate the fact table.
+    shared_dir(profiles.sparkSession)
+    prepared = prepared.checkpoint()
     model = Pipeline(stages=[mode, onehot, assembler, scaler, kmeans]).fit(prepared)
     return model.transform(prepared).select(*profiles.columns, "grupo")
 
