@@ -87,22 +87,33 @@ def _to_field(value, typ: str):
     return value
 
 
+def _one_frame(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame:
+    frames = list(pdfs)
+    return frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+
+
 def _first_in_file_order(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     if state.hasTimedOut:
         held = state.get
         state.update((True, *([None] * len(RAW_NAMES))))
-        yield pd.DataFrame([held[1:]], columns=RAW_NAMES)
+        yield pd.DataFrame({c: [v] for c, v in zip(RAW_NAMES, held[1:])})
         return
-    rows = pd.concat(list(pdfs), ignore_index=True)
-    rows = rows[rows["arquivo"] != END_OF_INPUT]
-    if rows.empty or (state.exists and state.get[0]):
+    if state.exists and state.get[0]:
+        return
+    rows = _one_frame(pdfs)
+    files, lines = rows["arquivo"].tolist(), rows["linha"].tolist()
+    real = [i for i, f in enumerate(files) if f != END_OF_INPUT]
+    if not real:
         return
-    pool = rows[RAW_NAMES]
+    best = min(real, key=lambda i: (files[i], lines[i]))
+    candidate = [_to_field(rows[c].iat[best], t) for c, t in RAW_COLUMNS]
     if state.exists:
-        pool = pd.concat([pd.DataFrame([state.get[1:]], columns=RAW_NAMES), pool], ignore_index=True)
-    first = pool.sort_values(FILE_ORDER, kind="mergesort").iloc[0]
-    state.update((False, *[_to_field(first[c], t) for c, t in RAW_COLUMNS]))
-    extracted_ms = int(pd.Timestamp(first["data_extracao"]).value // 1_000_000)
+        held = list(state.get[1:])
+        if (held[RAW_NAMES.index("arquivo")], held[RAW_NAMES.index("linha")]) < (files[best], lines[best]):
+            candidate = held
+    state.update((False, *candidate))
+    extracted = candidate[RAW_NAMES.index("data_extracao")]
+    extracted_ms = int(pd.Timestamp(extracted).value // 1_000_000)
     state.setTimeoutTimestamp(max(extracted_ms, state.getCurrentWatermarkMs()) + 1)
 
 
