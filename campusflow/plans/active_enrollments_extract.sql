@@ -2,8 +2,8 @@
 SELECT m.matricula_id, m.aluno_id, c.nome_curso, c.modalidade, c.area_conhecimento,
        u.nome_unidade, u.cidade, u.uf, m.data_matricula, m.data_previsao_conclusao,
        m.status_matricula, m.tipo_contrato, m.valor_mensalidade,
-       year(m.data_matricula) AS ano_matricula, month(m.data_matricula) AS mes_matricula,
-       (2026 - year(m.data_matricula)) * 12 + 1 - month(m.data_matricula) AS meses_ativo
+       year(m.data_matricula)::INT AS ano_matricula, month(m.data_matricula)::INT AS mes_matricula,
+       ((2026 - year(m.data_matricula)) * 12 + 1 - month(m.data_matricula))::INT AS meses_ativo
 FROM matriculas m
 JOIN cursos c ON m.curso_id = c.curso_id
 JOIN unidades u ON m.unidade_id = u.unidade_id

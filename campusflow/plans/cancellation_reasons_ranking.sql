@@ -5,5 +5,5 @@ WITH keyed AS (
 counts AS (SELECT motivo, count(*) AS cancelamentos FROM keyed GROUP BY ALL)
 SELECT motivo, cancelamentos,
        ((20000 * cancelamentos + sum(cancelamentos) OVER ()) // (2 * sum(cancelamentos) OVER ())) / 100 AS percentual,
-       rank() OVER (ORDER BY cancelamentos DESC) AS posicao
+       rank() OVER (ORDER BY cancelamentos DESC)::INT AS posicao
 FROM counts

@@ -8,6 +8,6 @@ agg AS (
          count(*) FILTER (WHERE lower(regexp_replace(status_matricula, '^[\s\x{0b}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\s\x{0b}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g')) = 'formado') AS formados
   FROM panel GROUP BY ALL),
 rated AS (SELECT *, ((20000 * formados + total_matriculas) // (2 * total_matriculas)) / 100 AS taxa_conclusao FROM agg)
-SELECT *, rank() OVER (ORDER BY total_matriculas DESC) AS posicao_volume,
-       rank() OVER (ORDER BY taxa_conclusao DESC) AS posicao_conclusao
+SELECT *, rank() OVER (ORDER BY total_matriculas DESC)::INT AS posicao_volume,
+       rank() OVER (ORDER BY taxa_conclusao DESC)::INT AS posicao_conclusao
 FROM rated

@@ -4,4 +4,4 @@ WITH agg AS (
          count(*) FILTER (WHERE lower(rtrim(m.status_matricula)) = 'cancelado') AS cancelados
   FROM matriculas m JOIN unidades u ON m.unidade_id = u.unidade_id GROUP BY ALL),
 rated AS (SELECT *, ((20000 * cancelados + matriculas) // (2 * matriculas)) / 100 AS perc_cancelamento FROM agg)
-SELECT *, rank() OVER (PARTITION BY uf ORDER BY perc_cancelamento DESC) AS posicao FROM rated
+SELECT *, rank() OVER (PARTITION BY uf ORDER BY perc_cancelamento DESC)::INT AS posicao FROM rated
