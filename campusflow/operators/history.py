@@ -123,3 +123,59 @@ def active_at_month_end(raw: DataFrame, first_month: dt.date = dt.date(2016, 1,
     running = Window.orderBy("mes").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     counted = per_month.withColumn("ativos", F.sum("d").over(running).cast("long"))
     return counted.where(F.col("mes").between(F.lit(first_month), F.lit(last_month))).select("mes", "ativos")
+
+
+class StatusHistoryTable:
+    """The status history stored as Parquet, extended by later extract files
+    without rewriting closed intervals.
+
+    Closed intervals are append-only (one folder per extension, named by its
+    sequence number, rewritten whole if that extension is rerun); only the
+    open intervals, one per enrollment, are replaced, through a committed
+    version folder ``open/v=<k>`` whose number is the extension count.
+    """
+
+    def __init__(self, spark, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _versions(self) -> list[int]:
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/open")
+        fs = path.getFileSystem(conf)
+        if not fs.exists(path):
+            return []
+        out = []
+        for status in fs.listStatus(path):
+            name = status.getPath().getName()
+            done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            if name.startswith("v=") and name[2:].isdigit() and fs.exists(done):
+                out.append(int(name[2:]))
+        return sorted(out)
+
+    def read(self) -> DataFrame:
+        """The whole history: closed intervals of committed extensions plus
+        the current open intervals."""
+        versions = self._versions()
+        if not versions:
+            raise FileNotFoundError(f"no status history at {self.root}")
+        k = versions[-1]
+        opened = self.spark.read.parquet(f"{self.root}/open/v={k}")
+        closed = self.spark.read.parquet(f"{self.root}/closed").where(F.col("extensao") <= k).drop("extensao")
+        return closed.unionByName(opened)
+
+    def extend(self, new_raw: DataFrame) -> int:
+        """Add the runs of ``new_raw`` (extract rows later than those already
+        applied); returns the new extension number."""
+        versions = self._versions()
+        k = versions[-1] if versions else 0
+        if k == 0:
+            runs = enrollment_status_history(new_raw)
+            closed, opened = runs.where(F.col("valido_ate").isNotNull()), runs.where(F.col("valido_ate").isNull())
+        else:
+            closed, opened = extend_status_history(self.spark.read.parquet(f"{self.root}/open/v={k}"), new_raw)
+        target = k + 1
+        closed.write.mode("overwrite").parquet(f"{self.root}/closed/extensao={target}")
+        opened.write.mode("overwrite").parquet(f"{self.root}/open/v={target}")
+        return target

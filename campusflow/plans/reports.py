@@ -33,6 +33,18 @@ def filter_period(m: DataFrame, start: dt.date, end: dt.date, col: str = "data_m
     return m.where(F.col(col).between(F.lit(start), F.lit(end)))
 
 
+def filter_status(m: DataFrame, status: str, col: str = "status_matricula") -> DataFrame:
+    """Keep one status, compared case-insensitively without trailing spaces."""
+    return m.where(is_status(status.lower(), col))
+
+
+def filter_year(m: DataFrame, year: int | None = None, as_of: dt.date = REPORT_DATE,
+                col: str = "data_matricula") -> DataFrame:
+    """Keep one enrollment year; no year means the year of ``as_of``."""
+    y = as_of.year if year is None else year
+    return filter_years(m, y, y, col)
+
+
 def filter_years(m: DataFrame, first: int, last: int, col: str = "data_matricula") -> DataFrame:
     """Keep an inclusive range of years, as a prunable date range."""
     start, end = dates.year_range(first, last)
@@ -44,7 +56,7 @@ def active_enrollments(m: DataFrame, cursos: DataFrame, unidades: DataFrame,
     """Active enrollments begun in [start, end] with course and campus
     attributes; ``meses_ativo`` counts month boundaries up to ``as_of``
     whatever the completion date. Newest first, ties by id."""
-    rows = filter_period(m, start, end).where(is_status(ACTIVE))
+    rows = filter_status(filter_period(m, start, end), ACTIVE)
     joined = join_star(rows, cursos, unidades)
     return joined.select(
         "matricula_id", "aluno_id", "nome_curso", "modalidade", "area_conhecimento",

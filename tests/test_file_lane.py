@@ -134,3 +134,22 @@ def test_lane_status_reconciliation(spark, tables):
             want.append((i, file_side[i], table_side[i], "divergente"))
     assert_same_rows(jobs.run_lane_status_reconciliation(spark, tables),
                      ["matricula_id", "status_arquivo", "status_tabela", "situacao"], want)
+
+
+def test_status_history_extension_equals_full_build(spark, tables, tmp_dir):
+    from pyspark.sql import functions as F
+
+    from campusflow.operators.history import StatusHistoryTable, enrollment_status_history
+
+    raw = spark.read.parquet(f"{tables}/matriculas_raw.parquet")
+    files = [r[0] for r in raw.select("arquivo").distinct().orderBy("arquivo").collect()]
+    table = StatusHistoryTable(spark, f"{tmp_dir}/history")
+    cut = len(files) // 2
+    table.extend(raw.where(F.col("arquivo").isin(files[:cut])))
+    closed_before = table.read().where(F.col("valido_ate").isNotNull()).collect()
+    table.extend(raw.where(F.col("arquivo").isin(files[cut:])))
+    full = enrollment_status_history(raw)
+    cols = ["matricula_id", "status_matricula", "valido_de", "valido_ate"]
+    assert_same_rows(table.read().select(*cols), cols, [tuple(r) for r in full.select(*cols).collect()])
+    after = {tuple(r) for r in table.read().where(F.col("valido_ate").isNotNull()).select(*cols).collect()}
+    assert {tuple(r[c] for c in cols) for r in closed_before} <= after

@@ -131,3 +131,54 @@ def test_processed_layout_round_trip(spark, tables, tmp_dir):
     assert set(report.quality) == {"null:matricula_id", "null:data_matricula", "null:status_matricula",
                                    "null:nome_curso", "null:nome_unidade", "inverted_dates:data_conclusao",
                                    "negative_fee:valor_mensalidade"}
+
+
+def test_file_job_from_csv_files(spark, tables, tmp_dir):
+    raw_dir, out_dir = f"{tmp_dir}/raw", f"{tmp_dir}/out"
+    pipeline.write_raw_files(Tables(spark, tables).matriculas_raw, raw_dir)
+    report = pipeline.run_file_job(spark, raw_dir, out_dir)
+    got = pipeline.read_processed(spark, out_dir)
+    # the raw CSV reader maps null tokens at read time, so compare with the
+    # same rows read back from the files
+    want = pipeline.process(pipeline.read_raw_files(spark, raw_dir))
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
+    assert report.rows_exported == got.count()
+
+
+def test_file_job_without_source_columns(spark, tmp_dir):
+    # made-up extract without file name and line columns, as a plain export
+    rows = [(1, "Curso A", "2022-03-01", "ativo", "100.00"), (1, "Curso B", "2022-04-01", "ativo", "200.00"),
+            (2, "curso c", "2021-02-30", "FORMADO", "n/d")]
+    df = spark.createDataFrame(rows, "matricula_id long, nome_curso string, data_matricula string, "
+                                     "status_matricula string, valor_mensalidade string")
+    csv_io.write_csv(df.coalesce(1), f"{tmp_dir}/in")
+    pipeline.run_file_job(spark, f"{tmp_dir}/in", f"{tmp_dir}/out")
+    got = {r.matricula_id: r for r in pipeline.read_processed(spark, f"{tmp_dir}/out").collect()}
+    assert set(got) == {1, 2}
+    assert got[1].nome_curso == "Curso A" and got[1].valor_mensalidade == 100.0
+    assert got[2].data_matricula is None and got[2].flag_formado == 1 and got[2].valor_mensalidade == 0.0
+
+
+def test_register_views(spark, tables):
+    from campusflow.plans.views import register_views
+
+    t = Tables(spark, tables)
+    names = register_views(t.matriculas, t.cursos, t.unidades)
+    assert spark.sql("SELECT count(*) FROM vw_fato_matriculas").first()[0] == t.matriculas.count()
+    assert set(names) == {"vw_fato_matriculas", "vw_dim_curso", "vw_dim_unidade", "vw_painel_consolidado"}
+
+
+def test_generic_aggregates_agree_with_report(spark, tables):
+    from pyspark.sql import functions as F
+
+    from campusflow.operators.aggregates import revenue_by, status_rates
+    from campusflow.plans.reports import filter_year
+
+    t = Tables(spark, tables)
+    rows = filter_year(t.matriculas, 2024).join(t.unidades, "unidade_id")
+    keys = ["nome_unidade", "cidade", "uf"]
+    combined = status_rates(rows, keys).join(revenue_by(rows, keys, name="receita_mensal"), keys)
+    want = jobs.run_unit_indicators(spark, tables)
+    cols = want.columns
+    assert sorted(map(tuple, combined.select(*cols).collect())) == sorted(map(tuple, want.collect()))
+
