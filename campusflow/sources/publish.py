@@ -10,6 +10,8 @@ versions per table.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,7 +48,7 @@ def publish_table(df: DataFrame, table: str, folder: str, partition_by: list[str
     current = _current_location(spark, table) or ""
     slot = SLOTS[1] if current.rstrip("/").endswith("/" + SLOTS[0]) else SLOTS[0]
     path = f"{folder.rstrip('/')}/{slot}"
-    rows = Observation(f"rows_{table}_{slot}")
+    rows = Observation(f"rows_{table}_{slot}_{uuid.uuid4().hex[:8]}")
     writer = df.observe(rows, F.count(F.lit(1)).alias("n")).write.mode("overwrite").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

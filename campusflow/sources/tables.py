@@ -37,16 +37,17 @@ def shared_dir(spark: SparkSession) -> str:
     """Folder on shared storage for checkpoints and job outputs.
 
     It is the cluster's ``spark.checkpoint.dir``. Only when that is unset
-    (a local session) a folder under the SQL warehouse is chosen and set as
-    the checkpoint directory, so ``DataFrame.checkpoint`` works too.
+    (a local session) a folder under the SQL warehouse is used, and it
+    becomes the checkpoint directory if none is set, so
+    ``DataFrame.checkpoint`` works too.
     """
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if conf:
         return conf.rstrip("/")
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
     path = warehouse.rstrip("/") + "/_campusflow"
-    spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path + "/rdd-checkpoints")
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(path + "/rdd-checkpoints")
     return path
 
 
