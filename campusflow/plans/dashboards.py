@@ -32,10 +32,12 @@ def status_distribution(panel: DataFrame) -> DataFrame:
     return share_of_total(counts, "status_matricula")
 
 
-def active_by_month_unit(panel: DataFrame) -> DataFrame:
-    """Currently active enrollments per enrollment month and campus."""
+def active_by_month_unit(panel: DataFrame, grain: str = "month") -> DataFrame:
+    """Currently active enrollments per enrollment period (first day of the
+    month, quarter or year, named ``mes`` for the monthly grain) and campus."""
     rows = panel.where(is_status(ACTIVE, stripped=True))
-    return (rows.groupBy(dates.month_start("data_matricula").alias("mes"), "nome_unidade", "cidade", "uf")
+    period = F.trunc("data_matricula", grain).alias("mes" if grain == "month" else "periodo")
+    return (rows.groupBy(period, "nome_unidade", "cidade", "uf")
             .agg(F.count(F.lit(1)).alias("ativos")))
 
 
@@ -69,20 +71,22 @@ def modality_distribution(panel: DataFrame) -> DataFrame:
     return share_of_total(counts, "modalidade")
 
 
-def course_ranking(panel: DataFrame) -> DataFrame:
+def course_ranking(panel: DataFrame, top: int | None = None) -> DataFrame:
     """Course names ranked by volume and, separately, by completion rate;
-    ties share a rank and the next rank skips."""
+    ties share a rank and the next rank skips. ``top`` keeps the courses
+    ranked that high by volume (ties included)."""
     agg = (panel.select(strip("nome_curso").alias("nome_curso"), "status_matricula")
            .groupBy("nome_curso").agg(
                F.count(F.lit(1)).alias("total_matriculas"),
                F.count_if(is_status(GRADUATED, stripped=True)).alias("formados")))
     agg = agg.withColumn("taxa_conclusao", percent_half_up("formados", "total_matriculas"))
     everything = Window.partitionBy()
-    return agg.select(
+    ranked = agg.select(
         "nome_curso", "total_matriculas", "formados", "taxa_conclusao",
         F.rank().over(everything.orderBy(F.col("total_matriculas").desc())).alias("posicao_volume"),
         F.rank().over(everything.orderBy(F.col("taxa_conclusao").desc())).alias("posicao_conclusao"),
     )
+    return ranked if top is None else ranked.where(F.col("posicao_volume") <= top)
 
 
 def region_heatmap_counts(panel: DataFrame) -> DataFrame:

@@ -213,20 +213,30 @@ def latest_changes(stream: DataFrame) -> DataFrame:
 
 def enrollment_state_stream(spark: SparkSession, landing_dir: str, output_dir: str, checkpoint_dir: str,
                             files_per_batch: int | None = None) -> DataFrame:
-    """Keep the current-state table from streamed extract rows. Each batch
-    appends its winning rows to ``output_dir/changes`` and its null-id rows to
-    ``output_dir/quarantine``; the state is the latest change per id."""
-    changes = latest_changes(raw_stream(spark, landing_dir, files_per_batch))
+    """Keep the current-state table from streamed extract rows.
+
+    A streaming aggregation keyed by matricula_id keeps, in Spark's state
+    store, the greatest row under (data_extracao, arquivo, linha); in update
+    mode each batch emits the ids whose latest row changed, and those rows
+    are appended to ``output_dir/changes`` (one folder per batch id). A late
+    older row does not change the maximum, so it is never emitted. Rows
+    without an id go to ``output_dir/quarantine`` through a second query.
+    The state is the latest change per id. All of it runs in the JVM."""
+    stream = raw_stream(spark, landing_dir, files_per_batch)
+    others = [c for c in RAW_NAMES if c not in LATEST_ORDER and c != "matricula_id"]
+    newest = F.max(F.struct(*LATEST_ORDER, *others)).alias("r")
+    latest = stream.where(F.col("matricula_id").isNotNull()).groupBy("matricula_id").agg(newest)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        batch.where(~F.col("quarentena")).select(*RAW_NAMES).write.mode("overwrite").parquet(
-            _batch_folder(f"{output_dir}/changes", batch_id))
-        batch.where(F.col("quarentena")).select(*RAW_NAMES).write.mode("overwrite").parquet(
-            _batch_folder(f"{output_dir}/quarantine", batch_id))
-        batch.unpersist()
-
-    run_available(changes.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir))
+        rows = batch.select("matricula_id", *[F.col("r")[c].alias(c) for c in LATEST_ORDER + others])
+        rows.select(*RAW_NAMES).write.mode("overwrite").parquet(_batch_folder(f"{output_dir}/changes", batch_id))
+
+    run_available(latest.writeStream.outputMode("update").foreachBatch(write)
+                  .option("checkpointLocation", f"{checkpoint_dir}/state"))
+    quarantine = stream.where(F.col("matricula_id").isNull())
+    run_available(quarantine.writeStream.format("parquet").outputMode("append")
+                  .option("path", f"{output_dir}/quarantine")
+                  .option("checkpointLocation", f"{checkpoint_dir}/quarantine"))
     return current_state(spark, output_dir)
 
 

@@ -182,3 +182,11 @@ def test_generic_aggregates_agree_with_report(spark, tables):
     cols = want.columns
     assert sorted(map(tuple, combined.select(*cols).collect())) == sorted(map(tuple, want.collect()))
 
+
+
+def test_command_line_lists_jobs(capsys):
+    from campusflow.__main__ import main
+
+    assert main(["list"]) == 0
+    out = capsys.readouterr().out.split()
+    assert "unit_indicators" in out and "processed_extract_build" in out
