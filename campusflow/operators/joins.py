@@ -14,12 +14,25 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 2_000_000
 
 
+# Size checks already made in this process: (plan hash, input files) -> small?
+_SIZE_CHECKS: dict[tuple[int, tuple[str, ...], int], bool] = {}
+
+
+def is_small(catalog: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """True when ``catalog`` has at most ``max_rows`` rows. The count stops
+    at max_rows + 1 and is remembered per plan and input file list, so the
+    same catalog is not recounted by every job of a run."""
+    key = (catalog.semanticHash(), tuple(sorted(catalog.inputFiles())), max_rows)
+    if key not in _SIZE_CHECKS:
+        _SIZE_CHECKS[key] = catalog.limit(max_rows + 1).count() <= max_rows
+    return _SIZE_CHECKS[key]
+
+
 def join_catalog(fact: DataFrame, catalog: DataFrame, on: str | list[str], how: str = "inner",
                  max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Join ``fact`` to a catalog on its key, broadcasting the catalog when its
     row count is at most ``max_rows``."""
-    small = catalog.limit(max_rows + 1).count() <= max_rows
-    return fact.join(F.broadcast(catalog) if small else catalog, on, how)
+    return fact.join(F.broadcast(catalog) if is_small(catalog, max_rows) else catalog, on, how)
 
 
 def course_attributes(cursos: DataFrame, *cols: str) -> DataFrame:
