@@ -20,9 +20,14 @@ NULL_TOKENS = [
 # Label written where a contract type or cancellation reason is missing.
 NOT_INFORMED = "Nao informado"
 
-# Unicode white space (tabs and no-break spaces included) plus the ASCII
-# separators U+001C..U+001F, which Python's str.strip also removes.
-_EDGE_SPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+\z"
+# The characters Python's str.strip removes: Unicode white space (tabs,
+# line breaks, no-break and ideographic spaces) plus the ASCII separators
+# U+001C..U+001F.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # A character without case (digit, punctuation, tab...) other than the
 # plain space, after which a new word starts for title casing.
@@ -44,7 +49,7 @@ def null_if_token(c: Column | str) -> Column:
 
 def strip(c: Column | str) -> Column:
     """Remove leading and trailing Unicode white space; inner spaces stay."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def title_case(c: Column | str) -> Column:
