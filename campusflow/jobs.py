@@ -176,6 +176,10 @@ def run_region_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.region_rollup(t.matriculas, t.unidades)
 
 
+def run_cancellation_survival(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    return analytics.cancellation_survival(Tables(spark, tables_dir).matriculas, as_of)
+
+
 def run_inactive_dimension_enrollments(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return analytics.inactive_dimension_enrollments(t.matriculas, t.cursos, t.unidades)

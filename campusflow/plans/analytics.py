@@ -209,3 +209,40 @@ def inactive_dimension_enrollments(m: DataFrame, cursos: DataFrame, unidades: Da
     return rows.where(F.col("curso_inativo") | F.col("unidade_inativa")).select(
         "matricula_id", "curso_id", "unidade_id", "curso_inativo", "unidade_inativa")
 
+
+
+def cancellation_survival(m: DataFrame, as_of: dt.date = REPORT_DATE, horizon: int = 120) -> DataFrame:
+    """Kaplan-Meier retention per enrollment-year cohort: the share of a
+    cohort not yet cancelled after k calendar months, k = 0..horizon.
+
+    A cancelled enrollment with a cancellation date is an event at the
+    month boundaries from enrollment to cancellation; every other enrollment
+    is censored at its completion date, or ``as_of`` when it has none.
+    Cancellations without a date have no known time and are left out. Counts
+    are aggregated per (cohort, month) before the running sums, so the
+    windows see at most horizon + 1 rows per cohort."""
+    cancelled = is_status(CANCELLED) & F.col("data_cancelamento").isNotNull()
+    undated = is_status(CANCELLED) & F.col("data_cancelamento").isNull()
+    rows = m.where(~undated & F.col("data_matricula").isNotNull()).select(
+        F.year("data_matricula").alias("ano_coorte"),
+        F.when(cancelled, dates.month_boundaries("data_matricula", "data_cancelamento"))
+        .otherwise(dates.months_since("data_matricula", as_of, end="data_conclusao")).alias("_t"),
+        cancelled.cast("int").alias("_evento"))
+    rows = rows.withColumn("_t", F.least(F.greatest(F.col("_t"), F.lit(0)), F.lit(horizon)))
+    per_month = rows.groupBy("ano_coorte", F.col("_t").alias("mes")).agg(
+        F.sum("_evento").cast("long").alias("cancelamentos"), F.count(F.lit(1)).alias("_saidas"))
+    grid = per_month.select("ano_coorte").distinct().select(
+        "ano_coorte", F.explode(F.sequence(F.lit(0), F.lit(horizon))).alias("mes"))
+    full = grid.join(per_month, ["ano_coorte", "mes"], "left").fillna(0, ["cancelamentos", "_saidas"])
+    later = Window.partitionBy("ano_coorte").orderBy(F.col("mes").desc()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    with_risk = full.withColumn("em_risco", F.sum("_saidas").over(later))
+    hazard = F.when(F.col("em_risco") > 0, F.col("cancelamentos") / F.col("em_risco")).otherwise(F.lit(0.0))
+    upto = Window.partitionBy("ano_coorte").orderBy("mes").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # product of (1 - hazard) as a running sum of logs; a month where every
+    # member at risk cancels ends the curve at 0
+    log_stay = F.when(F.col("_h") < 1.0, F.log1p(-F.col("_h")))
+    ended = F.max((F.col("_h") >= 1.0).cast("int")).over(upto) == 1
+    return with_risk.withColumn("_h", hazard).select(
+        "ano_coorte", "mes", "em_risco", "cancelamentos",
+        F.when(ended, F.lit(0.0)).otherwise(F.exp(F.sum(log_stay).over(upto))).alias("retencao"))

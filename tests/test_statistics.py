@@ -114,3 +114,35 @@ def test_course_clusters(spark):
         spark.read.parquet(f"{tables}/cursos.parquet"), "curso_id").select("curso_id").distinct().count()
     assert out.count() == courses
     assert 1 < out.select("grupo").distinct().count() <= 4
+
+
+def test_cancellation_survival_matches_kaplan_meier(spark, tables):
+    import datetime as dt
+
+    as_of = dt.date(2026, 1, 1)
+
+    def months(s, e):
+        return (e.year - s.year) * 12 + e.month - s.month
+
+    rows = spark.read.parquet(f"{tables}/matriculas.parquet").collect()
+    per_cohort: dict[int, list[tuple[int, int]]] = {}
+    for r in rows:
+        status = (r.status_matricula or "").rstrip(" ").lower()
+        if r.data_matricula is None or (status == "cancelado" and r.data_cancelamento is None):
+            continue
+        if status == "cancelado":
+            t, event = months(r.data_matricula, r.data_cancelamento), 1
+        else:
+            t, event = months(r.data_matricula, r.data_conclusao or as_of), 0
+        per_cohort.setdefault(r.data_matricula.year, []).append((min(max(t, 0), 120), event))
+    got = {(r.ano_coorte, r.mes): r for r in jobs.run_cancellation_survival(spark, tables).collect()}
+    for cohort, obs in per_cohort.items():
+        surv = 1.0
+        for k in range(121):
+            at_risk = sum(1 for t, _ in obs if t >= k)
+            events = sum(1 for t, e in obs if t == k and e)
+            if at_risk:
+                surv *= 1 - events / at_risk
+            row = got[(cohort, k)]
+            assert row.em_risco == at_risk and row.cancelamentos == events
+            assert abs(row.retencao - surv) < 1e-9
