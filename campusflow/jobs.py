@@ -16,7 +16,7 @@ from campusflow.operators import calendar as cal
 from campusflow.operators import checks, history, keys, state
 from campusflow.operators import extract as ex
 from campusflow.plans import (
-    analytics, approximate, dashboards, extract_reports, loading, models, pipeline, reports, views,
+    analytics, approximate, dashboards, extract_reports, file_job, loading, models, reports, views,
 )
 from campusflow.sources import csv as csv_io
 from campusflow.sources.tables import Tables, job_dir
@@ -231,12 +231,12 @@ def run_processed_extract_build(spark: SparkSession, tables_dir: str, output_pat
     folder (reporting quality and row counts) and returns it read back."""
     out = output_path or job_dir(spark, "processed_extract", tables_dir)
     raw = Tables(spark, tables_dir).matriculas_raw.select(*[F.col(c).cast(t) for c, t in csv_io.RAW_COLUMNS])
-    pipeline.run_file_job_on(raw, out, as_of)
-    return pipeline.read_processed(spark, out)
+    file_job.run_file_job_on(raw, out, as_of)
+    return file_job.read_processed(spark, out)
 
 
 def _processed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pipeline.process(Tables(spark, tables_dir).matriculas_raw)
+    return file_job.process(Tables(spark, tables_dir).matriculas_raw)
 
 
 def run_tenure_band_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -254,16 +254,16 @@ def run_semester_intake_by_unit(spark: SparkSession, tables_dir: str) -> DataFra
 def run_raw_csv_roundtrip(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
     """Write the raw extract as one CSV file per source file and read it back."""
     out = output_path or job_dir(spark, "raw_csv", tables_dir)
-    pipeline.write_raw_files(Tables(spark, tables_dir).matriculas_raw, out)
-    return pipeline.read_raw_files(spark, out)
+    file_job.write_raw_files(Tables(spark, tables_dir).matriculas_raw, out)
+    return file_job.read_raw_files(spark, out)
 
 
 def run_raw_extract_export(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
     """Write the operational tables in the raw layout; return the rows written."""
     t = Tables(spark, tables_dir)
     out = output_path or job_dir(spark, "raw_extract_export", tables_dir)
-    pipeline.export_raw_layout(t.matriculas, t.cursos, t.unidades, out)
-    return pipeline.raw_layout(t.matriculas, t.cursos, t.unidades)
+    file_job.export_raw_layout(t.matriculas, t.cursos, t.unidades, out)
+    return file_job.raw_layout(t.matriculas, t.cursos, t.unidades)
 
 
 # --- table lane ----------------------------------------------------------------

@@ -33,7 +33,7 @@ from campusflow.functions import dates
 from campusflow.functions.numbers import is_number_text
 from campusflow.functions.status import stripped_status_key
 from campusflow.operators.extract import FILE_ORDER, LATEST_ORDER, clean_rows, enrich, keep_latest
-from campusflow.plans.pipeline import PROCESSED_NAMES
+from campusflow.plans.file_job import PROCESSED_NAMES
 from campusflow.sources.csv import RAW_COLUMNS
 
 # The per-key state functions below run in Python workers; pickling this

@@ -10,7 +10,7 @@ import pytest
 
 import brute
 from campusflow import jobs
-from campusflow.plans.pipeline import PROCESSED_NAMES
+from campusflow.plans.file_job import PROCESSED_NAMES
 from helpers import assert_same_rows
 
 AS_OF = dt.date(2026, 1, 1)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from campusflow import jobs
 from campusflow.operators.keys import assign_dense_keys
-from campusflow.plans import pipeline
+from campusflow.plans import file_job
 from campusflow.sources import csv as csv_io
 from campusflow.sources.tables import Tables
 from campusflow.functions.text import NULL_TOKENS
@@ -125,9 +125,9 @@ def test_operational_tables_load(spark, tables, tmp_dir):
 
 def test_processed_layout_round_trip(spark, tables, tmp_dir):
     raw = Tables(spark, tables).matriculas_raw
-    report = pipeline.run_file_job_on(raw, f"{tmp_dir}/p")
+    report = file_job.run_file_job_on(raw, f"{tmp_dir}/p")
     assert report.rows_loaded == raw.count()
-    assert report.rows_exported == pipeline.read_processed(spark, f"{tmp_dir}/p").count()
+    assert report.rows_exported == file_job.read_processed(spark, f"{tmp_dir}/p").count()
     assert set(report.quality) == {"null:matricula_id", "null:data_matricula", "null:status_matricula",
                                    "null:nome_curso", "null:nome_unidade", "inverted_dates:data_conclusao",
                                    "negative_fee:valor_mensalidade"}
@@ -135,12 +135,12 @@ def test_processed_layout_round_trip(spark, tables, tmp_dir):
 
 def test_file_job_from_csv_files(spark, tables, tmp_dir):
     raw_dir, out_dir = f"{tmp_dir}/raw", f"{tmp_dir}/out"
-    pipeline.write_raw_files(Tables(spark, tables).matriculas_raw, raw_dir)
-    report = pipeline.run_file_job(spark, raw_dir, out_dir)
-    got = pipeline.read_processed(spark, out_dir)
+    file_job.write_raw_files(Tables(spark, tables).matriculas_raw, raw_dir)
+    report = file_job.run_file_job(spark, raw_dir, out_dir)
+    got = file_job.read_processed(spark, out_dir)
     # the raw CSV reader maps null tokens at read time, so compare with the
     # same rows read back from the files
-    want = pipeline.process(pipeline.read_raw_files(spark, raw_dir))
+    want = file_job.process(file_job.read_raw_files(spark, raw_dir))
     assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
     assert report.rows_exported == got.count()
 
@@ -152,8 +152,8 @@ def test_file_job_without_source_columns(spark, tmp_dir):
     df = spark.createDataFrame(rows, "matricula_id long, nome_curso string, data_matricula string, "
                                      "status_matricula string, valor_mensalidade string")
     csv_io.write_csv(df.coalesce(1), f"{tmp_dir}/in")
-    pipeline.run_file_job(spark, f"{tmp_dir}/in", f"{tmp_dir}/out")
-    got = {r.matricula_id: r for r in pipeline.read_processed(spark, f"{tmp_dir}/out").collect()}
+    file_job.run_file_job(spark, f"{tmp_dir}/in", f"{tmp_dir}/out")
+    got = {r.matricula_id: r for r in file_job.read_processed(spark, f"{tmp_dir}/out").collect()}
     assert set(got) == {1, 2}
     assert got[1].nome_curso == "Curso A" and got[1].valor_mensalidade == 100.0
     assert got[2].data_matricula is None and got[2].flag_formado == 1 and got[2].valor_mensalidade == 0.0
