@@ -21,8 +21,13 @@ from campusflow.operators.extract import LATEST_ORDER, clean_rows, keep_latest
 
 
 def distinct_lines(raw: DataFrame) -> DataFrame:
-    """Rows with an enrollment id, one per (file, line): copies count once."""
-    return raw.where(F.col("matricula_id").isNotNull()).dropDuplicates(["arquivo", "linha"])
+    """Rows with an enrollment id, one per (file, line): copies count once.
+
+    Copies share their enrollment id, so the rows are clustered by id once;
+    removing copies and the per-enrollment windows that follow both reuse
+    that clustering, and the history costs a single shuffle."""
+    rows = raw.where(F.col("matricula_id").isNotNull()).repartition("matricula_id")
+    return rows.dropDuplicates(["matricula_id", "arquivo", "linha"])
 
 
 def _history_window() -> Window:

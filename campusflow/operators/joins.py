@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest catalog (rows) that is shipped whole to every executor.
-MAX_BROADCAST_ROWS = 2_000_000
+# Largest catalog (rows) that is shipped whole to every executor. Catalogs
+# are projected to their key and a few attributes first, so this bounds a
+# broadcast to some tens of megabytes.
+MAX_BROADCAST_ROWS = 250_000
 
 
 # Size checks already made in this process: (plan hash, input files) -> small?

@@ -29,6 +29,7 @@ from campusflow.functions.numbers import percent_half_up
 from campusflow.functions.status import CANCELLED, GRADUATED, is_status, stripped_status_key
 from campusflow.functions.text import strip
 from campusflow.operators.extract import LATEST_ORDER, keep_latest
+from campusflow.operators.history import distinct_lines
 from campusflow.operators.joins import join_catalog, join_course
 from campusflow.sources.tables import shared_dir
 
@@ -167,8 +168,7 @@ def monthly_transition_rates(raw: DataFrame, as_of: dt.date = REPORT_DATE) -> Da
     stripped and lower-cased, null statuses skipped) give time spent in a
     status and the changes out of it. Rate(from -> to) = changes / months of
     exposure in ``from``; the stay rate is 1 minus the sum of leaving rates."""
-    rows = (raw.where(F.col("matricula_id").isNotNull() & F.col("status_matricula").isNotNull())
-            .dropDuplicates(["arquivo", "linha"])
+    rows = (distinct_lines(raw.where(F.col("status_matricula").isNotNull()))
             .select("matricula_id", *LATEST_ORDER, stripped_status_key().alias("status")))
     w = Window.partitionBy("matricula_id").orderBy(*LATEST_ORDER)
     until = F.coalesce(F.lead("data_extracao").over(w), F.lit(as_of).cast("timestamp_ntz"))

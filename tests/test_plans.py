@@ -75,7 +75,13 @@ def test_conflicting_lines_shuffle_once(spark, tables):
     assert nodes(out, "Exchange") == 1
 
 
-def test_status_history_shuffles_once_per_step(spark, tables):
+def test_status_history_shuffles_once(spark, tables):
     out = _formatted(jobs.run_enrollment_status_history(spark, tables))
-    # copies removed by (file, line), then one shuffle by enrollment for both windows
+    # rows clustered by enrollment once: copies removed and both windows reuse it
+    assert nodes(out, "Exchange") == 1
+
+
+def test_transitions_shuffle_once(spark, tables):
+    out = _formatted(jobs.run_status_transition_counts(spark, tables))
+    # one shuffle by enrollment, one for the final (from, to) counts
     assert nodes(out, "Exchange") == 2
