@@ -32,7 +32,7 @@ from campusflow import REPORT_DATE
 from campusflow.functions import dates
 from campusflow.functions.numbers import is_number_text
 from campusflow.functions.status import stripped_status_key
-from campusflow.operators.extract import FILE_ORDER, LATEST_ORDER, clean_rows, enrich, keep_latest
+from campusflow.operators.extract import LATEST_ORDER, clean_rows, enrich, keep_latest
 from campusflow.plans.file_job import PROCESSED_NAMES
 from campusflow.sources.csv import RAW_COLUMNS
 
