@@ -54,9 +54,21 @@ def raw_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | Non
     return reader.parquet(landing_dir).select(*RAW_NAMES)
 
 
-def run_available(writer) -> None:
-    """Start a stream writer with an available-now trigger and wait for it."""
-    query = writer.trigger(availableNow=True).start()
+def run_available(writer, spark: SparkSession | None = None, state_partitions: int | None = None) -> None:
+    """Start a stream writer with an available-now trigger and wait for it.
+
+    ``state_partitions`` sets the number of state-store partitions of a new
+    query (it is fixed in the checkpoint at the first start); the session's
+    own shuffle setting is restored right after the query starts."""
+    previous = None
+    if spark is not None and state_partitions:
+        previous = spark.conf.get("spark.sql.shuffle.partitions")
+        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        query = writer.trigger(availableNow=True).start()
+    finally:
+        if previous is not None:
+            spark.conf.set("spark.sql.shuffle.partitions", previous)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -133,18 +145,20 @@ def first_rows(stream: DataFrame) -> DataFrame:
 
 
 def processed_extract_stream(spark: SparkSession, landing_dir: str, output_dir: str, checkpoint_dir: str,
-                             as_of: dt.date = REPORT_DATE, files_per_batch: int | None = None) -> DataFrame:
+                             as_of: dt.date = REPORT_DATE, files_per_batch: int | None = None,
+                             state_partitions: int | None = None) -> DataFrame:
     """The file job as a stream: append each enrollment's processed row to
     the Parquet output exactly once; returns the output read back."""
     processed = enrich(clean_rows(first_rows(raw_stream(spark, landing_dir, files_per_batch))), as_of)
     writer = (processed.select(*PROCESSED_NAMES).writeStream.format("parquet").outputMode("append")
               .option("path", output_dir).option("checkpointLocation", checkpoint_dir))
-    run_available(writer)
+    run_available(writer, spark, state_partitions)
     return spark.read.parquet(output_dir).select(*PROCESSED_NAMES)
 
 
 def monthly_intake_stream(spark: SparkSession, landing_dir: str, output_dir: str, checkpoint_dir: str,
-                          files_per_batch: int | None = None) -> DataFrame:
+                          files_per_batch: int | None = None,
+                          state_partitions: int | None = None) -> DataFrame:
     """Distinct new enrollments per enrollment month (first row in file
     order), late arrivals included: each batch adds its counts."""
     firsts = first_rows(raw_stream(spark, landing_dir, files_per_batch)).where(F.col("matricula_id").isNotNull())
@@ -154,7 +168,8 @@ def monthly_intake_stream(spark: SparkSession, landing_dir: str, output_dir: str
         counts = batch.groupBy("mes").agg(F.count(F.lit(1)).alias("matriculas"))
         counts.write.mode("overwrite").parquet(_batch_folder(output_dir, batch_id))
 
-    run_available(per_month.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir))
+    run_available(per_month.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir),
+                  spark, state_partitions)
     return (spark.read.parquet(output_dir).groupBy("mes").agg(F.sum("matriculas").cast("long").alias("matriculas"))
             .where(F.col("matriculas") > 0))
 
@@ -212,7 +227,8 @@ def latest_changes(stream: DataFrame) -> DataFrame:
 
 
 def enrollment_state_stream(spark: SparkSession, landing_dir: str, output_dir: str, checkpoint_dir: str,
-                            files_per_batch: int | None = None) -> DataFrame:
+                            files_per_batch: int | None = None,
+                            state_partitions: int | None = None) -> DataFrame:
     """Keep the current-state table from streamed extract rows.
 
     A streaming aggregation keyed by matricula_id keeps, in Spark's state
@@ -232,7 +248,7 @@ def enrollment_state_stream(spark: SparkSession, landing_dir: str, output_dir: s
         rows.select(*RAW_NAMES).write.mode("overwrite").parquet(_batch_folder(f"{output_dir}/changes", batch_id))
 
     run_available(latest.writeStream.outputMode("update").foreachBatch(write)
-                  .option("checkpointLocation", f"{checkpoint_dir}/state"))
+                  .option("checkpointLocation", f"{checkpoint_dir}/state"), spark, state_partitions)
     quarantine = stream.where(F.col("matricula_id").isNull())
     run_available(quarantine.writeStream.format("parquet").outputMode("append")
                   .option("path", f"{output_dir}/quarantine")
@@ -247,7 +263,8 @@ def current_state(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def unit_status_counts_stream(spark: SparkSession, landing_dir: str, output_dir: str, checkpoint_dir: str,
-                              files_per_batch: int | None = None) -> DataFrame:
+                              files_per_batch: int | None = None,
+                              state_partitions: int | None = None) -> DataFrame:
     """Enrollments per (campus, current status). A change of an enrollment's
     latest row moves it: -1 under the old (campus, status), +1 under the
     new. Each batch appends its summed deltas; counts are their sums."""
@@ -261,7 +278,8 @@ def unit_status_counts_stream(spark: SparkSession, landing_dir: str, output_dir:
         deltas = plus.unionByName(minus).groupBy("unidade_id", "status").agg(F.sum("d").alias("d"))
         deltas.write.mode("overwrite").parquet(_batch_folder(output_dir, batch_id))
 
-    run_available(changes.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir))
+    run_available(changes.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir),
+                  spark, state_partitions)
     counts = spark.read.parquet(output_dir).groupBy("unidade_id", "status").agg(
         F.sum("d").cast("long").alias("matriculas"))
     return counts.where(F.col("matriculas") > 0)
@@ -270,7 +288,8 @@ def unit_status_counts_stream(spark: SparkSession, landing_dir: str, output_dir:
 # --- ingestion audit ------------------------------------------------------------
 
 def extract_quality_stream(spark: SparkSession, landing_dir: str, output_dir: str, checkpoint_dir: str,
-                           files_per_batch: int | None = None) -> DataFrame:
+                           files_per_batch: int | None = None,
+                           state_partitions: int | None = None) -> DataFrame:
     """Per-file ingestion audit maintained from the stream. Three queries
     share the landing folder: plain per-batch counts, first sightings of
     (file, line) and first sightings of (file, id), the latter two through
@@ -302,7 +321,7 @@ def extract_quality_stream(spark: SparkSession, landing_dir: str, output_dir: st
 
     for name, df in parts.items():
         run_available(df.writeStream.foreachBatch(writer_for(name))
-                      .option("checkpointLocation", f"{checkpoint_dir}/{name}"))
+                      .option("checkpointLocation", f"{checkpoint_dir}/{name}"), spark, state_partitions)
     return file_audit(spark, output_dir)
 
 
