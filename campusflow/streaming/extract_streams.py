@@ -10,8 +10,10 @@ rows. ``run_available`` processes everything present and stops, which is
 how a scheduler runs them; the same builders work with a processing-time
 trigger for continuous runs.
 
-Per-enrollment state (emitted yet? latest row so far?) is kept by
-``applyInPandasWithState`` keyed by matricula_id: each key's rows of a
+The latest row per enrollment is kept by a JVM streaming aggregation. The
+first row in file order needs a hold-until-the-file-is-complete rule that
+built-in aggregates cannot express, so it is kept by
+``applyInPandasWithState`` keyed by matricula_id, where each key's rows of a
 micro-batch arrive together as one Arrow batch.
 """
 
@@ -176,69 +178,17 @@ def monthly_intake_stream(spark: SparkSession, landing_dir: str, output_dir: str
 
 # --- latest row per enrollment --------------------------------------------------
 
-_LATEST_STATE = T.StructType([
-    T.StructField("data_extracao", T.TimestampNTZType()), T.StructField("arquivo", T.StringType()),
-    T.StructField("linha", T.LongType()), T.StructField("unidade_id", T.LongType()),
-    T.StructField("status", T.StringType()),
-])
-CHANGE_SCHEMA = T.StructType(RAW_SCHEMA.fields + [
-    T.StructField("quarentena", T.BooleanType()), T.StructField("tinha_anterior", T.BooleanType()),
-    T.StructField("unidade_anterior", T.LongType()), T.StructField("status_anterior", T.StringType()),
-])
+def maintain_latest(spark: SparkSession, stream: DataFrame, output_dir: str, checkpoint_dir: str,
+                    state_partitions: int | None = None) -> None:
+    """Keep each enrollment's latest extract row from a stream of rows.
 
-
-def _status_key(value) -> str | None:
-    if value is None or (isinstance(value, float) and pd.isna(value)):
-        return None
-    return str(value).strip().lower()
-
-
-def _newer_row(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(pdfs), ignore_index=True)
-    if key[0] is None or pd.isna(key[0]):
-        out = rows[RAW_NAMES].assign(quarentena=True, tinha_anterior=False, unidade_anterior=None,
-                                     status_anterior=None)
-        yield out
-        return
-    best = rows.sort_values(LATEST_ORDER, kind="mergesort").tail(1)
-    b = best.iloc[0]
-    order = (pd.Timestamp(b["data_extracao"]), b["arquivo"], int(b["linha"]))
-    prev = None
-    if state.exists:
-        p = state.get
-        prev = p
-        if (pd.Timestamp(p[0]), p[1], int(p[2])) >= order:
-            return
-    unit = None if pd.isna(b["unidade_id"]) else int(b["unidade_id"])
-    state.update((order[0].to_pydatetime(), order[1], order[2], unit, _status_key(b["status_matricula"])))
-    yield best[RAW_NAMES].assign(
-        quarentena=False, tinha_anterior=prev is not None,
-        unidade_anterior=None if prev is None else prev[3],
-        status_anterior=None if prev is None else prev[4])
-
-
-def latest_changes(stream: DataFrame) -> DataFrame:
-    """Rows that become an enrollment's latest (greatest data_extracao, then
-    arquivo, then linha) when they arrive, with the previous latest's campus
-    and status; a late older row changes nothing. Null-id rows pass through
-    flagged for quarantine."""
-    return stream.groupBy("matricula_id").applyInPandasWithState(
-        _newer_row, CHANGE_SCHEMA, _LATEST_STATE, "append", GroupStateTimeout.NoTimeout)
-
-
-def enrollment_state_stream(spark: SparkSession, landing_dir: str, output_dir: str, checkpoint_dir: str,
-                            files_per_batch: int | None = None,
-                            state_partitions: int | None = None) -> DataFrame:
-    """Keep the current-state table from streamed extract rows.
-
-    A streaming aggregation keyed by matricula_id keeps, in Spark's state
+    A streaming aggregation keyed by matricula_id holds, in Spark's state
     store, the greatest row under (data_extracao, arquivo, linha); in update
-    mode each batch emits the ids whose latest row changed, and those rows
-    are appended to ``output_dir/changes`` (one folder per batch id). A late
-    older row does not change the maximum, so it is never emitted. Rows
-    without an id go to ``output_dir/quarantine`` through a second query.
-    The state is the latest change per id. All of it runs in the JVM."""
-    stream = raw_stream(spark, landing_dir, files_per_batch)
+    mode each batch emits the ids whose latest row changed, appended to
+    ``output_dir/changes`` (one folder per batch id, rewritten whole if the
+    batch is replayed). A late older row does not change the maximum, so it
+    is never emitted. Rows without an id go to ``output_dir/quarantine``
+    through a second, stateless query. Everything runs in the JVM."""
     others = [c for c in RAW_NAMES if c not in LATEST_ORDER and c != "matricula_id"]
     newest = F.max(F.struct(*LATEST_ORDER, *others)).alias("r")
     latest = stream.where(F.col("matricula_id").isNotNull()).groupBy("matricula_id").agg(newest)
@@ -253,36 +203,40 @@ def enrollment_state_stream(spark: SparkSession, landing_dir: str, output_dir: s
     run_available(quarantine.writeStream.format("parquet").outputMode("append")
                   .option("path", f"{output_dir}/quarantine")
                   .option("checkpointLocation", f"{checkpoint_dir}/quarantine"))
-    return current_state(spark, output_dir)
 
 
-def current_state(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The current-state table: latest recorded change per enrollment, cleaned."""
+def latest_rows(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Each enrollment's latest raw row: its last recorded change."""
     changes = spark.read.schema(RAW_SCHEMA).parquet(f"{output_dir}/changes").select(*RAW_NAMES)
-    return clean_rows(keep_latest(changes, ["matricula_id"], LATEST_ORDER)).select(*RAW_NAMES)
+    return keep_latest(changes, ["matricula_id"], LATEST_ORDER)
+
+
+def current_state(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The current-state table: latest recorded row per enrollment, cleaned."""
+    return clean_rows(latest_rows(spark, output_dir)).select(*RAW_NAMES)
+
+
+def enrollment_state_stream(spark: SparkSession, landing_dir: str, output_dir: str, checkpoint_dir: str,
+                            files_per_batch: int | None = None,
+                            state_partitions: int | None = None) -> DataFrame:
+    """Keep the current-state table from streamed extract rows, in any file
+    order; returns the state."""
+    maintain_latest(spark, raw_stream(spark, landing_dir, files_per_batch), output_dir, checkpoint_dir,
+                    state_partitions)
+    return current_state(spark, output_dir)
 
 
 def unit_status_counts_stream(spark: SparkSession, landing_dir: str, output_dir: str, checkpoint_dir: str,
                               files_per_batch: int | None = None,
                               state_partitions: int | None = None) -> DataFrame:
-    """Enrollments per (campus, current status). A change of an enrollment's
-    latest row moves it: -1 under the old (campus, status), +1 under the
-    new. Each batch appends its summed deltas; counts are their sums."""
-    changes = latest_changes(raw_stream(spark, landing_dir, files_per_batch)).where(~F.col("quarentena"))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        plus = batch.select("unidade_id", stripped_status_key().alias("status"), F.lit(1).alias("d"))
-        minus = batch.where(F.col("tinha_anterior")).select(
-            F.col("unidade_anterior").alias("unidade_id"), F.col("status_anterior").alias("status"),
-            F.lit(-1).alias("d"))
-        deltas = plus.unionByName(minus).groupBy("unidade_id", "status").agg(F.sum("d").alias("d"))
-        deltas.write.mode("overwrite").parquet(_batch_folder(output_dir, batch_id))
-
-    run_available(changes.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir),
-                  spark, state_partitions)
-    counts = spark.read.parquet(output_dir).groupBy("unidade_id", "status").agg(
-        F.sum("d").cast("long").alias("matriculas"))
-    return counts.where(F.col("matriculas") > 0)
+    """Enrollments per (campus, current status key): the streamed latest
+    rows, counted when read. Status key: stripped and lower-cased raw text,
+    null as its own key. A status change moves an enrollment between counts
+    because only its latest row is counted."""
+    maintain_latest(spark, raw_stream(spark, landing_dir, files_per_batch), output_dir, checkpoint_dir,
+                    state_partitions)
+    return latest_rows(spark, output_dir).groupBy("unidade_id", stripped_status_key().alias("status")).agg(
+        F.count(F.lit(1)).alias("matriculas"))
 
 
 # --- ingestion audit ------------------------------------------------------------
