@@ -205,10 +205,52 @@ def maintain_latest(spark: SparkSession, stream: DataFrame, output_dir: str, che
                   .option("checkpointLocation", f"{checkpoint_dir}/quarantine"))
 
 
+def _committed_numbers(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """Numbers n of sub-folders ``<prefix>=n`` of ``folder`` that Spark
+    finished writing (holding a _SUCCESS marker)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    out = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+        if name.startswith(prefix + "=") and name.split("=", 1)[1].isdigit() and fs.exists(done):
+            out.append(int(name.split("=", 1)[1]))
+    return sorted(out)
+
+
 def latest_rows(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Each enrollment's latest raw row: its last recorded change."""
-    changes = spark.read.schema(RAW_SCHEMA).parquet(f"{output_dir}/changes").select(*RAW_NAMES)
-    return keep_latest(changes, ["matricula_id"], LATEST_ORDER)
+    """Each enrollment's latest raw row: its last recorded change, read from
+    the newest compacted snapshot plus the changes recorded after it."""
+    changes = spark.read.schema(RAW_SCHEMA).parquet(f"{output_dir}/changes")
+    snapshots = _committed_numbers(spark, f"{output_dir}/snapshot", "ate")
+    if snapshots:
+        upto = snapshots[-1]
+        base = spark.read.schema(RAW_SCHEMA).parquet(f"{output_dir}/snapshot/ate={upto}").select(*RAW_NAMES)
+        changes = base.unionByName(changes.where(F.col("lote") > upto).select(*RAW_NAMES))
+    return keep_latest(changes.select(*RAW_NAMES), ["matricula_id"], LATEST_ORDER)
+
+
+def compact_latest(spark: SparkSession, output_dir: str) -> int | None:
+    """Write the current latest rows as a snapshot covering every recorded
+    batch, so later reads start from it instead of the whole change log.
+    Returns the last batch id covered. Older folders are left in place."""
+    batches = _committed_numbers(spark, f"{output_dir}/changes", "lote")
+    if not batches:
+        return None
+    upto = batches[-1]
+    changes = spark.read.schema(RAW_SCHEMA).parquet(f"{output_dir}/changes").where(F.col("lote") <= upto)
+    snapshots = [n for n in _committed_numbers(spark, f"{output_dir}/snapshot", "ate") if n <= upto]
+    rows = changes.select(*RAW_NAMES)
+    if snapshots:
+        base = spark.read.parquet(f"{output_dir}/snapshot/ate={snapshots[-1]}").select(*RAW_NAMES)
+        rows = base.unionByName(changes.where(F.col("lote") > snapshots[-1]).select(*RAW_NAMES))
+    latest = keep_latest(rows, ["matricula_id"], LATEST_ORDER)
+    latest.write.mode("overwrite").parquet(f"{output_dir}/snapshot/ate={upto}")
+    return upto
 
 
 def current_state(spark: SparkSession, output_dir: str) -> DataFrame:
