@@ -153,3 +153,29 @@ def test_status_history_extension_equals_full_build(spark, tables, tmp_dir):
     assert_same_rows(table.read().select(*cols), cols, [tuple(r) for r in full.select(*cols).collect()])
     after = {tuple(r) for r in table.read().where(F.col("valido_ate").isNotNull()).select(*cols).collect()}
     assert {tuple(r[c] for c in cols) for r in closed_before} <= after
+
+
+def test_keep_first_ignores_partitioning_and_order(spark, tables):
+    from pyspark.sql import functions as F
+
+    from campusflow.operators.extract import dedupe_keep_first
+
+    raw = spark.read.parquet(f"{tables}/matriculas_raw.parquet")
+    base = sorted(map(repr, dedupe_keep_first(raw).collect()))
+    shuffled = raw.repartition(7, F.rand(3)).orderBy(F.col("linha").desc())
+    assert sorted(map(repr, dedupe_keep_first(shuffled).collect())) == base
+    ids = raw.select("matricula_id").distinct().count()
+    assert len(base) == ids
+
+
+def test_flags_sum_to_at_most_one(spark, tables):
+    from pyspark.sql import functions as F
+
+    from campusflow import jobs as j
+
+    fact = j.run_fact_enrollments(spark, tables)
+    assert fact.where(F.col("flag_ativo") + F.col("flag_cancelado") + F.col("flag_formado") > 1).count() == 0
+    assert fact.count() == spark.read.parquet(f"{tables}/matriculas.parquet").count()
+    enriched = j.run_extract_enrichment(spark, tables)
+    total = F.col("flag_ativo") + F.col("flag_cancelado") + F.col("flag_formado") + F.col("flag_trancado")
+    assert enriched.where(total > 1).count() == 0
