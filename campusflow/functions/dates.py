@@ -33,14 +33,26 @@ def parse_iso_date(c: Column | str) -> Column:
     return F.when(c.rlike(_ISO_DATE), F.try_to_date(c, "yyyy-MM-dd"))
 
 
-def month_name(d: Column | str) -> Column:
-    """Full English month name ('February')."""
-    return F.date_format(_col(d), "MMMM")
-
-
-def day_name(d: Column | str) -> Column:
-    """Full English weekday name ('Sunday')."""
-    return F.date_format(_col(d), "EEEE")
+def month_name(d: Column | str, names: list[str] | None = None) -> Column:
+    """Full month name: English ('February') by default, or ``names[month - 1]``
+    from a list of twelve names in calendar order."""
+    if names is None:
+        return F.date_format(_col(d), "MMMM")
+    if len(names) != 12:
+        raise ValueError("month names must list twelve months")
+    month = F.month(_col(d))
+    return F.when(month.isNotNull(), F.element_at(F.array(*[F.lit(n) for n in names]), month))
+
+
+def day_name(d: Column | str, names: list[str] | None = None) -> Column:
+    """Full weekday name: English ('Sunday') by default, or
+    ``names[weekday - 1]`` from seven names starting on Sunday."""
+    if names is None:
+        return F.date_format(_col(d), "EEEE")
+    if len(names) != 7:
+        raise ValueError("weekday names must list seven days")
+    weekday = F.dayofweek(_col(d))
+    return F.when(weekday.isNotNull(), F.element_at(F.array(*[F.lit(n) for n in names]), weekday))
 
 
 def semester(d: Column | str) -> Column:

@@ -29,8 +29,10 @@ def national_holidays(feriados: DataFrame) -> DataFrame:
 
 
 def build_calendar(spark: SparkSession, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END,
-                   feriados: DataFrame | None = None) -> DataFrame:
-    """One row per day from ``start`` to ``end`` inclusive."""
+                   feriados: DataFrame | None = None, month_names: list[str] | None = None,
+                   day_names: list[str] | None = None) -> DataFrame:
+    """One row per day from ``start`` to ``end`` inclusive; month and weekday
+    names are English unless lists of names are given."""
     days = spark.range(1).select(F.explode(F.sequence(F.lit(start), F.lit(end))).alias("data"))
     weekday = F.dayofweek("data")
     cal = days.select(
@@ -40,10 +42,10 @@ def build_calendar(spark: SparkSession, start: dt.date = CALENDAR_START, end: dt
         dates.semester("data").alias("semestre"),
         F.quarter("data").alias("trimestre"),
         F.month("data").alias("mes"),
-        dates.month_name("data").alias("nome_mes"),
+        dates.month_name("data", month_names).alias("nome_mes"),
         dates.week_of_year("data").alias("semana"),
         weekday.alias("dia_semana"),
-        dates.day_name("data").alias("nome_dia_semana"),
+        dates.day_name("data", day_names).alias("nome_dia_semana"),
     )
     weekend = F.col("dia_semana").isin(1, 7)
     if feriados is None:

@@ -122,3 +122,14 @@ def test_percent_half_up(spark, part, whole, expected):
     got = spark.createDataFrame([(part, whole)], "p long, w long").select(
         numbers.percent_half_up("p", "w")).first()[0]
     assert got == expected
+
+
+def test_month_and_day_names_in_another_language(spark):
+    # Portuguese names supplied by the caller
+    meses = ["janeiro", "fevereiro", "março", "abril", "maio", "junho", "julho", "agosto", "setembro",
+             "outubro", "novembro", "dezembro"]
+    dias = ["domingo", "segunda-feira", "terça-feira", "quarta-feira", "quinta-feira", "sexta-feira", "sábado"]
+    df = spark.createDataFrame([(dt.date(2024, 3, 3),), (None,)], "d date")
+    rows = df.select(dates.month_name("d", meses), dates.day_name("d", dias), dates.day_name("d")).collect()
+    assert tuple(rows[0]) == ("março", "domingo", "Sunday")
+    assert tuple(rows[1]) == (None, None, None)
