@@ -190,3 +190,17 @@ def test_command_line_lists_jobs(capsys):
     assert main(["list"]) == 0
     out = capsys.readouterr().out.split()
     assert "unit_indicators" in out and "processed_extract_build" in out
+
+
+def test_publish_replaces_a_table_whose_columns_changed(spark, tmp_dir):
+    from campusflow.sources.publish import ensure_database, publish_table
+
+    ensure_database(spark, "campusflow")
+    a = spark.createDataFrame([(1, "x")], "id long, nome string")
+    b = spark.createDataFrame([(1, 2.5), (2, 3.5)], "id long, valor double")
+    assert publish_table(a, "campusflow.troca", f"{tmp_dir}/troca") == 1
+    assert publish_table(b, "campusflow.troca", f"{tmp_dir}/troca") == 2
+    assert spark.table("campusflow.troca").columns == ["id", "valor"]
+    assert sorted(r.valor for r in spark.table("campusflow.troca").collect()) == [2.5, 3.5]
+    assert publish_table(a, "campusflow.troca", f"{tmp_dir}/troca") == 1
+    assert spark.table("campusflow.troca").collect()[0].nome == "x"
