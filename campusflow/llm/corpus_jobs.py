@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campusflow.llm import curriculum, decontamination, near_duplicates, quality, sharding
+from campusflow.llm import (curriculum, decontamination, language_mixture, line_dedup, near_duplicates, quality,
+                            repeated_passages, sharding, vector_search, web_archive)
 from campusflow.sources.tables import read_table
 
 
@@ -50,3 +51,40 @@ def run_quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.score(docs.select("doc_id", "text"), model).select(
         "doc_id", quality.held_out(F.col("doc_id")).alias("held_out"), "score",
         (F.col("score") >= quality.KEEP_SCORE).cast("int").alias("predicted"))
+
+
+def run_page_archives(spark: SparkSession, tables_dir: str, first_capture: str = "2025-01-01 00:00:00") -> DataFrame:
+    """Archive all pages, merge the capture index and read every record back.
+
+    Pages are numbered in the order of the crawl; one capture a second from
+    ``first_capture`` on stands for the times that the table lacks.
+    """
+    pages = read_table(spark, tables_dir, "pages")
+    captured = F.timestamp_seconds(F.unix_timestamp(F.lit(first_capture)) + F.col("page_id"))
+    index = web_archive.capture_history(web_archive.write_archives(pages.withColumn("captured", captured)))
+    return web_archive.read_archives(index).drop("html")
+
+
+def run_nearest_vectors(spark: SparkSession, tables_dir: str, every: int = 50) -> DataFrame:
+    """The five best matches of every 50th vector among all others."""
+    return vector_search.top_k(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % every == 0)
+
+
+def run_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What stays of every document without passages of 200 bytes that occur twice."""
+    return repeated_passages.remove_repeats(read_table(spark, tables_dir, "documents"))
+
+
+def run_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main language of every document, learned from the labelled ones."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = quality.held_out(F.col("doc_id"), folds=4, fold=2)
+    found = language_mixture.identify(docs, language_mixture.learn(docs.filter(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def run_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines that every document loses because an earlier line is nearly the same."""
+    return line_dedup.drop_repeated_lines(read_table(spark, tables_dir, "documents").select("doc_id", "text")).select(
+        "row.doc_id", F.col("lines").cast("long").alias("n_lines"), F.size("removed").cast("long").alias("n_removed"),
+        "removed", F.sha2(F.coalesce("kept", F.lit("")), 256).alias("kept_sha256"))
