@@ -162,9 +162,9 @@ def near_duplicate_groups(docs: DataFrame, min_similarity: int = 75) -> DataFram
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.
     ``min_similarity`` is a percentage. Returns one row per input row:
-    ``doc_id, key_a, key_b, n_shingles, component_id``. The keys are
-    ``content_keys`` of id and text, ``component_id`` is the smallest ``doc_id``
-    of the group.
+    ``doc_id, key_a, key_b, n_shingles, component, component_id``. The keys are
+    ``content_keys`` of id and text, ``component`` tells the groups apart, and
+    ``component_id`` is the smallest ``doc_id`` of the group.
 
     Null, empty and blank texts have no shingles and stand alone. Repeated
     rows and equal texts fall into one group. An empty table gives no rows.
@@ -211,7 +211,7 @@ def near_duplicate_groups(docs: DataFrame, min_similarity: int = 75) -> DataFram
     placed = placed.withColumn("component", F.coalesce("component", "node"))
     first = placed.filter("component is not null").groupBy("component").agg(F.min("doc_id").alias("first_id"))
     return placed.join(first, "component", "left").select(
-        "doc_id", *KEYS, "n_shingles", F.coalesce("first_id", "doc_id").alias("component_id"))
+        "doc_id", *KEYS, "n_shingles", "component", F.coalesce("first_id", "doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, min_similarity: int = 75) -> DataFrame:
@@ -221,6 +221,6 @@ def drop_near_duplicates(docs: DataFrame, min_similarity: int = 75) -> DataFrame
     groups = near_duplicate_groups(docs, min_similarity)
     alone = F.when(F.col("n_shingles") == 0, F.struct("key_a", "key_b"))
     first = F.min(F.struct("doc_id", "key_a", "key_b")).alias("first")
-    kept = stored(groups.groupBy("component_id", alone).agg(first).select("first.key_a", "first.key_b"), "kept")
+    kept = stored(groups.groupBy("component", alone).agg(first).select("first.key_a", "first.key_b"), "kept")
     rows = docs.select(whole_row(docs), *content_keys("doc_id", "text"))
     return rows.join(kept, KEYS).dropDuplicates(KEYS).select("row.*")

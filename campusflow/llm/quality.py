@@ -60,7 +60,7 @@ def train(labelled: DataFrame, training_rows: int = TRAINING_ROWS, seed: int = 7
             VectorAssembler(inputCols=list(STATISTICS), outputCol="raw_statistics"),
             StandardScaler(inputCol="raw_statistics", outputCol="statistics", withMean=True),
             VectorAssembler(inputCols=["statistics", "word_vector"], outputCol="features"),
-            FMClassifier(factorSize=4, maxIter=60, stepSize=0.1, regParam=1e-4, seed=seed),
+            FMClassifier(factorSize=4, maxIter=80, stepSize=0.05, regParam=0.1, seed=seed),
         ]).fit(rows)
     finally:
         rows.unpersist()
