@@ -116,8 +116,8 @@ def leaked_texts(docs: DataFrame, items: DataFrame) -> DataFrame:
     texts = _with_codes(corpus.join(suspects, ["key_a", "key_b"]).dropDuplicates(["key_a", "key_b"]))
     spans = [_spans_around_prints(length) for length in [WINDOW_WORDS, *short]]
     hits = stored(
-        texts.select("key_a", "key_b", words(F.col("text")).alias("tokens"),
-                     F.explode(F.concat(*spans)).alias("span"))
+        texts.withColumn("tokens", words(F.col("text")))  # before exploding: once a text, not once a window
+        .select("key_a", "key_b", "tokens", F.explode(F.concat(*spans)).alias("span"))
         .select("key_a", "key_b", "tokens", "span.*")
         .filter("start >= 0 and start + length <= size(tokens)")
         .select("key_a", "key_b", "start", "length", _window_text().alias("window"))
