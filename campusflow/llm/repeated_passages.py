@@ -116,18 +116,25 @@ def _compare_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         names=["key", "first", "last", "whole", "open"])
 
 
+def _spans(column: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """First and last suffix of every span, for each text of a batch."""
+    upto = np.cumsum(column.value_lengths().to_numpy())[:-1]
+    flat = column.flatten()
+    return zip(*(np.split(flat.field(i).to_numpy(), upto) for i in (0, 1)))
+
+
 def _open(length: int):
     """List the single suffixes of the stretches in ``spans``."""
 
     def open_(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            spans = batch.column("spans").to_pylist()
+            spans = list(_spans(batch.column("spans")))
             keys = batch.column("key").to_numpy()
             for block in blocks(batch.column("text")):
                 sums = rolling(block.data)
                 for i in range(block.first, block.last):
                     start = block.offsets[i - block.first]
-                    at = np.unique(np.concatenate([np.arange(s["first"], s["last"] + 1) for s in spans[i]]))
+                    at = np.unique(np.concatenate([np.arange(a, b + 1) for a, b in zip(*spans[i])]))
                     codes = span_hash(sums, start + at, start + at + length).view(np.int64)
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(np.full(len(at), keys[i])), pa.array(at, pa.int32()), pa.array(codes)],
@@ -157,11 +164,11 @@ def _remove(length: int):
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for text, spans in zip(batch.column("text").cast(pa.binary()).to_pylist(), batch.column("spans").to_pylist()):
-                change = np.zeros(len(text) + 1, dtype=np.int64)
-                np.add.at(change, [s["first"] for s in spans], 1)
-                np.add.at(change, [s["last"] + length for s in spans], -1)
-                gone = np.cumsum(change)[:-1] > 0
+            texts = batch.column("text").cast(pa.binary()).to_pylist()
+            for text, (first, last) in zip(texts, _spans(batch.column("spans"))):
+                n = len(text) + 1
+                opened = np.bincount(first, minlength=n) - np.bincount(last + length, minlength=n)
+                gone = np.cumsum(opened)[:-1] > 0
                 kept = np.frombuffer(text, dtype=np.uint8)[~gone].tobytes()
                 out.append((int(gone.sum()), int((gone & ~np.append(False, gone[:-1])).sum()), kept))
             yield pa.RecordBatch.from_arrays(
@@ -187,7 +194,7 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
         rows.select("key", "text").mapInArrow(_cut(length), "key long, first int, last int, token long, code long")
         .repartitionByRange(*order).sortWithinPartitions(*order)
         .mapInArrow(_compare_stretches, "key long, first int, last int, whole boolean, open boolean"), "stretches")
-    spans = lambda df: df.groupBy("key").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
+    spans = lambda df: df.groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
     texts = stored(rows.select("key", "text").join(marked.select("key").distinct(), "key").dropDuplicates(["key"]),
                    "texts")
 
