@@ -86,6 +86,12 @@ def _batch_folder(root: str, batch_id: int) -> str:
 # they advance the event-time watermark and are otherwise dropped.
 END_OF_INPUT = "__fim_da_entrada__"
 
+# How far extraction times may run back within the rows still to come: rows of a
+# file that is spread over many batches, or of another source's file of the
+# same month, are not late. Extracts of different months lie further apart, and
+# so must the end-of-input marker.
+FILE_SPREAD = "12 hours"
+
 _CANDIDATE = T.StructType([T.StructField("emitido", T.BooleanType()), *RAW_SCHEMA.fields])
 
 
@@ -141,7 +147,7 @@ def first_rows(stream: DataFrame) -> DataFrame:
     that is once rows of a later extract have arrived (or an end-of-input
     marker). Later rows of an emitted id are ignored; null ids form one key.
     """
-    timed = stream.withColumn("_t", F.col("data_extracao").cast("timestamp")).withWatermark("_t", "0 seconds")
+    timed = stream.withColumn("_t", F.col("data_extracao").cast("timestamp")).withWatermark("_t", FILE_SPREAD)
     return timed.groupBy("matricula_id").applyInPandasWithState(
         _first_in_file_order, RAW_SCHEMA, _CANDIDATE, "append", GroupStateTimeout.EventTimeTimeout)
 
