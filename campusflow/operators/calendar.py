@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campusflow.functions import dates
-from campusflow.operators.joins import join_catalog
 
 CALENDAR_START = dt.date(2016, 1, 1)
 CALENDAR_END = dt.date(2026, 12, 31)
@@ -50,5 +49,5 @@ def build_calendar(spark: SparkSession, start: dt.date = CALENDAR_START, end: dt
     weekend = F.col("dia_semana").isin(1, 7)
     if feriados is None:
         return cal.withColumn("dia_util", ~weekend)
-    with_holidays = join_catalog(cal, national_holidays(feriados), "data", "left")
+    with_holidays = cal.join(national_holidays(feriados), "data", "left")
     return with_holidays.select(*cal.columns, (~weekend & F.col("_feriado").isNull()).alias("dia_util"))

@@ -12,7 +12,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from campusflow.operators.joins import join_catalog
 
 # Declared column rules per table: (column, rule, limit). Length limits are
 # in characters; the decimal rule bounds decimal(10,2) values below 10^8.
@@ -63,7 +62,7 @@ def foreign_key_violations(m: DataFrame, cursos: DataFrame, unidades: DataFrame)
     def dangling(col: str, catalog: DataFrame) -> DataFrame:
         keys = catalog.select(col).distinct()
         rows = m.where(F.col(col).isNotNull()).select("matricula_id", F.col(col).alias("valor"))
-        missing = join_catalog(rows, keys.withColumnRenamed(col, "valor"), "valor", "left_anti")
+        missing = rows.join(keys.withColumnRenamed(col, "valor"), "valor", "left_anti")
         return missing.select("matricula_id", F.lit(col).alias("coluna"), F.col("valor").cast("long"))
 
     return dangling("curso_id", cursos).unionByName(dangling("unidade_id", unidades))

@@ -1,40 +1,12 @@
 """Joins of the enrollment fact with its small catalogs.
 
-A catalog side is broadcast only after its row count has been checked
-against a bound; beyond the bound the join is left to Catalyst and adaptive
-execution (sort-merge, or a runtime broadcast when the side turns out small).
+The joins are plain: catalogs are projected to their key and a few attributes,
+and Spark broadcasts them from their size statistics, or re-plans at run time.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Largest catalog (rows) that is shipped whole to every executor. Catalogs
-# are projected to their key and a few attributes first, so this bounds a
-# broadcast to some tens of megabytes.
-MAX_BROADCAST_ROWS = 250_000
-
-
-# Size checks already made in this process: (plan hash, input files) -> small?
-_SIZE_CHECKS: dict[tuple[int, tuple[str, ...], int], bool] = {}
-
-
-def is_small(catalog: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """True when ``catalog`` has at most ``max_rows`` rows. The count stops
-    at max_rows + 1 and is remembered per plan and input file list, so the
-    same catalog is not recounted by every job of a run."""
-    key = (catalog.semanticHash(), tuple(sorted(catalog.inputFiles())), max_rows)
-    if key not in _SIZE_CHECKS:
-        _SIZE_CHECKS[key] = catalog.limit(max_rows + 1).count() <= max_rows
-    return _SIZE_CHECKS[key]
-
-
-def join_catalog(fact: DataFrame, catalog: DataFrame, on: str | list[str], how: str = "inner",
-                 max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Join ``fact`` to a catalog on its key, broadcasting the catalog when its
-    row count is at most ``max_rows``."""
-    return fact.join(F.broadcast(catalog) if is_small(catalog, max_rows) else catalog, on, how)
 
 
 def course_attributes(cursos: DataFrame, *cols: str) -> DataFrame:
@@ -49,12 +21,12 @@ def unit_attributes(unidades: DataFrame, *cols: str) -> DataFrame:
 
 def join_course(m: DataFrame, cursos: DataFrame, *cols: str) -> DataFrame:
     """Inner join to the course catalog, keeping the listed course columns."""
-    return join_catalog(m, course_attributes(cursos, *cols), "curso_id")
+    return m.join(course_attributes(cursos, *cols), "curso_id")
 
 
 def join_unit(m: DataFrame, unidades: DataFrame, *cols: str) -> DataFrame:
     """Inner join to the campus catalog, keeping the listed campus columns."""
-    return join_catalog(m, unit_attributes(unidades, *cols), "unidade_id")
+    return m.join(unit_attributes(unidades, *cols), "unidade_id")
 
 
 COURSE_COLS = ("nome_curso", "modalidade", "area_conhecimento")

@@ -21,7 +21,7 @@ from campusflow.functions.status import (
     ACTIVE, CANCELLED, GRADUATED, is_status, status_count_aggs,
 )
 from campusflow.functions.text import NOT_INFORMED, strip
-from campusflow.operators.joins import join_catalog, join_course, join_unit
+from campusflow.operators.joins import join_course, join_unit
 
 
 def cohort_outcomes(m: DataFrame, cursos: DataFrame) -> DataFrame:
@@ -72,12 +72,13 @@ def cancellation_reasons_ranking(m: DataFrame) -> DataFrame:
     key = F.when(reason.isNull() | (reason == ""), F.lit(NOT_INFORMED)).otherwise(reason)
     counts = (m.where(is_status(CANCELLED)).select(key.alias("motivo"))
               .groupBy("motivo").agg(F.count(F.lit(1)).alias("cancelamentos")))
-    everything = Window.partitionBy()
-    return counts.select(
-        "motivo", "cancelamentos",
-        percent_half_up("cancelamentos", F.sum("cancelamentos").over(everything)).alias("percentual"),
-        F.rank().over(everything.orderBy(F.col("cancelamentos").desc())).alias("posicao"),
-    )
+    # Reasons grow with the data, distinct frequencies hardly: rank those.
+    more_frequent = Window.orderBy(F.col("cancelamentos").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = counts.groupBy("cancelamentos").agg(F.count(F.lit(1)).alias("_n")).select(
+        "cancelamentos", (F.coalesce(F.sum("_n").over(more_frequent), F.lit(0)) + 1).cast("int").alias("posicao"))
+    total = counts.agg(F.sum("cancelamentos")).scalar()
+    return counts.join(ranks, "cancelamentos").select(
+        "motivo", "cancelamentos", percent_half_up("cancelamentos", total).alias("percentual"), "posicao")
 
 
 def overdue_active_enrollments(m: DataFrame, as_of: dt.date = REPORT_DATE) -> DataFrame:
@@ -108,7 +109,7 @@ def students_with_multiple_enrollments(m: DataFrame, unknown_student: int = 0) -
 def business_day_intake(m: DataFrame, calendar: DataFrame) -> DataFrame:
     """Enrollments per calendar year and business-day flag."""
     days = calendar.select(F.col("data").alias("data_matricula"), "ano", "dia_util")
-    rows = join_catalog(m.select("data_matricula"), days, "data_matricula")
+    rows = m.select("data_matricula").join(days, "data_matricula")
     return rows.groupBy("ano", "dia_util").agg(F.count(F.lit(1)).alias("matriculas"))
 
 
@@ -203,8 +204,8 @@ def _inactive():
 def inactive_dimension_enrollments(m: DataFrame, cursos: DataFrame, unidades: DataFrame) -> DataFrame:
     """Active enrollments attached to an inactive course or campus."""
     rows = m.where(is_status(ACTIVE)).select("matricula_id", "curso_id", "unidade_id")
-    rows = join_catalog(rows, cursos.select("curso_id", _inactive().alias("curso_inativo")), "curso_id")
-    rows = join_catalog(rows, unidades.select("unidade_id", _inactive().alias("unidade_inativa")),
+    rows = rows.join(cursos.select("curso_id", _inactive().alias("curso_inativo")), "curso_id")
+    rows = rows.join(unidades.select("unidade_id", _inactive().alias("unidade_inativa")),
                         "unidade_id")
     return rows.where(F.col("curso_inativo") | F.col("unidade_inativa")).select(
         "matricula_id", "curso_id", "unidade_id", "curso_inativo", "unidade_inativa")
@@ -228,6 +229,8 @@ def cancellation_survival(m: DataFrame, as_of: dt.date = REPORT_DATE, horizon: i
         F.when(cancelled, dates.month_boundaries("data_matricula", "data_cancelamento"))
         .otherwise(dates.months_since("data_matricula", as_of, end="data_conclusao")).alias("_t"),
         cancelled.cast("int").alias("_evento"))
+    # Whoever leaves after the horizon is still enrolled at the horizon.
+    rows = rows.withColumn("_evento", F.when(F.col("_t") <= horizon, F.col("_evento")).otherwise(F.lit(0)))
     rows = rows.withColumn("_t", F.least(F.greatest(F.col("_t"), F.lit(0)), F.lit(horizon)))
     per_month = rows.groupBy("ano_coorte", F.col("_t").alias("mes")).agg(
         F.sum("_evento").cast("long").alias("cancelamentos"), F.count(F.lit(1)).alias("_saidas"))

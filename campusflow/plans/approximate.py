@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from campusflow.functions.status import ACTIVE, is_status
 from campusflow.functions.text import strip
-from campusflow.operators.joins import join_catalog, join_course
+from campusflow.operators.joins import join_course
 from campusflow.plans.analytics import graduates
 
 # Relative standard deviation of the distinct-count sketch: 1% keeps every
@@ -47,7 +47,7 @@ def fee_percentiles(m: DataFrame, cursos: DataFrame) -> DataFrame:
 
 def duration_median(m: DataFrame, cursos: DataFrame) -> DataFrame:
     """Graduates per course and their approximate median months to degree."""
-    rows = join_catalog(graduates(m), cursos.select("curso_id"), "curso_id")
+    rows = graduates(m).join(cursos.select("curso_id"), "curso_id")
     return rows.groupBy("curso_id").agg(
         F.count(F.lit(1)).alias("formados"),
         F.percentile_approx("meses", 0.5, QUANTILE_ACCURACY).alias("mediana_meses"))
@@ -82,7 +82,7 @@ def fee_outliers(m: DataFrame, threshold: float = 5.0, min_spread: float = 1.0)
     mads = exact_median(devs, "curso_id", "dev").withColumnRenamed("mediana", "mad")
     stats = medians.join(mads, "curso_id").select(
         "curso_id", "mediana", F.greatest(F.col("mad"), F.lit(Decimal(str(min_spread)))).alias("escala"))
-    scored = join_catalog(fees, stats, "curso_id").withColumn(
+    scored = fees.join(stats, "curso_id").withColumn(
         "_dev", F.abs(F.col("valor_mensalidade") - F.col("mediana")))
     out = scored.where(F.col("_dev") > F.col("escala") * F.lit(Decimal(str(threshold))))
     return out.select("matricula_id", "curso_id", "valor_mensalidade",

@@ -1,16 +1,16 @@
 -- Kaplan-Meier retention per enrollment-year cohort over 0..120 calendar months.
 WITH obs AS (
   SELECT year(data_matricula)::INT AS ano_coorte,
-         least(greatest(CASE WHEN lower(rtrim(status_matricula)) = 'cancelado'
+         greatest(CASE WHEN lower(rtrim(status_matricula)) = 'cancelado'
                              THEN (year(data_cancelamento) - year(data_matricula)) * 12 + month(data_cancelamento) - month(data_matricula)
                              ELSE (year(coalesce(data_conclusao, DATE '2026-01-01')) - year(data_matricula)) * 12
-                                  + month(coalesce(data_conclusao, DATE '2026-01-01')) - month(data_matricula) END, 0), 120) AS t,
+                                  + month(coalesce(data_conclusao, DATE '2026-01-01')) - month(data_matricula) END, 0) AS t,
          CASE WHEN lower(rtrim(status_matricula)) = 'cancelado' THEN 1 ELSE 0 END AS evento
   FROM matriculas
   WHERE data_matricula IS NOT NULL
     AND NOT (lower(rtrim(status_matricula)) = 'cancelado' AND data_cancelamento IS NULL)),
 grid AS (SELECT ano_coorte, unnest(range(0, 121))::INT AS mes FROM (SELECT DISTINCT ano_coorte FROM obs)),
-per_month AS (SELECT ano_coorte, t AS mes, sum(evento) AS cancelamentos, count(*) AS saidas FROM obs GROUP BY ALL),
+per_month AS (SELECT ano_coorte, least(t, 120) AS mes, sum(CASE WHEN t <= 120 THEN evento ELSE 0 END) AS cancelamentos, count(*) AS saidas FROM obs GROUP BY ALL),
 full_grid AS (
   SELECT g.ano_coorte, g.mes, coalesce(p.cancelamentos, 0)::BIGINT AS cancelamentos, coalesce(p.saidas, 0) AS saidas
   FROM grid g LEFT JOIN per_month p USING (ano_coorte, mes)),

@@ -15,7 +15,6 @@ from campusflow.functions import dates
 from campusflow.functions.numbers import percent_half_up, sum_money
 from campusflow.functions.status import ACTIVE, CANCELLED, GRADUATED, is_status
 from campusflow.functions.text import capitalize_first, strip
-from campusflow.operators.joins import join_catalog
 
 
 def share_of_total(counts: DataFrame, key: str, count_col: str = "total") -> DataFrame:
@@ -110,11 +109,11 @@ def star_summary(fact: DataFrame, course_dim: DataFrame, unit_dim: DataFrame, ca
                  by: tuple[str, ...] = ("ano", "semestre", "modalidade", "uf")) -> DataFrame:
     """Counts, status totals and revenue over the star schema by any
     attributes of the calendar, course and campus dimensions."""
-    joined = join_catalog(fact, course_dim.select("curso_id", "modalidade", "area_conhecimento", "status_curso"),
+    joined = fact.join(course_dim.select("curso_id", "modalidade", "area_conhecimento", "status_curso"),
                           "curso_id")
-    joined = join_catalog(joined, unit_dim.select("unidade_id", "nome_unidade", "cidade", "uf", "status_unidade"),
+    joined = joined.join(unit_dim.select("unidade_id", "nome_unidade", "cidade", "uf", "status_unidade"),
                           "unidade_id")
-    joined = join_catalog(joined, calendar, "data_id")
+    joined = joined.join(calendar, "data_id")
     return joined.groupBy(*by).agg(
         F.count(F.lit(1)).alias("matriculas"),
         F.sum("flag_ativo").cast("long").alias("ativos"),

@@ -30,7 +30,7 @@ from campusflow.functions.status import CANCELLED, GRADUATED, is_status, strippe
 from campusflow.functions.text import strip
 from campusflow.operators.extract import LATEST_ORDER, keep_latest
 from campusflow.operators.history import distinct_lines
-from campusflow.operators.joins import join_catalog, join_course
+from campusflow.operators.joins import join_course
 from campusflow.sources.tables import shared_dir
 
 log = logging.getLogger(__name__)
@@ -58,8 +58,8 @@ def risk_features(m: DataFrame, cursos: DataFrame, unidades: DataFrame) -> DataF
                            F.col("carga_horaria").cast("double").alias("carga"),
                            F.col("ativo").cast("double").alias("curso_ativo"))
     unit = unidades.select("unidade_id", F.col("ativo").cast("double").alias("unidade_ativa"))
-    rows = join_catalog(rows, course, "curso_id", "left")
-    rows = join_catalog(rows, unit, "unidade_id", "left")
+    rows = rows.join(course, "curso_id", "left")
+    rows = rows.join(unit, "unidade_id", "left")
     return rows.select(
         "matricula_id", "status_key",
         F.coalesce("modalidade_key", F.lit("?")).alias("modalidade_key"),
@@ -67,8 +67,8 @@ def risk_features(m: DataFrame, cursos: DataFrame, unidades: DataFrame) -> DataF
         F.coalesce(F.lower(strip("tipo_contrato")), F.lit("?")).alias("contrato_key"),
         F.col("unidade_id").cast("string").alias("unidade_key"),
         F.col("curso_id").cast("string").alias("curso_key"),
-        F.year("data_matricula").cast("double").alias("ano"),
-        F.month("data_matricula").cast("double").alias("mes"),
+        F.coalesce(F.year("data_matricula").cast("double"), F.lit(-1.0)).alias("ano"),
+        F.coalesce(F.month("data_matricula").cast("double"), F.lit(-1.0)).alias("mes"),
         F.coalesce(F.col("valor_mensalidade").cast("double"), F.lit(-1.0)).alias("fee"),
         F.col("valor_mensalidade").isNull().cast("double").alias("fee_missing"),
         F.coalesce(dates.month_boundaries("data_matricula", "data_previsao_conclusao").cast("double"),
@@ -81,12 +81,12 @@ def risk_features(m: DataFrame, cursos: DataFrame, unidades: DataFrame) -> DataF
 
 
 def risk_pipeline(seed: int = 7) -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=c + "_idx", handleInvalid="keep") for c in CATEGORICAL]
+    indexer = StringIndexer(inputCols=CATEGORICAL, outputCols=[c + "_idx" for c in CATEGORICAL], handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[c + "_idx" for c in CATEGORICAL],
                             outputCols=[c + "_vec" for c in CATEGORICAL], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[c + "_vec" for c in CATEGORICAL] + NUMERIC, outputCol="features")
     gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=40, maxDepth=5, seed=seed)
-    return Pipeline(stages=[*indexers, encoder, assembler, gbt])
+    return Pipeline(stages=[indexer, encoder, assembler, gbt])
 
 
 def training_rows(features: DataFrame) -> DataFrame:
@@ -97,12 +97,14 @@ def training_rows(features: DataFrame) -> DataFrame:
     return labeled.where(F.col("matricula_id") % 5 != 0)
 
 
-def fit_or_load_risk_model(features: DataFrame, model_path: str) -> PipelineModel:
-    """Reuse the model saved at ``model_path``; otherwise fit and save it."""
-    try:
+def fit_or_load_risk_model(features: DataFrame, model_path: str, refit: bool = False) -> PipelineModel:
+    """Reuse the model saved at ``model_path``. If there is none, or with
+    ``refit``, fit one and save it."""
+    spark = features.sparkSession
+    path = spark._jvm.org.apache.hadoop.fs.Path(model_path)
+    if not refit and path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
         return PipelineModel.load(model_path)
-    except Exception:
-        log.info("no saved cancellation model at %s; fitting one", model_path)
+    log.info("fitting the cancellation model for %s", model_path)
     model = risk_pipeline().fit(training_rows(features))
     model.write().overwrite().save(model_path)
     return model
@@ -145,18 +147,20 @@ def seasonal_forecast(history: DataFrame, last_month: dt.date, horizon: int = 12
     if horizon > 12:
         raise ValueError("the seasonal base covers at most 12 months ahead")
     last_year = last_month.year
-    yearly = (history.where(F.year("mes").between(last_year - growth_years, last_year))
+    full_year = last_year if last_month.month == 12 else last_year - 1
+    yearly = (history.where(F.year("mes").between(full_year - growth_years, full_year))
               .groupBy("modalidade", F.year("mes").alias("ano")).agg(F.sum("matriculas").alias("n")))
     prev = yearly.select("modalidade", (F.col("ano") + 1).alias("ano"), F.col("n").alias("n_prev"))
     growth = (yearly.join(prev, ["modalidade", "ano"]).where(F.col("n_prev") > 0)
               .groupBy("modalidade").agg(F.avg(F.col("n") / F.col("n_prev")).alias("crescimento")))
-    spark = history.sparkSession
     first = dt.date(last_year + 1, 1, 1) if last_month.month == 12 else dt.date(last_year, last_month.month + 1, 1)
-    targets = spark.range(horizon).select(F.add_months(F.lit(first), F.col("id").cast("int")).alias("mes"))
+    months = F.transform(F.sequence(F.lit(0), F.lit(horizon - 1)), lambda i: F.add_months(F.lit(first), i))
+    targets = history.select("modalidade").distinct().select("modalidade", F.explode(months).alias("mes"))
     base = history.select("modalidade", F.add_months("mes", 12).alias("mes"), F.col("matriculas").alias("base"))
-    out = base.join(F.broadcast(targets), "mes").join(growth, "modalidade", "left")
+    # A month without enrollments a year earlier is forecast as 0.
+    out = targets.join(base, ["modalidade", "mes"], "left").join(growth, "modalidade", "left")
     factor = F.coalesce("crescimento", F.lit(1.0))
-    return out.select("modalidade", "mes", (F.col("base") * factor).alias("matriculas_previstas"))
+    return out.select("modalidade", "mes", (F.coalesce("base", F.lit(0)) * factor).alias("matriculas_previstas"))
 
 
 # --- status projection ---------------------------------------------------------

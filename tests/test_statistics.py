@@ -134,7 +134,7 @@ def test_cancellation_survival_matches_kaplan_meier(spark, tables):
             t, event = months(r.data_matricula, r.data_cancelamento), 1
         else:
             t, event = months(r.data_matricula, r.data_conclusao or as_of), 0
-        per_cohort.setdefault(r.data_matricula.year, []).append((min(max(t, 0), 120), event))
+        per_cohort.setdefault(r.data_matricula.year, []).append((min(max(t, 0), 120), event if t <= 120 else 0))
     got = {(r.ano_coorte, r.mes): r for r in jobs.run_cancellation_survival(spark, tables).collect()}
     for cohort, obs in per_cohort.items():
         surv = 1.0
