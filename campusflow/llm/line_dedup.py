@@ -7,41 +7,134 @@ ahead of it (positional filter) and by 64-bit maps of their words, all inside
 the join; the full sets then decide. A line goes when an earlier line is at
 least ``min_similarity`` similar (Jaccard).
 
-Everything runs on DataFrame expressions.
+Words are hashed and sorted with numpy on Arrow batches; joins and grouping are
+Spark's. Only prefixes are shuffled for all lines. Full word sets are read again
+for the lines that came close to another one.
 """
 
 from __future__ import annotations
 
-import json
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from campusflow.llm.storage import content_keys, stored, whole_row
+from campusflow.llm.text_blocks import Block, blocks, mix, rolling, span_hash, word_bounds
 
 RARITY_BUCKETS = 1 << 16
 MIN_SIMILARITY = 85
 
+_SPACE, _BREAK = 32, 10
+_PLACE = "key_a long, key_b long, at int, line long, n int, map long, prefix array<long>"
 
-def _hashes(text: Column) -> Column:
-    return F.transform(F.array_remove(F.split(text, " "), ""), lambda w: F.xxhash64(w))
 
+def _words(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash and start of each word, and the index of each text's first word."""
+    starts, ends, first = word_bounds(block, (block.data == _SPACE) | (block.data == _BREAK))
+    return span_hash(rolling(block.data), starts, ends), starts, first
 
-def _bucket(code: Column) -> Column:
-    return code.bitwiseAND(F.lit(RARITY_BUCKETS - 1)).cast("int")
 
+def _bucket(hashes: np.ndarray) -> np.ndarray:
+    return (hashes & np.uint64(RARITY_BUCKETS - 1)).astype(np.int64)
 
-def rarity_ranks(docs: DataFrame) -> list[int]:
+
+def _bucket_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(RARITY_BUCKETS, dtype=np.int64)
+    for batch in batches:
+        for block in blocks(batch.column("text")):
+            counts += np.bincount(_bucket(_words(block)[0]), minlength=RARITY_BUCKETS)
+    used = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["bucket", "words"])
+
+
+def rarity_ranks(docs: DataFrame) -> np.ndarray:
     """Rank of every word bucket by how often its words occur in all texts,
     the rarest first. ``RARITY_BUCKETS`` numbers, however large the corpus."""
-    words = docs.select(F.explode(_hashes(F.translate("text", "\n", " "))).alias("code"))
-    counts = dict(words.groupBy(_bucket(F.col("code")).alias("bucket")).count().collect())
-    ranks = [0] * RARITY_BUCKETS
-    for rank, bucket in enumerate(sorted(range(RARITY_BUCKETS), key=lambda b: counts.get(b, 0))):
-        ranks[bucket] = rank
+    counts = np.zeros(RARITY_BUCKETS, dtype=np.int64)
+    found = docs.select("text").mapInArrow(_bucket_counts, "bucket long, words long")
+    for bucket, words in found.groupBy("bucket").agg(F.sum("words")).collect():
+        counts[bucket] = words
+    ranks = np.empty(RARITY_BUCKETS, dtype=np.uint64)
+    ranks[np.argsort(counts, kind="stable")] = np.arange(RARITY_BUCKETS, dtype=np.uint64)
     return ranks
 
 
+class LineSets:
+    """The lines of a block that have words: text and position of each line,
+    and its distinct word codes, rare words first, from ``starts`` on."""
+
+    def __init__(self, block: Block, ranks: np.ndarray):
+        hashes, at, first = _words(block)
+        breaks = np.flatnonzero(block.data == _BREAK)
+        text = np.repeat(np.arange(len(first) - 1), np.diff(first))
+        before = np.searchsorted(breaks, at)
+        # Rank in the high bits, hash in the low ones: sorting puts rare words first.
+        codes = (ranks[_bucket(hashes)] << np.uint64(47)) | (hashes >> np.uint64(17))
+        number = before + text  # grows with every line break and every text
+        order = np.lexsort((codes, number))
+        codes, number = codes[order], number[order]
+        new_line = np.diff(number, prepend=-1) != 0
+        fresh = new_line | (np.diff(codes, prepend=codes[:1]) != 0)
+        self.codes = codes[fresh]
+        self.starts = np.flatnonzero(new_line[fresh])
+        self.sizes = np.diff(self.starts, append=len(self.codes))
+        self.text = text[new_line]
+        self.at = (before - np.searchsorted(breaks, block.offsets)[text])[new_line]
+
+    def lines(self) -> np.ndarray:
+        """One hash per line; equal word sets, equal hash."""
+        return mix(np.add.reduceat(mix(self.codes), self.starts)).view(np.int64)
+
+    def maps(self) -> np.ndarray:
+        """A 64-bit map per line with one bit set for each of its words."""
+        return np.bitwise_or.reduceat(np.uint64(1) << (self.codes & np.uint64(63)), self.starts).view(np.int64)
+
+    def first_codes(self, count: np.ndarray) -> pa.Array:
+        """The first ``count`` codes of each line, as lists."""
+        place = np.arange(len(self.codes)) - np.repeat(self.starts, self.sizes)
+        offsets = np.concatenate(([0], np.cumsum(count))).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, self.codes[place < np.repeat(count, self.sizes)].view(np.int64))
+
+
+def _line_sets(batch: pa.RecordBatch, ranks: np.ndarray) -> Iterator[tuple[pa.RecordBatch, LineSets]]:
+    """The line sets of each block of a batch, with the row that each line is from."""
+    others = batch.drop_columns(["text"])
+    for block in blocks(batch.column("text")):
+        sets = LineSets(block, ranks)
+        if len(sets.starts):
+            yield others.take(pa.array(sets.text + block.first)), sets
+
+
+def _places(docs: DataFrame, ranks: np.ndarray, min_similarity: int) -> DataFrame:
+    """Every line with words: where it is, its set's hash, size, map and prefix."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, sets in _line_sets(batch, ranks):
+                prefix = sets.sizes - -(-sets.sizes * min_similarity // 100) + 1
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column("doc_id"), rows.column("key_a"), rows.column("key_b"), pa.array(sets.at.astype(np.int32)),
+                     pa.array(sets.lines()), pa.array(sets.sizes.astype(np.int32)), pa.array(sets.maps()),
+                     sets.first_codes(prefix)],
+                    ["doc_id", "key_a", "key_b", "at", "line", "n", "map", "prefix"])
+
+    schema = StructType([StructField("doc_id", docs.schema["doc_id"].dataType), *StructType.fromDDL(_PLACE)])
+    return docs.select("doc_id", *content_keys("doc_id", "text"), "text").mapInArrow(find, schema)
+
+
+def _full_sets(docs: DataFrame, ranks: np.ndarray) -> DataFrame:
+    """The word codes of every line, as ``line, codes``."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, sets in _line_sets(batch, ranks):
+                yield pa.RecordBatch.from_arrays([pa.array(sets.lines()), sets.first_codes(sets.sizes)], ["line", "codes"])
+
+    return docs.select("text").mapInArrow(find, "line long, codes array<long>")
+
+
 def _least_overlap(x: Column, y: Column, min_similarity: int) -> Column:
     """Words that sets of ``x`` and ``y`` words must share to be similar enough."""
     return F.ceil((x + y) * min_similarity / (100 + min_similarity))
@@ -60,8 +153,12 @@ def _similar(lines: DataFrame, others: DataFrame, min_similarity: int) -> DataFr
             .select(x("line").alias("a"), y("line").alias("b")).distinct())
 
 
-def _later(pairs: DataFrame, sets: DataFrame, min_similarity: int) -> DataFrame:
+def _later(pairs: DataFrame, firsts: DataFrame, full_sets: DataFrame, min_similarity: int) -> DataFrame:
     """The later line of every pair whose full sets are similar enough."""
+    pairs = stored(pairs, "line-pairs")
+    met = stored(pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct(), "met-lines")
+    sets = full_sets.join(met, "line", "left_semi").dropDuplicates(["line"]).join(firsts, "line")
+    sets = stored(sets, "met-line-sets")
     side = lambda name: sets.select(F.col("line").alias(name), F.struct("first", "codes").alias(f"set_{name}"))
     shared = F.size(F.array_intersect("set_a.codes", "set_b.codes"))
     both = F.size("set_a.codes") + F.size("set_b.codes")
@@ -80,36 +177,28 @@ def repeated_lines(docs: DataFrame, min_similarity: int = MIN_SIMILARITY) -> Dat
     text) and ``repeats``, the positions from 0. Lines without words are never
     repeats, and words are separated by spaces. Null texts have no lines.
     """
-    ranks = F.from_json(F.lit(json.dumps(rarity_ranks(docs))), "array<int>")
-    # Rank in the high bits, hash in the low ones: sorting puts rare words first.
-    code = lambda h: F.shiftleft(F.get(ranks, _bucket(h)).cast("long"), 47).bitwiseOR(F.shiftrightunsigned(h, 17))
-    lines = (docs.select("doc_id", *content_keys("doc_id", "text"), F.posexplode(F.split("text", "\n")).alias("at", "text"))
-             .select("doc_id", "key_a", "key_b", "at",
-                     F.sort_array(F.array_distinct(F.transform(_hashes(F.col("text")), code))).alias("codes"))
-             .filter(F.size("codes") > 0).withColumn("line", F.xxhash64("codes")))
-    places = stored(lines.select("doc_id", "key_a", "key_b", "at", "line"), "line-places")
-    sets = stored(lines.groupBy("line").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.first("codes").alias("codes")),
-                  "line-sets")
-
-    n = F.size("codes")
-    word_map = F.aggregate("codes", F.lit(0).cast("long"), lambda m, c: m.bitwiseOR(
-        F.call_function("shiftleft", F.lit(1).cast("long"), c.bitwiseAND(F.lit(63)).cast("int"))))
-    prefix = F.slice("codes", F.lit(1), n - F.ceil(n * min_similarity / 100).cast("int") + 1)
-    words = sets.select("line", "first", n.alias("n"), word_map.alias("map"), F.posexplode(prefix).alias("at", "code"))
+    ranks = rarity_ranks(docs)
+    full_sets = _full_sets(docs, ranks)
+    places = stored(_places(docs, ranks, min_similarity), "line-places")
+    sets = stored(places.groupBy("line").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.first("n").alias("n"),
+                                             F.first("map").alias("map"), F.first("prefix").alias("prefix")), "line-sets")
+    firsts = sets.select("line", "first")
+
+    words = sets.select("line", "first", "n", "map", F.posexplode("prefix").alias("at", "code"))
     hubs = words.groupBy("code").agg(F.min(F.struct("first", "line", "n", "map", "at")).alias("hub"),
                                      F.count(F.lit(1)).alias("lines"))
     hubs = stored(hubs.filter("lines > 1").select("code", "hub.*", "lines"), "first-lines")
     words = words.drop("first")
 
     # Most repeats match the first line with one of their words.
-    gone = stored(_later(_similar(words, hubs, min_similarity), sets, min_similarity), "repeats")
+    gone = stored(_later(_similar(words, hubs, min_similarity), firsts, full_sets, min_similarity), "repeats")
     # The others are compared with every line they share a rare word with.
     rest = words.join(hubs.filter("lines > 2").select("code"), "code")
     left = rest.join(gone, "line", "left_anti")
-    more = _later(_similar(left, rest, min_similarity), sets, min_similarity)
+    more = _later(_similar(left, rest, min_similarity), firsts, full_sets, min_similarity)
 
     later = places.join(gone.union(more).distinct(), "line").select("key_a", "key_b", "at")
-    first = sets.select("line", F.col("first.doc_id").alias("first_id"), F.col("first.at").alias("first_at"))
+    first = firsts.select("line", F.col("first.doc_id").alias("first_id"), F.col("first.at").alias("first_at"))
     again = places.join(first, "line").filter(
         ~(F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("at") == F.col("first_at")))).select("key_a", "key_b", "at")
     return later.union(again).groupBy("key_a", "key_b").agg(F.array_sort(F.collect_set("at")).alias("repeats"))
@@ -119,10 +208,11 @@ def drop_repeated_lines(docs: DataFrame, min_similarity: int = MIN_SIMILARITY) -
     """``docs`` without repeated lines: ``row`` (the input row), ``lines`` (how
     many it had), ``removed`` (positions that went) and ``kept`` (the text that
     stays, null for null). Every row stays, if need be with an empty text."""
-    rows = docs.select(whole_row(docs), "text", *content_keys("doc_id", "text"))
+    rows = docs.select(whole_row(docs), *content_keys("doc_id", "text"))
     rows = rows.join(stored(repeated_lines(docs, min_similarity), "repeated-lines"), ["key_a", "key_b"], "left")
-    lines = F.split("text", "\n")
-    kept = F.when(F.col("repeats").isNull(), F.col("text")).otherwise(F.array_join(
+    text = F.col("row.text")
+    lines = F.split(text, "\n")
+    kept = F.when(F.col("repeats").isNull(), text).otherwise(F.array_join(
         F.filter(lines, lambda line, i: ~F.array_contains("repeats", i)), "\n"))
-    return rows.select("row", F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)).alias("lines"), kept.alias("kept"),
+    return rows.select("row", F.when(text.isNull(), 0).otherwise(F.size(lines)).alias("lines"), kept.alias("kept"),
                        F.coalesce("repeats", F.array().cast("array<int>")).alias("removed"))
