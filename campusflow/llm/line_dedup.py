@@ -184,18 +184,16 @@ def repeated_lines(docs: DataFrame, min_similarity: int = MIN_SIMILARITY) -> Dat
                                              F.first("map").alias("map"), F.first("prefix").alias("prefix")), "line-sets")
     firsts = sets.select("line", "first")
 
-    words = sets.select("line", "first", "n", "map", F.posexplode("prefix").alias("at", "code"))
-    hubs = words.groupBy("code").agg(F.min(F.struct("first", "line", "n", "map", "at")).alias("hub"),
-                                     F.count(F.lit(1)).alias("lines"))
-    hubs = stored(hubs.filter("lines > 1").select("code", "hub.*", "lines"), "first-lines")
-    words = words.drop("first")
+    words = lambda lines, *more: lines.select("line", "n", "map", *more, F.posexplode("prefix").alias("at", "code"))
+    hubs = words(sets, "first").groupBy("code").agg(F.min(F.struct("first", "line", "n", "map", "at")).alias("hub"),
+                                                    F.count(F.lit(1)).alias("lines"))
+    hubs = hubs.filter("lines > 1").select("code", "hub.*")
 
     # Most repeats match the first line with one of their words.
-    gone = stored(_later(_similar(words, hubs, min_similarity), firsts, full_sets, min_similarity), "repeats")
+    gone = stored(_later(_similar(words(sets), hubs, min_similarity), firsts, full_sets, min_similarity), "repeats")
     # The others are compared with every line they share a rare word with.
-    rest = words.join(hubs.filter("lines > 2").select("code"), "code")
-    left = rest.join(gone, "line", "left_anti")
-    more = _later(_similar(left, rest, min_similarity), firsts, full_sets, min_similarity)
+    left = sets.join(gone, "line", "left_anti")
+    more = _later(_similar(words(left), words(sets), min_similarity), firsts, full_sets, min_similarity)
 
     later = places.join(gone.union(more).distinct(), "line").select("key_a", "key_b", "at")
     first = firsts.select("line", F.col("first.doc_id").alias("first_id"), F.col("first.at").alias("first_at"))
