@@ -12,14 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campusflow import REPORT_DATE
+from campusflow.functions import dates
+from campusflow.functions.status import status_flag
 from campusflow.operators import calendar as cal
 from campusflow.operators import checks, history, keys, state
 from campusflow.operators import extract as ex
+from campusflow.operators.joins import join_star
 from campusflow.plans import (
     analytics, approximate, dashboards, extract_reports, file_job, loading, models, reports, views,
 )
 from campusflow.sources import csv as csv_io
-from campusflow.sources.tables import Tables, job_dir
+from campusflow.sources.tables import Tables, cut_lineage, job_dir
 
 
 # --- parameterized reports ---------------------------------------------------
@@ -312,17 +315,25 @@ def run_star_schema_publish(spark: SparkSession, tables_dir: str, folder: str |
 
 
 def run_dashboard_refresh(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
-    out = folder or job_dir(spark, "dashboards", tables_dir)
-    datasets = {
-        "status_distribution": run_status_distribution, "active_by_month_unit": run_active_by_month_unit,
-        "unit_completion_rates": run_unit_completion_rates,
-        "enrollment_trend_monthly": run_enrollment_trend_monthly,
-        "enrollment_trend_yearly": run_enrollment_trend_yearly,
-        "modality_distribution": run_modality_distribution, "course_ranking": run_course_ranking,
-        "region_heatmap_counts": run_region_heatmap_counts, "star_summary": run_star_summary,
-    }
-    return loading.publish_tables(spark, {name: fn(spark, tables_dir) for name, fn in datasets.items()},
-                                  out, views=False)
+    """Rebuild the nine dashboard tables from a single scan of the enrollments."""
+    t = Tables(spark, tables_dir)
+    summary = cut_lineage(dashboards.enrollment_summary(t.matriculas))
+    panel = join_star(summary, t.cursos, t.unidades)
+    flags = [status_flag(s).alias(f) for f, s in views.STATUS_FLAGS.items()]
+    fact = summary.select("*", dates.date_key("data_matricula").alias("data_id"), *flags)
+    n = "linhas"
+    return loading.publish_tables(spark, {
+        "status_distribution": dashboards.status_distribution(panel, n),
+        "active_by_month_unit": dashboards.active_by_month_unit(panel, weight=n),
+        "unit_completion_rates": dashboards.unit_completion_rates(panel, n),
+        "enrollment_trend_monthly": dashboards.enrollment_trend(panel, "month", n),
+        "enrollment_trend_yearly": dashboards.enrollment_trend(panel, "year", n),
+        "modality_distribution": dashboards.modality_distribution(panel, n),
+        "course_ranking": dashboards.course_ranking(panel, weight=n),
+        "region_heatmap_counts": dashboards.region_heatmap_counts(panel, n),
+        "star_summary": dashboards.star_summary(fact, views.dim_course(t.cursos), views.dim_unit(t.unidades),
+                                                cal.build_calendar(spark, feriados=t.feriados), weight=n),
+    }, folder or job_dir(spark, "dashboards", tables_dir), views=False)
 
 
 # --- extract history -----------------------------------------------------------
@@ -331,8 +342,11 @@ def run_status_transition_counts(spark: SparkSession, tables_dir: str) -> DataFr
     return history.status_transition_counts(Tables(spark, tables_dir).matriculas_raw)
 
 
-def run_enrollment_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return history.enrollment_status_history(Tables(spark, tables_dir).matriculas_raw)
+def run_enrollment_status_history(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Extend the stored status history by the extracts that it lacks and read it."""
+    table = history.StatusHistoryTable(spark, folder or job_dir(spark, "status_history", tables_dir))
+    table.extend(Tables(spark, tables_dir).matriculas_raw)
+    return table.read()
 
 
 def run_active_at_month_end(spark: SparkSession, tables_dir: str) -> DataFrame:

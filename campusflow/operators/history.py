@@ -12,12 +12,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from campusflow.functions.status import stripped_status_key
 from campusflow.functions.text import capitalize_first, strip
 from campusflow.operators.extract import LATEST_ORDER, clean_rows, keep_latest
+from campusflow.sources.files import child_names, exists
 
 
 def distinct_lines(raw: DataFrame) -> DataFrame:
@@ -134,53 +135,51 @@ class StatusHistoryTable:
     """The status history stored as Parquet, extended by later extract files
     without rewriting closed intervals.
 
-    Closed intervals are append-only (one folder per extension, named by its
-    sequence number, rewritten whole if that extension is rerun); only the
-    open intervals, one per enrollment, are replaced, through a committed
-    version folder ``open/v=<k>`` whose number is the extension count.
+    Every extension has a number. Its newly closed intervals are appended as
+    ``closed/extensao=<k>``; the open ones, one per enrollment, are written anew
+    as ``open/v=<k>``. ``applied/v=<k>`` holds the last extract applied, so files
+    are never applied twice. An extension counts once ``open`` is complete; one
+    that stopped before is written again under the same number.
     """
 
-    def __init__(self, spark, root: str):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _versions(self) -> list[int]:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/open")
-        fs = path.getFileSystem(conf)
-        if not fs.exists(path):
-            return []
-        out = []
-        for status in fs.listStatus(path):
-            name = status.getPath().getName()
-            done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if name.startswith("v=") and name[2:].isdigit() and fs.exists(done):
-                out.append(int(name[2:]))
-        return sorted(out)
+    def last_extension(self) -> int:
+        """Number of the last complete extension; 0 before the first."""
+        done = (int(name[2:]) for name in child_names(self.spark, f"{self.root}/open")
+                if exists(self.spark, f"{self.root}/open/{name}/_SUCCESS"))
+        return max(done, default=0)
 
     def read(self) -> DataFrame:
-        """The whole history: closed intervals of committed extensions plus
+        """The whole history: closed intervals of complete extensions plus
         the current open intervals."""
-        versions = self._versions()
-        if not versions:
+        k = self.last_extension()
+        if k == 0:
             raise FileNotFoundError(f"no status history at {self.root}")
-        k = versions[-1]
         opened = self.spark.read.parquet(f"{self.root}/open/v={k}")
         closed = self.spark.read.parquet(f"{self.root}/closed").where(F.col("extensao") <= k).drop("extensao")
         return closed.unionByName(opened)
 
-    def extend(self, new_raw: DataFrame) -> int:
-        """Add the runs of ``new_raw`` (extract rows later than those already
-        applied); returns the new extension number."""
-        versions = self._versions()
-        k = versions[-1] if versions else 0
+    def extend(self, raw: DataFrame) -> int:
+        """Apply the extract files of ``raw`` that follow the last one applied,
+        by extraction time and name. Returns the number of the last extension."""
+        k = self.last_extension()
         if k == 0:
-            runs = enrollment_status_history(new_raw)
+            runs = enrollment_status_history(raw)
             closed, opened = runs.where(F.col("valido_ate").isNotNull()), runs.where(F.col("valido_ate").isNull())
         else:
-            closed, opened = extend_status_history(self.spark.read.parquet(f"{self.root}/open/v={k}"), new_raw)
-        target = k + 1
-        closed.write.mode("overwrite").parquet(f"{self.root}/closed/extensao={target}")
-        opened.write.mode("overwrite").parquet(f"{self.root}/open/v={target}")
-        return target
+            last = self.spark.read.parquet(f"{self.root}/applied/v={k}").first()
+            extracted, file = F.lit(last.data_extracao), F.lit(last.arquivo)
+            raw = raw.where((F.col("data_extracao") > extracted)
+                            | ((F.col("data_extracao") == extracted) & (F.col("arquivo") > file)))
+            if raw.isEmpty():
+                return k
+            closed, opened = extend_status_history(self.spark.read.parquet(f"{self.root}/open/v={k}"), raw)
+        k += 1
+        last = raw.agg(F.max(F.struct("data_extracao", "arquivo")).alias("last")).select("last.*")
+        last.write.mode("overwrite").parquet(f"{self.root}/applied/v={k}")
+        closed.write.mode("overwrite").parquet(f"{self.root}/closed/extensao={k}")
+        opened.write.mode("overwrite").parquet(f"{self.root}/open/v={k}")
+        return k

@@ -1,7 +1,7 @@
 """Loading and publishing jobs: typed operational tables, the star schema
-and the dashboard refresh. Every table is published through the two-slot
-swap of ``campusflow.sources.publish``, so reruns replace tables and a
-failed run leaves the previous version readable.
+and the dashboard refresh. Tables are published together through the two-slot
+swap of ``campusflow.sources.publish``, so reruns replace them and a failed
+run leaves all previous versions readable.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from campusflow.operators import checks
 from campusflow.operators.keys import apply_defaults, course_defaults, enrollment_defaults, unit_defaults
-from campusflow.sources.publish import ensure_database, publish_table
+from campusflow.sources import publish
 
 log = logging.getLogger(__name__)
 
@@ -48,15 +48,12 @@ def load_operational_tables(cursos: DataFrame, unidades: DataFrame, matriculas:
     raised. Returns (tabela, linhas) rows and the violation DataFrames."""
     spark = cursos.sparkSession
     load_time = load_time or dt.datetime.now().replace(microsecond=0)
-    ensure_database(spark, database)
     sources = {
         "cursos": apply_defaults(cursos, course_defaults(load_time)),
         "unidades": apply_defaults(unidades, unit_defaults()),
         "matriculas": apply_defaults(matriculas, enrollment_defaults(load_time)),
     }
-    counts = {}
-    for name, df in sources.items():
-        counts[name] = publish_table(typed(df, name), f"{database}.{name}", f"{folder}/{name}")
+    counts = publish.publish_tables(spark, {name: typed(df, name) for name, df in sources.items()}, folder, database)
     loaded = {name: spark.table(f"{database}.{name}") for name in sources}
     violations = {
         "primary_key": checks.all_primary_key_violations({
@@ -69,20 +66,17 @@ def load_operational_tables(cursos: DataFrame, unidades: DataFrame, matriculas:
         n = df.where(F.col("violacoes") > 0).count() if kind == "columns" else df.count()
         if n:
             log.warning("load check %s: %d violation rows", kind, n)
-    result = spark.createDataFrame([(k, int(v)) for k, v in counts.items()], "tabela string, linhas bigint")
+    result = spark.createDataFrame(list(counts.items()), "tabela string, linhas bigint")
     return result, violations
 
 
 def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], folder: str,
                    database: str = "campusflow", views: bool = True) -> DataFrame:
-    """Publish each DataFrame as ``database.name`` (two-slot swap) and, with
-    ``views``, as a temp view of the same name for SQL users. Returns
+    """Publish all DataFrames together as tables of ``database`` and, with
+    ``views``, as temp views of the same names for SQL users. Returns
     (tabela, linhas) rows."""
-    ensure_database(spark, database)
-    counts = []
-    for name, df in tables.items():
-        n = publish_table(df, f"{database}.{name}", f"{folder}/{name}")
-        if views:
+    counts = publish.publish_tables(spark, tables, folder, database)
+    if views:
+        for name in tables:
             spark.table(f"{database}.{name}").createOrReplaceTempView(name)
-        counts.append((name, int(n)))
-    return spark.createDataFrame(counts, "tabela string, linhas bigint")
+    return spark.createDataFrame(list(counts.items()), "tabela string, linhas bigint")

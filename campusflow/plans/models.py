@@ -28,7 +28,7 @@ from campusflow.functions import dates
 from campusflow.functions.numbers import percent_half_up
 from campusflow.functions.status import CANCELLED, GRADUATED, is_status, stripped_status_key
 from campusflow.functions.text import strip
-from campusflow.operators.extract import LATEST_ORDER, keep_latest
+from campusflow.operators.extract import LATEST_ORDER
 from campusflow.operators.history import distinct_lines
 from campusflow.operators.joins import join_course
 from campusflow.sources.tables import shared_dir
@@ -165,46 +165,35 @@ def seasonal_forecast(history: DataFrame, last_month: dt.date, horizon: int = 12
 
 # --- status projection ---------------------------------------------------------
 
-def monthly_transition_rates(raw: DataFrame, as_of: dt.date = REPORT_DATE) -> DataFrame:
-    """Monthly status-change rates from the extract history.
+def status_moves(raw: DataFrame, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """How often, and after how many months in total, enrollments went from one
+    status to the next one listed (``de``, ``para``, ``n``, ``meses``).
 
-    Consecutive appearances of an enrollment (copies removed, status
-    stripped and lower-cased, null statuses skipped) give time spent in a
-    status and the changes out of it. Rate(from -> to) = changes / months of
-    exposure in ``from``; the stay rate is 1 minus the sum of leaving rates."""
+    Copies are removed, statuses stripped and lower-cased, null statuses
+    skipped. ``para`` is null for the latest row of an enrollment, whose months
+    run until ``as_of``."""
     rows = (distinct_lines(raw.where(F.col("status_matricula").isNotNull()))
             .select("matricula_id", *LATEST_ORDER, stripped_status_key().alias("status")))
     w = Window.partitionBy("matricula_id").orderBy(*LATEST_ORDER)
     until = F.coalesce(F.lead("data_extracao").over(w), F.lit(as_of).cast("timestamp_ntz"))
     seconds = (F.unix_seconds(until.cast("timestamp")) - F.unix_seconds(F.col("data_extracao").cast("timestamp")))
-    spans = rows.select(
-        F.col("status").alias("de"), F.lead("status").over(w).alias("para"),
-        (seconds.cast("double") / (30.436875 * 86400)).alias("_meses"))
-    exposure = spans.groupBy("de").agg(F.sum("_meses").alias("meses"))
-    changes = (spans.where(F.col("para").isNotNull() & (F.col("para") != F.col("de")))
-               .groupBy("de", "para").agg(F.count(F.lit(1)).alias("n")))
-    leave = changes.join(exposure, "de").select("de", "para", (F.col("n") / F.col("meses")).alias("taxa"))
-    stay = leave.groupBy("de").agg((1 - F.sum("taxa")).alias("taxa")).select("de", F.col("de").alias("para"), "taxa")
-    stay_all = exposure.join(stay, "de", "left").select(
-        "de", F.col("de").alias("para"), F.coalesce("taxa", F.lit(1.0)).alias("taxa"))
-    return leave.unionByName(stay_all)
+    spans = rows.select(F.col("status").alias("de"), F.lead("status").over(w).alias("para"),
+                        (seconds.cast("double") / (30.436875 * 86400)).alias("meses"))
+    return spans.groupBy("de", "para").agg(F.count(F.lit(1)).alias("n"), F.sum("meses").alias("meses"))
 
 
 def _project(months: int):
-    def project(pdf: pd.DataFrame) -> pd.DataFrame:
-        rates = pdf[pdf["kind"] == "rate"]
-        counts = pdf[pdf["kind"] == "count"]
-        states = sorted(set(rates["de"]) | set(rates["para"]) | set(counts["de"]))
+    def project(moves: pd.DataFrame) -> pd.DataFrame:
+        states = sorted(moves["de"].unique())  # every status is the latest, or left, at least once
         index = {s: i for i, s in enumerate(states)}
-        matrix = np.zeros((len(states), len(states)))
-        for r in rates.itertuples():
-            matrix[index[r.de], index[r.para]] += r.value
-        for s in states:  # a status never seen leaving keeps its members
-            if not (rates["de"] == s).any():
-                matrix[index[s], index[s]] = 1.0
-        vector = np.zeros(len(states))
-        for r in counts.itertuples():
-            vector[index[r.de]] += r.value
+        exposure = moves.groupby("de")["meses"].sum()
+        matrix, vector = np.zeros((len(states), len(states))), np.zeros(len(states))
+        for r in moves.itertuples():
+            if pd.isna(r.para):
+                vector[index[r.de]] = r.n
+            elif r.para != r.de and exposure[r.de] > 0:
+                matrix[index[r.de], index[r.para]] = r.n / exposure[r.de]
+        matrix += np.diag(1 - matrix.sum(axis=1))
         rows = []
         for step in range(1, months + 1):
             vector = vector @ matrix
@@ -214,19 +203,13 @@ def _project(months: int):
 
 
 def project_status_counts(raw: DataFrame, months: int = 12, as_of: dt.date = REPORT_DATE) -> DataFrame:
-    """Counts per status projected ``months`` months after ``as_of`` by
-    repeatedly applying the monthly rates to the current counts (latest row
-    per enrollment). Rates and counts are aggregated in Spark to a few dozen
-    rows (statuses squared); the repeated vector-matrix product runs on
-    that small table in one task."""
-    rates = monthly_transition_rates(raw, as_of).select(
-        F.lit("rate").alias("kind"), "de", "para", F.col("taxa").alias("value"))
-    current = keep_latest(raw.where(F.col("matricula_id").isNotNull() & F.col("status_matricula").isNotNull()),
-                          ["matricula_id"], LATEST_ORDER)
-    counts = current.groupBy(stripped_status_key().alias("de")).agg(F.count(F.lit(1)).cast("double").alias("value"))
-    counts = counts.select(F.lit("count").alias("kind"), "de", F.lit(None).cast("string").alias("para"), "value")
-    small = rates.unionByName(counts)
-    projected = small.groupBy(F.lit(0).alias("_all")).applyInPandas(
+    """Counts per status projected ``months`` months after ``as_of``.
+
+    The monthly rate from one status to another is the number of such changes by
+    months spent in the first. Rates are applied again and again to the current
+    counts. Spark reduces the history to a few dozen rows (statuses squared);
+    the vector-matrix product runs on those in one task."""
+    projected = status_moves(raw, as_of).groupBy(F.lit(0).alias("_all")).applyInPandas(
         _project(months), "passo int, status string, n double")
     return projected.select(F.add_months(F.lit(as_of), F.col("passo") - 1).alias("mes"), "status",
                             F.col("n").alias("matriculas_projetadas"))

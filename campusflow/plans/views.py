@@ -13,6 +13,8 @@ from campusflow.functions import dates
 from campusflow.functions.status import ACTIVE, CANCELLED, GRADUATED, status_flag
 from campusflow.operators.joins import join_star
 
+STATUS_FLAGS = {"flag_ativo": ACTIVE, "flag_cancelado": CANCELLED, "flag_formado": GRADUATED}
+
 
 def fact_enrollments(m: DataFrame, as_of: dt.date = REPORT_DATE) -> DataFrame:
     """One row per enrollment with its yyyymmdd date key, calendar months to
@@ -22,9 +24,7 @@ def fact_enrollments(m: DataFrame, as_of: dt.date = REPORT_DATE) -> DataFrame:
         dates.date_key("data_matricula").alias("data_id"),
         "status_matricula", "tipo_contrato", "valor_mensalidade",
         dates.months_since("data_matricula", as_of, end="data_conclusao").alias("duracao_meses"),
-        status_flag(ACTIVE).alias("flag_ativo"),
-        status_flag(CANCELLED).alias("flag_cancelado"),
-        status_flag(GRADUATED).alias("flag_formado"),
+        *(status_flag(status).alias(flag) for flag, status in STATUS_FLAGS.items()),
     )
 
 

@@ -1,11 +1,11 @@
-"""Publishing DataFrames as catalog tables that readers can always read.
-
-Each table has two storage slots under its folder. A refresh writes the
-slot that readers are not using (Spark's overwrite replaces that slot's old
-files), then repoints the catalog table at it in one metadata operation.
-A failed write therefore leaves the previous version readable, a rerun
-replaces the table instead of adding rows, and storage stays at two
-versions per table.
+"""Publishing sets of tables that readers can always read.
+
+The tables of a folder share two storage slots. A refresh writes every table
+into the slot that readers are not using (Spark's overwrite replaces that slot's
+old files) and then marks the slot as live, all tables at once. The marks lie
+beside the data, so a session with an empty catalog finds the live slot too.
+A failed refresh therefore leaves all previous tables readable, a rerun
+replaces rows instead of adding them, and storage stays at two versions.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from campusflow.sources.files import child_names, make_folder
+
 SLOTS = ("a", "b")
 
 
@@ -22,47 +24,51 @@ def _quote(name: str) -> str:
     return ".".join(f"`{p}`" for p in name.split("."))
 
 
-def ensure_database(spark: SparkSession, database: str) -> None:
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+def _columns(df: DataFrame) -> list[tuple]:
+    return [(f.name, f.dataType) for f in df.schema.fields]
+
+
+def _point(spark: SparkSession, table: str, path: str) -> None:
+    """Make the catalog table ``table`` read the Parquet files at ``path``."""
+    data = spark.read.parquet(path)
+    if spark.catalog.tableExists(table):
+        if _columns(spark.table(table)) == _columns(data):
+            spark.sql(f"ALTER TABLE {_quote(table)} SET LOCATION '{path}'")
+            spark.catalog.refreshTable(table)
+            return
+        spark.sql(f"DROP TABLE {_quote(table)}")
+    columns = ", ".join(f"`{name}` {kind.simpleString()}" for name, kind in _columns(data))
+    spark.sql(f"CREATE TABLE {_quote(table)} ({columns}) USING parquet LOCATION '{path}'")
 
 
-def _current_location(spark: SparkSession, table: str) -> str | None:
-    if not spark.catalog.tableExists(table):
-        return None
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(table)}").collect()
-    for r in rows:
-        if r[0] == "Location":
-            return r[1]
-    return None
-
-
-def _same_columns(a: DataFrame, b: DataFrame) -> bool:
-    return [(f.name, f.dataType) for f in a.schema.fields] == [(f.name, f.dataType) for f in b.schema.fields]
-
-
-def publish_table(df: DataFrame, table: str, folder: str, partition_by: list[str] | None = None) -> int:
-    """Write ``df`` as Parquet into the idle slot of ``folder`` and point the
-    catalog table ``table`` (``db.name``) at it. Returns the row count,
-    gathered during the write."""
-    spark = df.sparkSession
-    current = _current_location(spark, table) or ""
-    slot = SLOTS[1] if current.rstrip("/").endswith("/" + SLOTS[0]) else SLOTS[0]
-    path = f"{folder.rstrip('/')}/{slot}"
-    rows = Observation(f"rows_{table}_{slot}_{uuid.uuid4().hex[:8]}")
-    writer = df.observe(rows, F.count(F.lit(1)).alias("n")).write.mode("overwrite").format("parquet")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(path)
-    count = rows.get["n"]
-    if current and _same_columns(spark.table(table), df):
-        spark.sql(f"ALTER TABLE {_quote(table)} SET LOCATION '{path}'")
-    else:
-        if current:
-            spark.sql(f"DROP TABLE {_quote(table)}")
-        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
-        parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-        spark.sql(f"CREATE TABLE {_quote(table)} ({columns}) USING parquet{parts} LOCATION '{path}'")
-    if partition_by:
-        spark.sql(f"MSCK REPAIR TABLE {_quote(table)}")
-    spark.catalog.refreshTable(table)
-    return count
+def live_refresh(spark: SparkSession, folder: str) -> int:
+    """Number of the last complete refresh of ``folder``; 0 before the first."""
+    return max((int(n) for n in child_names(spark, f"{folder}/live") if n.isdigit()), default=0)
+
+
+def show_live_tables(spark: SparkSession, folder: str, database: str) -> None:
+    """Point the catalog at the tables of the last complete refresh."""
+    refresh = live_refresh(spark, folder)
+    if refresh:
+        slot = f"{folder}/{SLOTS[refresh % 2]}"
+        for name in child_names(spark, f"{folder}/live/{refresh}"):
+            _point(spark, f"{database}.{name}", f"{slot}/{name}")
+
+
+def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], folder: str, database: str) -> dict[str, int]:
+    """Replace the published tables of ``folder`` by ``tables`` and register
+    them in ``database``. Returns their row counts, gathered during the write."""
+    folder = folder.rstrip("/")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    show_live_tables(spark, folder, database)
+    refresh = live_refresh(spark, folder) + 1
+    counts = {}
+    for name, df in tables.items():
+        rows = Observation(f"rows_{name}_{uuid.uuid4().hex}")
+        df.observe(rows, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(
+            f"{folder}/{SLOTS[refresh % 2]}/{name}")
+        counts[name] = int(rows.get["n"])
+    # The list of tables is complete before its folder gets the name that counts.
+    make_folder(spark, f"{folder}/live/{refresh}", children=list(tables))
+    show_live_tables(spark, folder, database)
+    return counts

@@ -36,14 +36,16 @@ class Tables:
 def shared_dir(spark: SparkSession) -> str:
     """Folder on shared storage for checkpoints and job outputs.
 
-    It is the cluster's ``spark.checkpoint.dir``. Only when that is unset
-    (a local session) a folder under the SQL warehouse is used, and it
+    It is the cluster's ``spark.checkpoint.dir``, which a cluster must set.
+    A local session without it uses a folder under the SQL warehouse, which
     becomes the checkpoint directory if none is set, so
     ``DataFrame.checkpoint`` works too.
     """
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if conf:
         return conf.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
     path = warehouse.rstrip("/") + "/_campusflow"
     if spark.sparkContext.getCheckpointDir() is None:

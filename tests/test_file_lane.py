@@ -153,6 +153,7 @@ def test_status_history_extension_equals_full_build(spark, tables, tmp_dir):
     assert_same_rows(table.read().select(*cols), cols, [tuple(r) for r in full.select(*cols).collect()])
     after = {tuple(r) for r in table.read().where(F.col("valido_ate").isNotNull()).select(*cols).collect()}
     assert {tuple(r[c] for c in cols) for r in closed_before} <= after
+    assert table.extend(raw) == 2  # nothing new, nothing written
 
 
 def test_keep_first_ignores_partitioning_and_order(spark, tables):

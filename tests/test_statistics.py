@@ -3,6 +3,7 @@ accuracy."""
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -146,3 +147,17 @@ def test_cancellation_survival_matches_kaplan_meier(spark, tables):
             row = got[(cohort, k)]
             assert row.em_risco == at_risk and row.cancelamentos == events
             assert abs(row.retencao - surv) < 1e-9
+
+
+def test_status_projection_by_hand(spark):
+    # Made up: ten months active, then cancelled; another enrollment stays active for ten months.
+    day = dt.timedelta(days=1)
+    end = dt.datetime(2026, 1, 1)
+    month = 30.436875 * day
+    rows = [(1, "a", 1, end - 10 * month, "Ativo"), (1, "b", 1, end, " CANCELADO"), (2, "a", 2, end - 10 * month, "ativo"),
+            (2, "a", 2, end - 10 * month, "ativo"), (3, "a", 3, end, None), (None, "a", 4, end, "Ativo")]
+    raw = spark.createDataFrame(
+        rows, "matricula_id long, arquivo string, linha long, data_extracao timestamp_ntz, status_matricula string")
+    got = {(r.mes, r.status): r.matriculas_projetadas for r in models.project_status_counts(raw, months=2).collect()}
+    assert got[dt.date(2026, 1, 1), "ativo"] == pytest.approx(0.95, abs=1e-6)
+    assert got[dt.date(2026, 2, 1), "cancelado"] == pytest.approx(2 - 0.95 ** 2, abs=1e-6)

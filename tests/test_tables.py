@@ -11,6 +11,7 @@ from campusflow import jobs
 from campusflow.operators.keys import assign_dense_keys
 from campusflow.plans import file_job
 from campusflow.sources import csv as csv_io
+from campusflow.sources.publish import publish_tables
 from campusflow.sources.tables import Tables
 from campusflow.functions.text import NULL_TOKENS
 
@@ -104,14 +105,23 @@ def test_dashboard_refresh_and_failed_run(spark, tables, tmp_dir):
     assert first["status_distribution"] == jobs.run_status_distribution(spark, tables).count()
     second = {r[0]: r[1] for r in jobs.run_dashboard_refresh(spark, tables, folder=folder).collect()}
     assert first == second
-    from campusflow.sources.publish import publish_table
+    # A refresh that fails half-way, in a session whose catalog knows no table.
+    before = {name: sorted(map(repr, spark.table(f"campusflow.{name}").collect())) for name in first}
+    for name in first:
+        spark.sql(f"DROP TABLE campusflow.{name}")
+    tables = {name: spark.range(3) for name in first}
+    tables["star_summary"] = spark.range(3).select(F.raise_error(F.lit("simulated failure")).cast("long").alias("id"))
+    with pytest.raises(Exception, match="simulated failure"):
+        publish_tables(spark, tables, folder, "campusflow")
+    assert before == {name: sorted(map(repr, spark.table(f"campusflow.{name}").collect())) for name in first}
 
-    before = spark.table("campusflow.status_distribution").count()
-    broken = spark.table("campusflow.status_distribution").withColumn(
-        "total", F.raise_error(F.lit("simulated failure")).cast("long"))
-    with pytest.raises(Exception):
-        publish_table(broken, "campusflow.status_distribution", f"{folder}/status_distribution")
-    assert spark.table("campusflow.status_distribution").count() == before
+
+def test_dashboard_tables_equal_their_reports(spark, tables, tmp_dir):
+    names = [r.tabela for r in jobs.run_dashboard_refresh(spark, tables, folder=f"{tmp_dir}/dash").collect()]
+    for name in names:
+        report, table = getattr(jobs, f"run_{name}")(spark, tables), spark.table(f"campusflow.{name}")
+        assert table.dtypes == report.dtypes, name
+        assert sorted(map(repr, table.collect())) == sorted(map(repr, report.collect())), name
 
 
 def test_operational_tables_load(spark, tables, tmp_dir):
@@ -193,14 +203,12 @@ def test_command_line_lists_jobs(capsys):
 
 
 def test_publish_replaces_a_table_whose_columns_changed(spark, tmp_dir):
-    from campusflow.sources.publish import ensure_database, publish_table
-
-    ensure_database(spark, "campusflow")
+    publish = lambda df: publish_tables(spark, {"troca": df}, f"{tmp_dir}/troca", "campusflow")
     a = spark.createDataFrame([(1, "x")], "id long, nome string")
     b = spark.createDataFrame([(1, 2.5), (2, 3.5)], "id long, valor double")
-    assert publish_table(a, "campusflow.troca", f"{tmp_dir}/troca") == 1
-    assert publish_table(b, "campusflow.troca", f"{tmp_dir}/troca") == 2
+    assert publish(a) == {"troca": 1}
+    assert publish(b) == {"troca": 2}
     assert spark.table("campusflow.troca").columns == ["id", "valor"]
     assert sorted(r.valor for r in spark.table("campusflow.troca").collect()) == [2.5, 3.5]
-    assert publish_table(a, "campusflow.troca", f"{tmp_dir}/troca") == 1
+    assert publish(a) == {"troca": 1}
     assert spark.table("campusflow.troca").collect()[0].nome == "x"
