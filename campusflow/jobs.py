@@ -336,6 +336,11 @@ def run_dashboard_refresh(spark: SparkSession, tables_dir: str, folder: str | No
     }, folder or job_dir(spark, "dashboards", tables_dir), views=False)
 
 
+def run_receivables_aging(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return analytics.receivables_aging(t.faturas, t.matriculas, as_of)
+
+
 # --- extract history -----------------------------------------------------------
 
 def run_status_transition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -390,6 +395,14 @@ def run_cancellation_risk_model(spark: SparkSession, tables_dir: str, model_path
     return models.score_risk(model, features)
 
 
+def run_active_risk_by_campus(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Uses the model that the cancellation risk job saved; fits it if there is none."""
+    t = Tables(spark, tables_dir)
+    features = models.risk_features(t.matriculas, t.cursos, t.unidades)
+    model = models.fit_or_load_risk_model(features, model_path or job_dir(spark, "cancellation_model", tables_dir))
+    return models.active_risk_by_campus(model, features)
+
+
 def run_enrollment_demand_forecast(spark: SparkSession, tables_dir: str,
                                    last_month: dt.date = dt.date(2025, 12, 1)) -> DataFrame:
     t = Tables(spark, tables_dir)

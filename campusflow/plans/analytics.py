@@ -249,3 +249,19 @@ def cancellation_survival(m: DataFrame, as_of: dt.date = REPORT_DATE, horizon: i
     return with_risk.withColumn("_h", hazard).select(
         "ano_coorte", "mes", "em_risco", "cancelamentos",
         F.when(ended, F.lit(0.0)).otherwise(F.exp(F.sum(log_stay).over(upto))).alias("retencao"))
+
+
+def receivables_aging(invoices: DataFrame, m: DataFrame, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """Overdue invoices and their open balance per campus and days overdue.
+
+    Payments dated ``as_of`` or later are only scheduled, so their invoices are
+    still open. An enrollment listed more than once counts for its lowest campus
+    id; invoices without an enrollment have no campus."""
+    due, paid = F.col("data_vencimento"), F.col("data_pagamento")
+    days = F.date_diff(F.lit(as_of), due)
+    band = F.when(days <= 30, "1-30").when(days <= 60, "31-60").when(days <= 90, "61-90").otherwise("91+")
+    overdue = invoices.where((due < F.lit(as_of)) & (paid.isNull() | (paid >= F.lit(as_of)))).select(
+        "matricula_id", "valor", band.alias("faixa_atraso"))
+    campus = m.groupBy("matricula_id").agg(F.min("unidade_id").alias("unidade_id"))
+    return overdue.join(campus, "matricula_id", "left").groupBy("unidade_id", "faixa_atraso").agg(
+        F.count(F.lit(1)).alias("faturas"), sum_money("valor").alias("saldo"))

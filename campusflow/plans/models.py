@@ -20,13 +20,14 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from campusflow import REPORT_DATE
 from campusflow.functions import dates
 from campusflow.functions.numbers import percent_half_up
-from campusflow.functions.status import CANCELLED, GRADUATED, is_status, stripped_status_key
+from campusflow.functions.status import ACTIVE, CANCELLED, GRADUATED, is_status, stripped_status_key
 from campusflow.functions.text import strip
 from campusflow.operators.extract import LATEST_ORDER
 from campusflow.operators.history import distinct_lines
@@ -112,13 +113,23 @@ def fit_or_load_risk_model(features: DataFrame, model_path: str, refit: bool = F
 
 def score_risk(model: PipelineModel, features: DataFrame) -> DataFrame:
     """prob_cancelamento for every active, cancelled or graduated enrollment."""
-    from pyspark.ml.functions import vector_to_array
-
-    rows = features.where(F.col("status_key").isin("ativo", CANCELLED, GRADUATED))
+    rows = features.where(F.col("status_key").isin(ACTIVE, CANCELLED, GRADUATED))
     scored = model.transform(rows)
     return scored.select("matricula_id", vector_to_array("probability")[1].alias("prob_cancelamento"))
 
 
+def active_risk_by_campus(model: PipelineModel, features: DataFrame, high: float = 0.5) -> DataFrame:
+    """Active enrollments per campus and course, their mean risk of cancelling,
+    and how many have a risk of at least ``high``."""
+    risk = vector_to_array("probability")[1]
+    scored = model.transform(features.where(F.col("status_key") == ACTIVE)).select(
+        F.col("unidade_key").cast("long").alias("unidade_id"), F.col("curso_key").cast("long").alias("curso_id"),
+        risk.alias("risco"))
+    return scored.groupBy("unidade_id", "curso_id").agg(
+        F.count(F.lit(1)).alias("ativos"), F.avg("risco").alias("risco_medio"),
+        F.count_if(F.col("risco") >= high).alias("alto_risco"))
+
+
 def holdout_auc(model: PipelineModel, features: DataFrame) -> float:
     """Area under the ROC curve on labeled enrollments with id divisible by 5."""
     labeled = features.where(F.col("status_key").isin(CANCELLED, GRADUATED)).withColumn(

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-ENROLLMENT_TABLES = ("cursos", "unidades", "feriados", "matriculas", "matriculas_raw")
+ENROLLMENT_TABLES = ("cursos", "unidades", "feriados", "matriculas", "matriculas_raw", "faturas")
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

@@ -10,7 +10,7 @@ import os
 
 import duckdb
 
-TABLES = ["cursos", "unidades", "feriados", "matriculas", "matriculas_raw"]
+TABLES = ["cursos", "unidades", "feriados", "matriculas", "matriculas_raw", "faturas"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -9,6 +9,8 @@ import os
 import pytest
 
 from campusflow import jobs
+from campusflow.operators import history
+from campusflow.sources.tables import Tables
 
 
 def plan(df) -> str:
@@ -76,7 +78,7 @@ def test_conflicting_lines_shuffle_once(spark, tables):
 
 
 def test_status_history_shuffles_once(spark, tables):
-    out = _formatted(jobs.run_enrollment_status_history(spark, tables))
+    out = _formatted(history.enrollment_status_history(Tables(spark, tables).matriculas_raw))
     # rows clustered by enrollment once: copies removed and both windows reuse it
     assert nodes(out, "Exchange") == 1
 

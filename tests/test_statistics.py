@@ -80,6 +80,9 @@ def test_cancellation_model_quality(spark, tmp_dir):
     assert scores.count() == expected
     assert scores.where(F.col("prob_cancelamento").isNull() | (F.col("prob_cancelamento") < 0)
                         | (F.col("prob_cancelamento") > 1)).count() == 0
+    groups = jobs.run_active_risk_by_campus(spark, tables, model_path=f"{tmp_dir}/model").collect()
+    assert sum(r.ativos for r in groups) == features.where("status_key = 'ativo'").count()
+    assert all(0.5 * r.alto_risco <= r.ativos * r.risco_medio + 1e-9 <= 0.5 * (r.ativos + r.alto_risco) + 1e-6 for r in groups)
     model = models.fit_or_load_risk_model(features, f"{tmp_dir}/model")  # reuses the saved model
     assert models.holdout_auc(model, features) >= 0.70
 
