@@ -23,7 +23,7 @@ def read_jdbc_table(spark: SparkSession, url: str, table: str, key: str, partiti
                     properties: dict[str, str] | None = None, bounds: tuple[int, int] | None = None,
                     fetch_size: int = 10_000) -> DataFrame:
     """Read ``table`` in parallel key-range slices."""
-    props = {"fetchsize": str(fetch_size), **(properties or {})}
+    props = {"fetchsize": str(fetch_size), "preferTimestampNTZ": "true", **(properties or {})}
     lo, hi = bounds or key_bounds(spark, url, table, key, props)
     return spark.read.jdbc(url, table, column=key, lowerBound=lo, upperBound=hi + 1,
                            numPartitions=partitions, properties=props)
