@@ -70,9 +70,23 @@ def stretches(block: Block, length: int) -> tuple[np.ndarray, ...]:
     return text[first], first - start, last - start, tokens.view(np.int64), codes.view(np.int64)
 
 
+def _first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Leave out a partition's third and later copies of a text: two already
+    show that all of it is repeated."""
+    seen: dict[int, int] = {}
+    for batch in batches:
+        needed = []
+        for i, key in enumerate(batch.column("key").to_pylist()):
+            copies = seen.get(key, 0)
+            if copies < 2:
+                seen[key] = copies + 1
+                needed.append(i)
+        yield batch if len(needed) == batch.num_rows else batch.take(pa.array(needed, pa.int64()))
+
+
 def _cut(length: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _first_copies(batches):
             keys = batch.column("key").to_numpy()
             for block in blocks(batch.column("text")):
                 text, *columns = stretches(block, length)
@@ -99,7 +113,8 @@ def _same_as_before(*columns: np.ndarray) -> np.ndarray:
 
 def _compare_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Mark the stretches of a partition, sorted by token and code: ``whole``
-    if an equal one exists, ``open`` if its suffixes must be looked at."""
+    if an equal one exists, ``open`` if its suffixes must be looked at. Copies
+    of a text share a key, and each of their stretches is returned once."""
     c = _whole(batches)
     if c is None:
         return
@@ -110,7 +125,7 @@ def _compare_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
     kinds = np.bincount(group, weights=~code)  # distinct stretches with this token
     # What the neighbouring partitions hold of the first and last token is unknown.
     open_ = ~code & ((kinds[group] > 1) | (group == 0) | (group == group[-1]))
-    keep = whole | open_
+    keep = (whole | open_) & ~(code & _same_as_before(c["key"], c["first"]))
     yield pa.RecordBatch.from_arrays(
         [pa.array(x[keep]) for x in (c["key"], c["first"], c["last"], whole, open_)],
         names=["key", "first", "last", "whole", "open"])
@@ -189,14 +204,15 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     Null reads as empty; texts shorter than ``length`` stay whole.
     """
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("key", F.xxhash64("text"))
+    long = rows.select("key", "text").filter(F.octet_length("text") >= length)
     order = ["token", "code", "key", "first"]
     marked = stored(
-        rows.select("key", "text").mapInArrow(_cut(length), "key long, first int, last int, token long, code long")
+        long.mapInArrow(_cut(length), "key long, first int, last int, token long, code long")
         .repartitionByRange(*order).sortWithinPartitions(*order)
         .mapInArrow(_compare_stretches, "key long, first int, last int, whole boolean, open boolean"), "stretches")
     spans = lambda df: df.groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
-    texts = stored(rows.select("key", "text").join(marked.select("key").distinct(), "key").dropDuplicates(["key"]),
-                   "texts")
+    # Copies go before the join, which would bring them all to one task.
+    texts = stored(long.dropDuplicates(["key"]).join(marked.select("key").distinct(), "key"), "texts")
 
     suffixes = (texts.join(spans(marked.filter("open")), "key").select("key", "text", "spans")
                 .mapInArrow(_open(length), "key long, first int, code long"))

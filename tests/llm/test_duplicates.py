@@ -69,6 +69,18 @@ def test_repeated_passages(docs, corpus):
     assert Counter(map(tuple, repeated_passages.remove_repeats(docs, length=100).collect())) == want
 
 
+def test_copies_of_a_text_are_marked_once(spark, corpus, monkeypatch):
+    tables = {}
+    keep = repeated_passages.stored
+    monkeypatch.setattr(repeated_passages, "stored", lambda df, label: tables.setdefault(label, keep(df, label)))
+    text = corpus[0][1] * 3
+    docs = spark.createDataFrame([(i, text) for i in range(300)], "doc_id long, text string").repartition(4)
+    rows = repeated_passages.remove_repeats(docs).collect()
+    assert len(rows) == 300 and {r.n_removed for r in rows} == {len(text)}
+    marks = tables["stretches"].groupBy("key", "first").count()
+    assert marks.count() > 1 and marks.filter("count > 1").count() == 0
+
+
 def test_periodic_text_repeats_within_itself(spark):
     docs = spark.createDataFrame([(1, "the " * 200), (2, "x" * 199)], "doc_id long, text string")
     assert {r.doc_id: r.n_removed for r in repeated_passages.remove_repeats(docs).collect()} == {1: 800, 2: 0}
