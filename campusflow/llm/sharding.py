@@ -72,27 +72,42 @@ def shard_of(keys: list[Column], tree: list[Shard]) -> Column:
     return descend(_draws(keys, 1, regions), in_region)
 
 
-def shard_documents(docs: DataFrame, tree: list[Shard], grown: list[Shard] | None = None) -> DataFrame:
+def stored_order() -> tuple[Column, Column]:
+    """Order of the rows in a table that was written sorted and is read from
+    its Parquet files: the file, by the number of the task that wrote it, and
+    the row within it."""
+    name = F.col("_metadata.file_name")
+    task = F.regexp_extract(name, r"^part-(\d+)", 1).cast("long")
+    return F.struct(task.alias("task"), name.alias("name")), F.col("_metadata.row_index")
+
+
+def shard_documents(docs: DataFrame, tree: list[Shard], grown: list[Shard] | None = None,
+                    order: tuple[Column, Column] | None = None) -> DataFrame:
     """Place every row of ``docs`` by its ``doc_id``.
 
     Adds ``shard``, ``slot`` (position within the shard, from 0 without gaps)
     and, if a ``grown`` tree is given, ``grown_shard``; columns of these names
     in the input are replaced. ``docs`` needs only ``doc_id``. Rows
-    with equal ids, or without id, share a shard; identical rows take
-    neighbouring slots in any order. An empty table gives no rows.
+    with equal ids, or without id, share a shard. An empty table gives no rows.
+
+    With ``order``, slots follow it within each shard: first by its first
+    column, whose every value should hold no more rows than a task can sort,
+    then by its second. Without, identical rows take neighbouring slots and
+    the order means nothing.
     """
     key = [F.col("doc_id")]
     added = ["shard", "slot", "grown_shard"] if grown else ["shard", "slot"]
     columns = [F.col(f"`{c}`") for c in docs.columns if c not in added]
     kept = F.struct(*columns).alias("row")
-    piece = F.pmod(F.xxhash64(*columns), F.lit(PIECES)).cast("int").alias("piece")
-    rows = docs.select(kept, F.col("doc_id"), shard_of(key, tree).alias("shard"), piece)
+    piece, place = order or (F.pmod(F.xxhash64(*columns), F.lit(PIECES)).cast("int"), F.col("doc_id"))
+    piece = piece.alias("piece")
+    rows = docs.select(kept, place.alias("place"), shard_of(key, tree).alias("shard"), piece)
 
     # Numbers start where the shard's earlier pieces end.
     sizes = docs.select(shard_of(key, tree).alias("shard"), piece).groupBy("shard", "piece").count()
     before = W.Window.partitionBy("shard").orderBy("piece").rowsBetween(W.Window.unboundedPreceding, -1)
     offsets = sizes.select("shard", "piece", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("offset"))
-    within = F.row_number().over(W.Window.partitionBy("shard", "piece").orderBy("doc_id"))
+    within = F.row_number().over(W.Window.partitionBy("shard", "piece").orderBy("place"))
     out = rows.withColumn("number", within).join(offsets, ["shard", "piece"])
     columns = ["row.*", "shard", (F.col("offset") + F.col("number") - 1).alias("slot")]
     if grown:

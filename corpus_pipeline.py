@@ -39,8 +39,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Add the shard and slot of every document."""
-    return sharding.shard_documents(docs, sharding.even_tree(N_SHARDS))
+    """Add the shard and slot of every document; slots keep the training order,
+    in which the mixture was stored."""
+    return sharding.shard_documents(docs, sharding.even_tree(N_SHARDS), order=sharding.stored_order())
 
 
 STAGES = [

@@ -12,7 +12,9 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from campusflow.llm import curriculum, language_mixture, quality, sharding, vector_search, web_archive
+from campusflow.llm.storage import stored
 
 
 def test_shards(spark):
@@ -75,6 +77,19 @@ def test_mixture(docs, no_docs, corpus):
     assert curriculum.training_order(curriculum.plan_mixture(no_docs)).count() == 0
 
 
+def test_slots_keep_the_training_order(spark, docs):
+    uses = [(m, r["row"]["doc_id"]) for r in curriculum.plan_mixture(docs.dropna()).collect() for m in r.moments]
+    mixture = stored(corpus_pipeline.mix_sources(spark, docs.dropna().repartition(3), ""), "mixture")
+    shards = defaultdict(list)
+    for r in corpus_pipeline.assign_shards(spark, mixture, "").orderBy("shard", "slot").collect():
+        shards[r.shard].append((r.slot, r.doc_id))
+    of = {doc_id: shard for shard, rows in shards.items() for _, doc_id in rows}
+    want = defaultdict(list)
+    for _, doc_id in sorted(uses):
+        want[of[doc_id]].append((len(want[of[doc_id]]), doc_id))
+    assert shards == want
+
+
 def marked_text(rng: random.Random, good: bool) -> str:
     words = ["".join(rng.choices("abcdefgh", k=rng.randint(2, 8))) for _ in range(rng.randint(30, 90))]
     return " ".join(words) if good else " ".join(w.upper() + "!!" for w in words)
