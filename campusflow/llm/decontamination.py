@@ -35,8 +35,9 @@ def words(text: Column) -> Column:
 
 def rough_words(text: Column) -> Column:
     """As ``words`` with all letters lower-cased, accented ones too: as many
-    words, found faster, of which a few more are equal."""
-    return _split(F.lower(text))
+    words, found faster, of which a few more are equal. The capital sigma goes
+    first, as its lower case depends on the characters around the word."""
+    return _split(F.lower(F.replace(text, F.lit("Σ"), F.lit("σ"))))
 
 
 def _starts(n_words: Column, length: int) -> Column:

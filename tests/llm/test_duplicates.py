@@ -87,8 +87,12 @@ def test_periodic_text_repeats_within_itself(spark):
 
 
 def test_benchmark_leaks(spark, docs, corpus):
+    # Made-up Greek with initials, whose capital sigma has two lower-case forms.
+    greek = "Ο Κ.Σ. Νέος και ο Α.Σ. Παλιός με τον Γ.Σ. Μικρό"
+    corpus = [*corpus, (910, greek, "el", "a", "x"), (911, "είπε ο Λ.Σ. Ψηλός", "el", "a", "x")]
+    docs = spark.createDataFrame(corpus, docs.schema)
     items = [(1, " ".join(corpus[0][1].upper().split()[3:18])), (2, corpus[5][1]), (3, "No id here"), (4, None), (5, "..."),
-             (None, "éß 漢字"), (6, "changed")]
+             (None, "éß 漢字"), (6, "changed"), (7, greek), (8, "Λ.Σ. Ψηλός")]
     words = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", fold(t))
     windows = [(i, w[s:s + 10]) for i, t in items for w in [words(t)] if w for s in range(max(1, len(w) - 9))]
     want = Counter()
