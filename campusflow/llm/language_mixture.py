@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from campusflow.llm.text_blocks import Block, blocks, lower_ascii, word_bounds
 
 BUCKETS = 1 << 16
-# Trigrams are counted in about this many labelled documents, chosen by hash.
+# Trigrams are counted in about this many labelled texts of each language, chosen by hash.
 TRAINING_ROWS = 20_000
 ROUNDS = 8
 NO_LANGUAGE = "und"
@@ -47,13 +47,16 @@ def _trigrams(block: Block) -> tuple[np.ndarray, np.ndarray]:
 def learn(labelled: DataFrame, training_rows: int = TRAINING_ROWS) -> Model:
     """Trigram likelihoods of every language in ``labelled`` (``text, lang``).
 
-    Rows without text or language are ignored. At most about
-    ``training_rows`` rows are used, the same in every run. Without any
-    labelled text the model knows no language.
+    Rows without text or language are ignored. Of each language about
+    ``training_rows`` different texts are used, the same in every run, and all
+    if it has fewer. Without any labelled text the model knows no language.
     """
     labelled = labelled.select("text", "lang").dropna()
-    share = min(1.0, training_rows / max(1, labelled.count()))
-    chosen = labelled.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    # One row a language. Copies are chosen together, so different texts count.
+    sizes = labelled.groupBy("lang").agg(F.approx_count_distinct("text").alias("n_texts"))
+    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 40))
+    chosen = labelled.join(F.broadcast(sizes), "lang").filter(
+        draw < F.lit(float(training_rows << 40)) / F.col("n_texts")).select("text", "lang")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}

@@ -123,6 +123,12 @@ def test_languages(spark, docs, no_docs):
     assert language_mixture.identify(docs, language_mixture.learn(no_docs)).filter("lang_pred != 'und'").count() == 0
 
 
+def test_rare_languages_are_learned(spark):
+    rows = [("aa", f"abc bcd {i}") for i in range(3000)] + [("bb", "mno nop"), ("cc", "xyz yzx"), ("cc", "zxy yzx")]
+    model = language_mixture.learn(spark.createDataFrame(rows, "lang string, text string"), training_rows=20)
+    assert model.languages == ["aa", "bb", "cc"]
+
+
 def test_loser_tree():
     rng = random.Random(1)
     for n in range(7):
