@@ -107,17 +107,19 @@ def proportions(block: Block, model: Model) -> np.ndarray:
     first, n = first[some], np.diff(first)[some]
     best, _ = _mixture(odds, first, np.full((len(some), odds.shape[1]), 1 / odds.shape[1]))
     rank = np.argsort(np.argsort(-best, axis=1), axis=1)
-    best, value = None, None
+    best, value = np.zeros_like(best), np.full(len(some), -np.inf)
     for size in range(1, odds.shape[1] + 1):  # sets of the most frequent languages
-        share, fit = _mixture(odds, first, (rank < size) / size)
-        fit = fit - 0.5 * (size - 1) * np.log(n + 1) * 4
-        if best is None:
-            best, value = share, fit
-            continue
-        better = fit > value
-        if not better.any():
+        penalty = 0.5 * (size - 1) * np.log(n + 1) * 4
+        # No word's odds exceed 1 by more than rounding, so a text whose
+        # penalty alone outweighs its best fit gains from no larger set.
+        left = np.flatnonzero(value < 1e-6 * n - penalty)
+        if not len(left):
             break
-        best[better], value[better] = share[better], fit[better]
+        words = odds[np.repeat(value < 1e-6 * n - penalty, n)]
+        share, fit = _mixture(words, np.cumsum(n[left]) - n[left], (rank[left] < size) / size)
+        fit = fit - penalty[left]
+        better = fit > value[left]
+        best[left[better]], value[left[better]] = share[better], fit[better]
     out[some] = best
     return out
 

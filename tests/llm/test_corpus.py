@@ -9,12 +9,15 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from campusflow.llm import curriculum, language_mixture, quality, sharding, vector_search, web_archive
 from campusflow.llm.storage import stored
+from campusflow.llm.text_blocks import blocks
 
 
 def test_shards(spark):
@@ -129,6 +132,17 @@ def test_rare_languages_are_learned(spark):
     assert model.languages == ["aa", "bb", "cc"]
 
 
+def test_a_third_language_can_help_where_a_second_does_not():
+    block = next(blocks(pa.array(["aaa " * 24 + "bbb " * 12 + "ccc " * 4])))
+    low, grams = language_mixture._trigrams(block)
+    # Log-likelihood of a letter in each language: the first two are much alike.
+    table = np.zeros((language_mixture.BUCKETS, 3), dtype=np.float32)
+    for letter, fits in zip(b"abc", [(0, -0.05, -3), (-0.15, 0, -3), (-3, -3, 0)]):
+        table[grams[low == letter]] = fits
+    share = language_mixture.proportions(block, language_mixture.Model(["a", "b", "c"], table))
+    assert share[0, 2] == pytest.approx(0.1, abs=0.02)
+
+
 def test_loser_tree():
     rng = random.Random(1)
     for n in range(7):
