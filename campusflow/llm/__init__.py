@@ -5,3 +5,10 @@ Each module holds one operator over Spark DataFrames; ``corpus_jobs`` runs
 them over the tables ``documents``, ``labels``, ``benchmark``, ``pages`` and
 ``embeddings`` of a folder.
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks get the functions themselves, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -6,8 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campusflow.llm import (curriculum, decontamination, language_mixture, line_dedup, near_duplicates, quality,
-                            repeated_passages, sharding, vector_search, web_archive)
+from campusflow.llm import (curriculum, decontamination, language_mixture, lexical_search, line_dedup, near_duplicates,
+                            quality, repeated_passages, sharding, vector_clusters, vector_search, web_archive)
 from campusflow.sources.tables import read_table
 
 
@@ -88,3 +88,13 @@ def run_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return line_dedup.drop_repeated_lines(read_table(spark, tables_dir, "documents").select("doc_id", "text")).select(
         "row.doc_id", F.col("lines").cast("long").alias("n_lines"), F.size("removed").cast("long").alias("n_removed"),
         "removed", F.sha2(F.coalesce("kept", F.lit("")), 256).alias("kept_sha256"))
+
+
+def run_lexical_search(spark: SparkSession, tables_dir: str, k: int = 50) -> DataFrame:
+    """The documents that match each benchmark item best, by their words."""
+    return lexical_search.search(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), k)
+
+
+def run_vector_clusters(spark: SparkSession, tables_dir: str, k: int = 16) -> DataFrame:
+    """Cluster of every embedding and how tight the clusters are."""
+    return vector_clusters.cluster_vectors(read_table(spark, tables_dir, "embeddings"), k)

@@ -39,6 +39,9 @@ class Powers:
     def __init__(self) -> None:
         self.up = self.down = np.ones(1, dtype=np.uint64)
 
+    def __reduce__(self):  # tasks get an empty table, not megabytes
+        return Powers, ()
+
     def upto(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         if len(self.up) < n:
             n = max(n, 2 * len(self.up), BLOCK_BYTES + 2)
