@@ -18,6 +18,7 @@ from campusflow.operators import calendar as cal
 from campusflow.operators import checks, history, keys, state
 from campusflow.operators import extract as ex
 from campusflow.operators.joins import join_star
+from campusflow.operators.steps import monthly_increments
 from campusflow.plans import (
     analytics, approximate, dashboards, extract_reports, file_job, loading, models, reports, views,
 )
@@ -354,6 +355,15 @@ def run_enrollment_status_history(spark: SparkSession, tables_dir: str, folder:
     return table.read()
 
 
+def run_enrollment_status_history_extend(spark: SparkSession, tables_dir: str, folder: str | None = None,
+                                         start: dt.date = dt.date(2025, 1, 1)) -> DataFrame:
+    """Store the history of the extracts before ``start`` and extend it month by month."""
+    table = history.StatusHistoryTable(spark, folder or job_dir(spark, "status_history_monthly", tables_dir))
+    for part in monthly_increments(Tables(spark, tables_dir).matriculas_raw, start):
+        table.extend(part)
+    return table.read()
+
+
 def run_active_at_month_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.active_at_month_end(Tables(spark, tables_dir).matriculas_raw)
 
@@ -363,6 +373,22 @@ def run_enrollment_state_upsert(spark: SparkSession, tables_dir: str, folder: st
     return state.upsert_files(spark, Tables(spark, tables_dir).matriculas_raw, root).select(*state.STATE_COLUMNS)
 
 
+def run_extract_change_feed(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Append what the extracts changed to the stored change feed and read it."""
+    feed = state.change_feed(spark, folder or job_dir(spark, "change_feed", tables_dir))
+    feed.merge_in_order(Tables(spark, tables_dir).matriculas_raw)
+    return state.read_feed(feed)
+
+
+def run_dashboard_incremental_refresh(spark: SparkSession, tables_dir: str, folder: str | None = None,
+                                      start: dt.date = dt.date(2025, 1, 1)) -> DataFrame:
+    """Count the extracts before ``start`` and adjust the totals month by month."""
+    table = state.dashboard_totals(spark, folder or job_dir(spark, "dashboard_totals", tables_dir))
+    for part in monthly_increments(Tables(spark, tables_dir).matriculas_raw, start):
+        table.merge(part)
+    return state.read_totals(table)
+
+
 def run_lane_status_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return extract_reports.lane_status_reconciliation(history.latest_state(t.matriculas_raw), t.matriculas)

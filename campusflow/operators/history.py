@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from campusflow.functions.status import stripped_status_key
 from campusflow.functions.text import capitalize_first, strip
 from campusflow.operators.extract import LATEST_ORDER, clean_rows, keep_latest
-from campusflow.sources.files import child_names, exists
+from campusflow.operators.steps import Steps
+
+_INTERVAL = "matricula_id bigint, status_matricula string, valido_de timestamp_ntz, valido_ate timestamp_ntz"
 
 
 def distinct_lines(raw: DataFrame) -> DataFrame:
@@ -135,51 +137,37 @@ class StatusHistoryTable:
     """The status history stored as Parquet, extended by later extract files
     without rewriting closed intervals.
 
-    Every extension has a number. Its newly closed intervals are appended as
-    ``closed/extensao=<k>``; the open ones, one per enrollment, are written anew
-    as ``open/v=<k>``. ``applied/v=<k>`` holds the last extract applied, so files
-    are never applied twice. An extension counts once ``open`` is complete; one
-    that stopped before is written again under the same number.
+    A step (see ``steps``) appends the intervals that it closes to ``closed`` and
+    writes the open ones, one per enrollment, anew to ``open``.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
-
-    def last_extension(self) -> int:
-        """Number of the last complete extension; 0 before the first."""
-        done = (int(name[2:]) for name in child_names(self.spark, f"{self.root}/open")
-                if exists(self.spark, f"{self.root}/open/{name}/_SUCCESS"))
-        return max(done, default=0)
+        self.steps = Steps(spark, root)
 
     def read(self) -> DataFrame:
-        """The whole history: closed intervals of complete extensions plus
-        the current open intervals."""
-        k = self.last_extension()
+        """The whole history: closed intervals of complete steps plus the
+        current open intervals."""
+        k = self.steps.last()
         if k == 0:
-            raise FileNotFoundError(f"no status history at {self.root}")
-        opened = self.spark.read.parquet(f"{self.root}/open/v={k}")
-        closed = self.spark.read.parquet(f"{self.root}/closed").where(F.col("extensao") <= k).drop("extensao")
-        return closed.unionByName(opened)
+            raise FileNotFoundError(f"no status history at {self.steps.root}")
+        closed = self.steps.read("closed", f"{_INTERVAL}, step int").drop("step")
+        return closed.unionByName(self.spark.read.parquet(self.steps.path("open", k)))
 
     def extend(self, raw: DataFrame) -> int:
-        """Apply the extract files of ``raw`` that follow the last one applied,
-        by extraction time and name. Returns the number of the last extension."""
-        k = self.last_extension()
+        """Take in the extract files of ``raw`` that follow the last one taken
+        in, by extraction time and name; older ones give a warning. Returns the
+        number of the last complete step."""
+        k = self.steps.last()
+        raw = self.steps.pending_in_order(raw)
+        if raw.isEmpty():
+            return k
         if k == 0:
             runs = enrollment_status_history(raw)
             closed, opened = runs.where(F.col("valido_ate").isNotNull()), runs.where(F.col("valido_ate").isNull())
         else:
-            last = self.spark.read.parquet(f"{self.root}/applied/v={k}").first()
-            extracted, file = F.lit(last.data_extracao), F.lit(last.arquivo)
-            raw = raw.where((F.col("data_extracao") > extracted)
-                            | ((F.col("data_extracao") == extracted) & (F.col("arquivo") > file)))
-            if raw.isEmpty():
-                return k
-            closed, opened = extend_status_history(self.spark.read.parquet(f"{self.root}/open/v={k}"), raw)
-        k += 1
-        last = raw.agg(F.max(F.struct("data_extracao", "arquivo")).alias("last")).select("last.*")
-        last.write.mode("overwrite").parquet(f"{self.root}/applied/v={k}")
-        closed.write.mode("overwrite").parquet(f"{self.root}/closed/extensao={k}")
-        opened.write.mode("overwrite").parquet(f"{self.root}/open/v={k}")
-        return k
+            closed, opened = extend_status_history(self.spark.read.parquet(self.steps.path("open", k)), raw)
+        closed.write.mode("overwrite").parquet(self.steps.path("closed", k + 1))
+        opened.write.mode("overwrite").parquet(self.steps.path("open", k + 1))
+        self.steps.complete(k + 1, raw)
+        return k + 1

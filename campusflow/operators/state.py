@@ -1,26 +1,27 @@
-"""Current-state enrollment table merged from extract files, restartable.
-
-The state lives in versioned Parquet folders ``<root>/state/v=<k>``. A
-version is committed only once its manifest ``<root>/manifests/<k>.json``
-(written after the data, via a temporary file and an atomic rename) exists;
-the manifest lists every extract file merged so far. A run reads the last
-committed version, merges the files not yet listed, writes version k+1 and
-commits it. A stop before the commit leaves version k current and the
-uncommitted folder is simply overwritten by the next attempt, so no file is
-lost or applied twice. Merging is "latest row wins" under (data_extracao,
-arquivo, linha), which is order-independent, so applying a file again could
-not change the state anyway. Rows without an enrollment id go to
-``<root>/quarantine/v=<k>``.
+"""Current-state enrollment table kept from the extract files, and tables
+derived from its changes.
+
+The state holds the latest cleaned row of every enrollment, in hash buckets. A
+step (see ``steps``) takes in some extract files and writes only the buckets
+that hold their enrollments; the record of the step says when each bucket was
+last written. The latest row wins, so the order of files does not matter. Rows
+without an enrollment id go to ``quarantine``.
+
+A step can also write what it changes: the change feed and the dashboard totals
+are such outputs. They become visible together with the state.
 """
 
 from __future__ import annotations
 
-import json
+from collections.abc import Callable
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from campusflow.functions.status import ACTIVE, CANCELLED, GRADUATED, SUSPENDED, status_flag
 from campusflow.operators.extract import LATEST_ORDER, clean_rows, keep_latest
+from campusflow.operators.steps import Steps
 
 STATE_COLUMNS = [
     "matricula_id", "aluno_id", "curso_id", "unidade_id", "nome_curso", "modalidade", "area_conhecimento",
@@ -28,104 +29,169 @@ STATE_COLUMNS = [
     "status_matricula", "tipo_contrato", "valor_mensalidade", "motivo_cancelamento",
     "arquivo", "linha", "data_extracao",
 ]
+_TYPES = {"valor_mensalidade": "double", "data_extracao": "timestamp_ntz", "linha": "bigint"} | {
+    c: "bigint" for c in STATE_COLUMNS if c.endswith("_id")} | {
+    c: "date" for c in ("data_matricula", "data_previsao_conclusao", "data_conclusao")}
+STATE_SCHEMA = ", ".join(f"{c} {_TYPES.get(c, 'string')}" for c in STATE_COLUMNS)
+BUCKETS = 32
+
 
+class Change(NamedTuple):
+    """What a step changes: the new raw rows that have an id, the state rows of
+    the buckets concerned, ``before`` and ``after``, and what the step before
+    wrote to the same output (None in the first step)."""
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf), p, jvm
-
-
-def _read_text(spark: SparkSession, path: str) -> str | None:
-    fs, p, jvm = _hadoop_fs(spark, path)
-    if not fs.exists(p):
-        return None
-    stream = fs.open(p)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        return "\n".join(lines)
-    finally:
-        stream.close()
-
-
-def _write_text_atomic(spark: SparkSession, path: str, text: str) -> None:
-    fs, p, jvm = _hadoop_fs(spark, path)
-    tmp = jvm.org.apache.hadoop.fs.Path(path + ".tmp")
-    out = fs.create(tmp, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-    if not fs.rename(tmp, p):
-        raise OSError(f"could not commit {path}")
+    rows: DataFrame
+    before: DataFrame
+    after: DataFrame
+    written: DataFrame | None = None
 
 
 class StateTable:
-    """A restartable current-state table keyed by matricula_id."""
+    """A restartable current-state table keyed by matricula_id.
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
+    ``outputs`` maps the name of a further table to the function that computes
+    its rows of a step. ``buckets`` must stay the same for a stored table.
+    """
 
-    def _manifest(self, version: int) -> str:
-        return f"{self.root}/manifests/{version:08d}.json"
+    def __init__(self, spark: SparkSession, root: str,
+                 outputs: dict[str, Callable[[Change], DataFrame]] | None = None, buckets: int = BUCKETS):
+        self.spark = spark
+        self.steps = Steps(spark, root)
+        self.outputs = outputs or {}
+        self.buckets = buckets
 
     def committed_version(self) -> tuple[int, list[str]]:
-        """Last committed version and the files it holds (0, [] when empty)."""
-        fs, p, jvm = _hadoop_fs(self.spark, f"{self.root}/manifests")
-        if not fs.exists(p):
-            return 0, []
-        names = [s.getPath().getName() for s in fs.listStatus(p)]
-        versions = sorted(int(n[:-5]) for n in names if n.endswith(".json") and n[:-5].isdigit())
-        if not versions:
-            return 0, []
-        text = _read_text(self.spark, self._manifest(versions[-1]))
-        return versions[-1], json.loads(text)["files"]
+        """Last complete step and the extract files that the table holds."""
+        return self.steps.last(), sorted(r.arquivo for r in self.steps.files().select("arquivo").collect())
+
+    def _read(self, places: dict[int, int]) -> DataFrame:
+        paths = [f"{self.steps.path('state', step)}/bucket={bucket}" for bucket, step in places.items()]
+        return self.spark.read.schema(STATE_SCHEMA).parquet(*paths) if paths else self.spark.createDataFrame([], STATE_SCHEMA)
 
     def current(self) -> DataFrame | None:
-        version, _ = self.committed_version()
-        if version == 0:
-            return None
-        return self.spark.read.parquet(f"{self.root}/state/v={version}")
+        """The state after the last complete step; None before the first."""
+        return self._read(self.steps.places()) if self.steps.last() else None
 
     def merge(self, raw: DataFrame, files: list[str] | None = None) -> int:
-        """Merge the extract rows of ``files`` (default: every file in
-        ``raw`` not merged yet) and commit a new version. Returns it."""
-        version, done = self.committed_version()
-        if files is None:
-            files = [r[0] for r in raw.select("arquivo").distinct().orderBy("arquivo").collect()]
-        pending = [f for f in files if f not in set(done)]
-        if not pending:
-            return version
-        batch = raw.where(F.col("arquivo").isin(pending))
-        target = version + 1
-        batch.where(F.col("matricula_id").isNull()).write.mode("overwrite").parquet(
-            f"{self.root}/quarantine/v={target}")
-        updates = clean_rows(keep_latest(batch.where(F.col("matricula_id").isNotNull()),
-                                         ["matricula_id"], LATEST_ORDER)).select(*STATE_COLUMNS)
-        previous = self.current()
-        merged = updates if previous is None else keep_latest(
-            previous.select(*STATE_COLUMNS).unionByName(updates), ["matricula_id"], LATEST_ORDER)
-        merged.write.mode("overwrite").parquet(f"{self.root}/state/v={target}")
-        _write_text_atomic(self.spark, self._manifest(target), json.dumps({"files": sorted(set(done) | set(pending))}))
-        return target
+        """Take in the extract files of ``raw`` that the table lacks (of
+        ``files``, if given) in one step. Returns the last complete step."""
+        if files is not None:
+            raw = raw.where(F.col("arquivo").isin(files))
+        return self._take(self.steps.pending(raw))
+
+    def merge_in_order(self, raw: DataFrame) -> int:
+        """Like ``merge``, for outputs that need files by extraction time."""
+        return self._take(self.steps.pending_in_order(raw))
+
+    def _take(self, new: DataFrame) -> int:
+        last = self.steps.last()
+        bucket = F.pmod(F.hash("matricula_id"), F.lit(self.buckets))
+        has_id = F.col("matricula_id").isNotNull()
+        changed = {b for b, in new.select(F.when(has_id, bucket)).distinct().collect()}  # at most one row a bucket
+        if not changed:
+            return last
+        step = last + 1
+        if None in changed:
+            changed.remove(None)
+            new.where(~has_id).write.mode("overwrite").parquet(self.steps.path("quarantine", step))
+        rows, places = new.where(has_id), self.steps.places()
+        before = self._read({b: places[b] for b in changed if b in places})
+        after = keep_latest(before.unionByName(clean_rows(rows).select(*STATE_COLUMNS)), ["matricula_id"], LATEST_ORDER)
+        if changed:
+            after.withColumn("bucket", bucket).write.mode("overwrite").partitionBy("bucket").parquet(self.steps.path("state", step))
+        change = Change(rows, before, self._read(dict.fromkeys(changed, step)))
+        for name, rows_of in self.outputs.items():
+            if last:
+                change = change._replace(written=self.spark.read.parquet(self.steps.path(name, last)))
+            rows_of(change).write.mode("overwrite").parquet(self.steps.path(name, step))
+        self.steps.complete(step, new, places | dict.fromkeys(changed, step))
+        return step
 
 
 def upsert_files(spark: SparkSession, raw: DataFrame, root: str, files_per_merge: int | None = None) -> DataFrame:
-    """Merge every extract file of ``raw`` into the state table at ``root``
-    in file-name order, ``files_per_merge`` files per committed version
-    (default all pending at once), and return the current state."""
+    """Take every extract file of ``raw`` into the state table at ``root`` and
+    return the current state. Files go in by name, ``files_per_merge`` at a time;
+    by default all that wait go in at once, which gives the same state."""
     table = StateTable(spark, root)
-    files = [r[0] for r in raw.select("arquivo").distinct().orderBy("arquivo").collect()]
-    step = files_per_merge or max(len(files), 1)
-    for i in range(0, len(files), step):
-        table.merge(raw, files[i:i + step])
+    while files_per_merge:
+        waiting = table.steps.pending(raw).select("arquivo").distinct().orderBy("arquivo").limit(files_per_merge)
+        names = [r.arquivo for r in waiting.collect()]
+        if not names:
+            break
+        table.merge(raw, names)
+    table.merge(raw)
     return table.current()
 
 
+# --- change feed ---------------------------------------------------------------
+
+FEED_SCHEMA = STATE_SCHEMA + ", operacao string, colunas_alteradas string"
+COMPARED = [c for c in STATE_COLUMNS if c not in ("matricula_id", *LATEST_ORDER)]
+NEW, CHANGED = "novo", "alterado"
+
+
+def row_changes(change: Change) -> DataFrame:
+    """New enrollments, and rows that differ, once cleaned, from the enrollment's
+    row before. Copies of a line count once."""
+    lines = change.rows.dropDuplicates(["matricula_id", "arquivo", "linha"])
+    known = change.before.join(change.rows.select("matricula_id").distinct(), "matricula_id", "left_semi")
+    rows = clean_rows(lines).select(*STATE_COLUMNS, F.lit(True).alias("_new")).unionByName(
+        known.select(*STATE_COLUMNS, F.lit(False).alias("_new")))
+    history = Window.partitionBy("matricula_id").orderBy(*LATEST_ORDER)
+    rows = rows.withColumn("_last", F.lag(F.struct(*COMPARED)).over(history))
+    differs = F.array_compact(F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"_last.{c}")), F.lit(c)) for c in COMPARED]))
+    is_first = F.col("_last").isNull()
+    return rows.where(F.col("_new")).withColumn("_columns", differs).where(is_first | (F.size("_columns") > 0)).select(
+        *STATE_COLUMNS, F.when(is_first, NEW).otherwise(CHANGED).alias("operacao"),
+        F.when(~is_first, F.array_join("_columns", ",")).alias("colunas_alteradas"))
+
+
+def change_feed(spark: SparkSession, root: str) -> StateTable:
+    """The change feed stored at ``root``; extend it with ``merge_in_order``."""
+    return StateTable(spark, root, {"feed": row_changes})
+
+
+def read_feed(feed: StateTable) -> DataFrame:
+    """All changes of complete steps, each written once."""
+    return feed.steps.read("feed", FEED_SCHEMA + ", step int").drop("step")
+
+
+# --- dashboard totals ------------------------------------------------------------
+
+# Dashboards and the attributes that they group enrollments by.
+PANELS = {
+    "status": ["status_matricula"], "modalidade": ["modalidade"], "curso": ["nome_curso"],
+    "unidade": ["nome_unidade", "cidade", "uf"], "mes": ["mes"], "regiao": ["uf", "cidade"],
+}
+PANEL_KEYS = ["painel", "chave1", "chave2", "chave3"]
+PANEL_COUNTS = ["matriculas", "ativos", "cancelados", "trancados", "formados"]
+
+
+def panel_totals(change: Change) -> DataFrame:
+    """The totals after a step: its enrollments leave the groups that they were
+    in and join those they are in now; no other enrollment is counted."""
+    ids = change.rows.select("matricula_id").distinct()
+    moved = change.after.withColumn("_n", F.lit(1)).unionByName(change.before.withColumn("_n", F.lit(-1)))
+    moved = moved.join(ids, "matricula_id", "left_semi").withColumn("mes", F.date_format("data_matricula", "yyyy-MM"))
+    signed = [F.col("_n"), *(F.col("_n") * status_flag(s) for s in (ACTIVE, CANCELLED, SUSPENDED, GRADUATED))]
+    # One row per combination of attributes, then one per dashboard and group.
+    moved = moved.groupBy(*sorted({c for columns in PANELS.values() for c in columns})).agg(
+        *[F.sum(n).alias(c) for n, c in zip(signed, PANEL_COUNTS)])
+    groups = F.array(*[F.struct(*[F.lit(v).cast("string").alias(k) if i == 0 or v is None else F.col(v).alias(k)
+                                  for i, (k, v) in enumerate(zip(PANEL_KEYS, [name, *columns, None, None]))])
+                       for name, columns in PANELS.items()])
+    totals = moved.select(F.explode(groups).alias("_group"), *PANEL_COUNTS).select("_group.*", *PANEL_COUNTS)
+    if change.written is not None:
+        totals = totals.unionByName(change.written)
+    return totals.groupBy(*PANEL_KEYS).agg(*[F.sum(c).alias(c) for c in PANEL_COUNTS]).where(F.col("matriculas") > 0)
+
+
+def dashboard_totals(spark: SparkSession, root: str) -> StateTable:
+    """Dashboard totals stored at ``root``; extend them with ``merge``."""
+    return StateTable(spark, root, {"totals": panel_totals})
+
+
+def read_totals(table: StateTable) -> DataFrame:
+    """The totals after the last complete step."""
+    return table.spark.read.parquet(table.steps.path("totals", table.steps.last()))
