@@ -20,7 +20,7 @@ from campusflow.operators import extract as ex
 from campusflow.operators.joins import join_star
 from campusflow.operators.steps import monthly_increments
 from campusflow.plans import (
-    analytics, approximate, dashboards, extract_reports, file_job, loading, models, reports, views,
+    analytics, approximate, billing, dashboards, extract_reports, file_job, loading, models, reports, views,
 )
 from campusflow.sources import csv as csv_io
 from campusflow.sources.tables import Tables, cut_lineage, job_dir
@@ -290,6 +290,10 @@ def run_column_constraint_violations(spark: SparkSession, tables_dir: str) -> Da
                                                     "matriculas": t.matriculas})
 
 
+def run_extract_attribute_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.attribute_conflicts(Tables(spark, tables_dir).matriculas_raw)
+
+
 def run_surrogate_key_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = Tables(spark, tables_dir).matriculas.select("matricula_id", "data_criacao")
     return keys.assign_dense_keys(m, ["data_criacao", "matricula_id"]).select("matricula_id", "chave")
@@ -315,6 +319,13 @@ def run_star_schema_publish(spark: SparkSession, tables_dir: str, folder: str |
     }, out)
 
 
+def run_extract_star_schema(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Publish a star schema built from the extract files alone; returns its fact."""
+    tables = extract_reports.extract_star_schema(_processed(spark, tables_dir))
+    loading.publish_tables(spark, tables, folder or job_dir(spark, "extract_star_schema", tables_dir))
+    return spark.table("campusflow.fato_extrato")
+
+
 def run_dashboard_refresh(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Rebuild the nine dashboard tables from a single scan of the enrollments."""
     t = Tables(spark, tables_dir)
@@ -342,6 +353,25 @@ def run_receivables_aging(spark: SparkSession, tables_dir: str, as_of: dt.date =
     return analytics.receivables_aging(t.faturas, t.matriculas, as_of)
 
 
+def run_billing_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return billing.billing_reconciliation(t.faturas, t.matriculas)
+
+
+def run_delinquency_roll_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return billing.delinquency_roll_rates(Tables(spark, tables_dir).faturas)
+
+
+def run_fee_revenue_projection(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return billing.fee_revenue_projection(t.matriculas, t.cursos, as_of)
+
+
+def run_returning_student_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return analytics.returning_student_flows(t.matriculas, t.cursos)
+
+
 # --- extract history -----------------------------------------------------------
 
 def run_status_transition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,10 +8,12 @@ its violations and the caller decides whether to fail a load.
 from __future__ import annotations
 
 from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from campusflow.operators.extract import normalize_text
 
 # Declared column rules per table: (column, rule, limit). Length limits are
 # in characters; the decimal rule bounds decimal(10,2) values below 10^8.
@@ -97,3 +99,34 @@ def column_constraint_violations(table: str, df: DataFrame, rules=None) -> DataF
 def all_column_constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName,
                   [column_constraint_violations(name, df) for name, df in tables.items()])
+
+
+# What must follow from what in the extract: determining columns and determined column.
+DEPENDENCIES = [
+    (["curso_id"], "nome_curso"), (["curso_id"], "modalidade"), (["curso_id"], "area_conhecimento"),
+    (["unidade_id"], "nome_unidade"), (["unidade_id"], "cidade"), (["unidade_id"], "uf"),
+    (["nome_curso", "modalidade"], "curso_id"), (["nome_unidade", "cidade", "uf"], "unidade_id"),
+]
+
+
+def attribute_conflicts(raw: DataFrame, dependencies: list[tuple[list[str], str]] = DEPENDENCIES) -> DataFrame:
+    """Course and campus ids and descriptions that disagree across extract lines.
+
+    Lists every value found where one determining value has several, with the
+    number of lines that hold it; text is cleaned first, copies of a line count
+    once, and lines with a null in a check's columns are left out of it. Lines are
+    counted per combination of attributes before the checks, which then see few rows."""
+    columns = sorted({c for keys, value in dependencies for c in [*keys, value]})
+    lines = normalize_text(raw.select("arquivo", "linha", *columns).dropDuplicates(["arquivo", "linha"]))
+    counted = lines.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
+    text = lambda name: F.col(name).cast("string") if name else F.lit(None).cast("string")
+    checks = []
+    for keys, value in dependencies:
+        names = dict(zip(["chave1", "chave2", "chave3", "valor"], [*(keys + [None, None])[:3], value]))
+        complete = reduce(and_, [F.col(c).isNotNull() for c in [*keys, value]])
+        checks.append(F.when(complete, F.struct(
+            F.lit(f"{','.join(keys)}->{value}").alias("dependencia"), *[text(c).alias(n) for n, c in names.items()])))
+    found = counted.select(F.explode(F.array_compact(F.array(*checks))).alias("_c"), "_n").groupBy("_c").agg(F.sum("_n").alias("linhas"))
+    found = found.select("_c.*", "linhas")
+    variants = F.count(F.lit(1)).over(Window.partitionBy("dependencia", "chave1", "chave2", "chave3"))
+    return found.withColumn("_variants", variants).where(F.col("_variants") > 1).drop("_variants")

@@ -22,6 +22,7 @@ from campusflow.functions.status import (
 )
 from campusflow.functions.text import NOT_INFORMED, strip
 from campusflow.operators.joins import join_course, join_unit
+from campusflow.plans.billing import overdue_band
 
 
 def cohort_outcomes(m: DataFrame, cursos: DataFrame) -> DataFrame:
@@ -251,6 +252,35 @@ def cancellation_survival(m: DataFrame, as_of: dt.date = REPORT_DATE, horizon: i
         F.when(ended, F.lit(0.0)).otherwise(F.exp(F.sum(log_stay).over(upto))).alias("retencao"))
 
 
+def returning_student_flows(m: DataFrame, cursos: DataFrame, unknown_student: int = 0) -> DataFrame:
+    """Where students go after cancelling, by knowledge area.
+
+    A departure is a dated cancellation of a known student; its return is the
+    student's next other enrollment from that day on. Both kinds of event are
+    sorted together per student, so each departure finds its return in the events
+    after it; departures and enrollments are never paired up. Moves are counted per
+    pair of courses before the catalog adds the areas."""
+    known = m.where(F.col("aluno_id") != unknown_student)
+    course = F.struct(F.col("matricula_id").alias("id"), F.col("data_matricula").alias("day"), F.col("curso_id").alias("course"))
+    enrolled = known.select("aluno_id", F.col("data_matricula").alias("_day"), F.lit(1).alias("_kind"), "matricula_id", "curso_id", course.alias("_enrolled"))
+    left = known.where(is_status(CANCELLED) & F.col("data_cancelamento").isNotNull()).select(
+        "aluno_id", F.col("data_cancelamento").alias("_day"), F.lit(0).alias("_kind"), "matricula_id", "curso_id", F.lit(None).alias("_enrolled"))
+    # Latest first: the nearest later enrollment is the last one before this row.
+    later = Window.partitionBy("aluno_id").orderBy(*[F.col(c).desc() for c in ("_day", "_kind", "matricula_id")]).rowsBetween(
+        Window.unboundedPreceding, -1)
+    events = enrolled.unionByName(left).withColumn("_next", F.last("_enrolled", ignorenulls=True).over(later))
+    # A cancellation on the enrollment's first day meets its own enrollment first.
+    after = F.last(F.when(F.col("_kind") == 1, F.struct("_next")), ignorenulls=True).over(later)
+    back = F.when(F.col("_next.id") == F.col("matricula_id"), F.col("_after._next")).otherwise(F.col("_next"))
+    moves = events.withColumn("_after", after).where(F.col("_kind") == 0).select("_day", "curso_id", back.alias("_back"))
+    counts = moves.groupBy("curso_id", F.col("_back.course").alias("_to"), F.col("_back").isNotNull().alias("retornou")).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(dates.month_boundaries("_day", "_back.day")).alias("_months"))
+    area = lambda key, name: cursos.select(F.col("curso_id").alias(key), F.col("area_conhecimento").alias(name))
+    named = counts.join(area("curso_id", "area_origem"), "curso_id", "left").join(area("_to", "area_destino"), "_to", "left")
+    return named.groupBy("retornou", "area_origem", "area_destino").agg(
+        F.sum("_n").alias("saidas"), F.when(F.col("retornou"), F.sum("_months") / F.sum("_n")).alias("meses_ate_retorno"))
+
+
 def receivables_aging(invoices: DataFrame, m: DataFrame, as_of: dt.date = REPORT_DATE) -> DataFrame:
     """Overdue invoices and their open balance per campus and days overdue.
 
@@ -259,9 +289,8 @@ def receivables_aging(invoices: DataFrame, m: DataFrame, as_of: dt.date = REPORT
     id; invoices without an enrollment have no campus."""
     due, paid = F.col("data_vencimento"), F.col("data_pagamento")
     days = F.date_diff(F.lit(as_of), due)
-    band = F.when(days <= 30, "1-30").when(days <= 60, "31-60").when(days <= 90, "61-90").otherwise("91+")
     overdue = invoices.where((due < F.lit(as_of)) & (paid.isNull() | (paid >= F.lit(as_of)))).select(
-        "matricula_id", "valor", band.alias("faixa_atraso"))
+        "matricula_id", "valor", overdue_band(days).alias("faixa_atraso"))
     campus = m.groupBy("matricula_id").agg(F.min("unidade_id").alias("unidade_id"))
     return overdue.join(campus, "matricula_id", "left").groupBy("unidade_id", "faixa_atraso").agg(
         F.count(F.lit(1)).alias("faturas"), sum_money("valor").alias("saldo"))

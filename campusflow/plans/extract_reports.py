@@ -3,10 +3,17 @@ lane's current state with the operational table."""
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from campusflow.functions.dates import date_key
 from campusflow.functions.text import strip
+from campusflow.operators.calendar import CALENDAR_END, CALENDAR_START, build_calendar
+from campusflow.operators.keys import assign_dense_keys
+from campusflow.sources.tables import cut_lineage
 
 
 def tenure_band_by_status(processed: DataFrame) -> DataFrame:
@@ -40,3 +47,33 @@ def lane_status_reconciliation(file_state: DataFrame, m: DataFrame) -> DataFrame
                 .when(~key_f.eqNullSafe(key_t), "divergente"))
     return joined.select("matricula_id", "status_arquivo", "status_tabela", situacao.alias("situacao")) \
         .where(F.col("situacao").isNotNull())
+
+
+COURSE = ["curso_id", "nome_curso", "modalidade", "area_conhecimento"]
+CAMPUS = ["unidade_id", "nome_unidade", "cidade", "uf"]
+
+
+def extract_star_schema(processed: DataFrame) -> dict[str, DataFrame]:
+    """A star schema from the processed extract alone: ``fato_extrato``,
+    ``dim_curso_extrato``, ``dim_unidade_extrato`` and ``dim_tempo_extrato``.
+
+    The extract's ids do not determine their descriptions, so each distinct
+    combination of id and descriptions is a dimension row with a key of its own
+    (nulls equal each other). The calendar spans the enrollment dates found."""
+    processed = cut_lineage(processed.select(
+        "matricula_id", "aluno_id", *COURSE, *CAMPUS, "data_matricula", "status_matricula", "tipo_contrato", "valor_mensalidade",
+        "duracao_meses", "flag_ativo", "flag_cancelado", "flag_formado"))
+    fact, dimensions = processed, {}
+    for key, columns in (("chave_curso", COURSE), ("chave_unidade", CAMPUS)):
+        dimension = assign_dense_keys(processed.select(*columns).distinct(), columns, key)
+        named = dimension.select(key, *[F.col(c).alias(f"_{c}") for c in columns])
+        same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in columns])
+        fact = fact.join(named, same).drop(*named.columns[1:])
+        dimensions[key] = dimension
+    first, last = processed.agg(F.min("data_matricula"), F.max("data_matricula")).first()
+    calendar = build_calendar(processed.sparkSession, first or CALENDAR_START, last or CALENDAR_END)
+    fact = fact.select("matricula_id", "aluno_id", "chave_curso", "chave_unidade", date_key("data_matricula").alias("data_id"),
+                       "status_matricula", "tipo_contrato", "valor_mensalidade", "duracao_meses", "flag_ativo",
+                       "flag_cancelado", "flag_formado")
+    return {"fato_extrato": fact, "dim_curso_extrato": dimensions["chave_curso"],
+            "dim_unidade_extrato": dimensions["chave_unidade"], "dim_tempo_extrato": calendar}

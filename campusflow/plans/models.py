@@ -149,11 +149,12 @@ def monthly_intake_by_mode(m: DataFrame, cursos: DataFrame) -> DataFrame:
 
 
 def seasonal_forecast(history: DataFrame, last_month: dt.date, horizon: int = 12,
-                      growth_years: int = 3) -> DataFrame:
+                      growth_years: int = 3, max_growth: float = 1.5) -> DataFrame:
     """Forecast up to 12 months after ``last_month`` per delivery mode:
     the same calendar month one year earlier, scaled by the mode's mean
     year-over-year growth over the last ``growth_years`` full years
-    (seasonal naive with drift). ``history`` holds (modalidade, mes,
+    (seasonal naive with drift), which is kept within ``max_growth`` either way so
+    that a mode's first small years do not multiply it. ``history`` holds (modalidade, mes,
     matriculas) and is small (one row per mode and month)."""
     if horizon > 12:
         raise ValueError("the seasonal base covers at most 12 months ahead")
@@ -170,7 +171,7 @@ def seasonal_forecast(history: DataFrame, last_month: dt.date, horizon: int = 12
     base = history.select("modalidade", F.add_months("mes", 12).alias("mes"), F.col("matriculas").alias("base"))
     # A month without enrollments a year earlier is forecast as 0.
     out = targets.join(base, ["modalidade", "mes"], "left").join(growth, "modalidade", "left")
-    factor = F.coalesce("crescimento", F.lit(1.0))
+    factor = F.least(F.greatest(F.coalesce("crescimento", F.lit(1.0)), F.lit(1 / max_growth)), F.lit(max_growth))
     return out.select("modalidade", "mes", (F.coalesce("base", F.lit(0)) * factor).alias("matriculas_previstas"))
 
 
