@@ -10,39 +10,27 @@ rows. ``run_available`` processes everything present and stops, which is
 how a scheduler runs them; the same builders work with a processing-time
 trigger for continuous runs.
 
-The latest row per enrollment is kept by a JVM streaming aggregation. The
-first row in file order needs a hold-until-the-file-is-complete rule that
-built-in aggregates cannot express, so it is kept by
-``applyInPandasWithState`` keyed by matricula_id, where each key's rows of a
-micro-batch arrive together as one Arrow batch.
+Everything runs in the JVM: the first and the latest row of an enrollment are
+kept by streaming aggregations.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import sys
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from campusflow import REPORT_DATE
 from campusflow.functions import dates
 from campusflow.functions.numbers import is_number_text
 from campusflow.functions.status import stripped_status_key
-from campusflow.operators.extract import LATEST_ORDER, clean_rows, enrich, keep_latest
+from campusflow.operators.extract import FILE_ORDER, LATEST_ORDER, clean_rows, enrich, keep_first, keep_latest
 from campusflow.plans.file_job import PROCESSED_NAMES
 from campusflow.sources.csv import RAW_COLUMNS
 
-# The per-key state functions below run in Python workers; pickling this
-# module by value ships them with their constants, so executors need no
-# installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 _TYPES = {"bigint": T.LongType(), "string": T.StringType(), "timestamp_ntz": T.TimestampNTZType()}
 RAW_SCHEMA = T.StructType([T.StructField(c, _TYPES[t], True) for c, t in RAW_COLUMNS])
 RAW_NAMES = [c for c, _ in RAW_COLUMNS]
@@ -82,86 +70,62 @@ def _batch_folder(root: str, batch_id: int) -> str:
 
 # --- first row per enrollment ---------------------------------------------------
 
-# File name of marker rows that only signal the end of the input so far:
-# they advance the event-time watermark and are otherwise dropped.
+# File name of a row that declares the input ended: every file is complete then.
 END_OF_INPUT = "__fim_da_entrada__"
 
-# How far extraction times may run back within the rows still to come: rows of a
-# file that is spread over many batches, or of another source's file of the
-# same month, are not late. Extracts of different months lie further apart, and
-# so must the end-of-input marker.
-FILE_SPREAD = "12 hours"
-
-_CANDIDATE = T.StructType([T.StructField("emitido", T.BooleanType()), *RAW_SCHEMA.fields])
 
+def first_rows(spark: SparkSession, stream: DataFrame, output_dir: str, checkpoint_dir: str,
+               shape: Callable[[DataFrame], DataFrame], state_partitions: int | None = None) -> DataFrame:
+    """Write each enrollment's first row in file order once, as ``shape`` makes it;
+    returns all that is written so far.
+
+    Files arrive by name, but a file's rows come in any order over any number of
+    batches, so a first row is certain only when its file is complete: when a row
+    of a later file, or one named ``END_OF_INPUT``, has arrived. A streaming
+    aggregation knows each enrollment's first row so far. A batch (``arrived``)
+    adds those from incomplete files to the rows that wait, writes the waiting rows whose file is
+    complete to ``first``, and leaves the others in ``waiting``. ``reached`` holds
+    the last file that has arrived. Null ids count as one enrollment."""
+    ends = F.col("arquivo") == END_OF_INPUT
+    others = [c for c in stream.columns if c not in ("matricula_id", *FILE_ORDER)]
+    seen = stream.groupBy("matricula_id").agg(
+        F.min(F.when(~ends, F.struct(*FILE_ORDER, *others))).alias("row"),
+        F.max(F.when(~ends, F.col("arquivo"))).alias("file"), F.bool_or(ends).alias("ended"))
 
-def _to_field(value, typ: str):
-    """A pandas cell as a plain Python value of the column's type (pandas
-    widens integer columns holding nulls to float)."""
-    if value is None or (not isinstance(value, str) and pd.isna(value)):
-        return None
-    if typ == "bigint":
-        return int(value)
-    if typ == "timestamp_ntz":
-        return pd.Timestamp(value).to_pydatetime()
-    return value
-
-
-def _one_frame(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame:
-    frames = list(pdfs)
-    return frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-
-
-def _first_in_file_order(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        held = state.get
-        state.update((True, *([None] * len(RAW_NAMES))))
-        yield pd.DataFrame({c: [v] for c, v in zip(RAW_NAMES, held[1:])})
-        return
-    if state.exists and state.get[0]:
-        return
-    rows = _one_frame(pdfs)
-    files, lines = rows["arquivo"].tolist(), rows["linha"].tolist()
-    real = [i for i, f in enumerate(files) if f != END_OF_INPUT]
-    if not real:
-        return
-    best = min(real, key=lambda i: (files[i], lines[i]))
-    candidate = [_to_field(rows[c].iat[best], t) for c, t in RAW_COLUMNS]
-    if state.exists:
-        held = list(state.get[1:])
-        if (held[RAW_NAMES.index("arquivo")], held[RAW_NAMES.index("linha")]) < (files[best], lines[best]):
-            candidate = held
-    state.update((False, *candidate))
-    extracted = candidate[RAW_NAMES.index("data_extracao")]
-    extracted_ms = int(pd.Timestamp(extracted).value // 1_000_000)
-    state.setTimeoutTimestamp(max(extracted_ms, state.getCurrentWatermarkMs()) + 1)
-
-
-def first_rows(stream: DataFrame) -> DataFrame:
-    """Each enrollment's first row in file order, emitted once.
-
-    Files arrive in file-name order, but one file's rows may be spread over
-    several micro-batches. An enrollment's best candidate (smallest
-    arquivo, then linha) is therefore held in state and emitted only when
-    the event-time watermark on data_extracao passes the candidate's file,
-    that is once rows of a later extract have arrived (or an end-of-input
-    marker). Later rows of an emitted id are ignored; null ids form one key.
-    """
-    timed = stream.withColumn("_t", F.col("data_extracao").cast("timestamp")).withWatermark("_t", FILE_SPREAD)
-    return timed.groupBy("matricula_id").applyInPandasWithState(
-        _first_in_file_order, RAW_SCHEMA, _CANDIDATE, "append", GroupStateTimeout.EventTimeTimeout)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        place = lambda part, n=batch_id: _batch_folder(f"{output_dir}/{part}", n)
+        batch.write.mode("overwrite").parquet(place("arrived"))
+        rows = spark.read.parquet(place("arrived"))
+        reached = rows.select("file", "ended")
+        found = rows.where(F.col("row").isNotNull()).select("matricula_id", "row.*")
+        if batch_id:
+            last = spark.read.parquet(place("reached", batch_id - 1))
+            known, over = last.first()
+            reached = reached.unionByName(last)
+            if known:  # rows from files complete by then have been written
+                found = found.where(F.col("arquivo") > known if over else F.col("arquivo") >= known)
+            found = keep_first(found.unionByName(spark.read.schema(found.schema).parquet(place("waiting", batch_id - 1))),
+                               ["matricula_id"], FILE_ORDER)
+        file, over = reached.agg(F.max("file"), F.coalesce(F.bool_or("ended"), F.lit(False))).first()
+        complete = F.lit(over) | (F.col("arquivo") < F.lit(file))
+        found.where(~complete).write.mode("overwrite").parquet(place("waiting"))
+        shape(found.where(complete)).write.mode("overwrite").parquet(place("first"))
+        spark.range(1).select(F.lit(file).cast("string").alias("file"), F.lit(over).alias("ended")).write.mode(
+            "overwrite").parquet(place("reached"))
+
+    run_available(seen.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint_dir),
+                  spark, state_partitions)
+    return spark.read.parquet(f"{output_dir}/first").drop("lote")
 
 
 def processed_extract_stream(spark: SparkSession, landing_dir: str, output_dir: str, checkpoint_dir: str,
                              as_of: dt.date = REPORT_DATE, files_per_batch: int | None = None,
                              state_partitions: int | None = None) -> DataFrame:
-    """The file job as a stream: append each enrollment's processed row to
-    the Parquet output exactly once; returns the output read back."""
-    processed = enrich(clean_rows(first_rows(raw_stream(spark, landing_dir, files_per_batch))), as_of)
-    writer = (processed.select(*PROCESSED_NAMES).writeStream.format("parquet").outputMode("append")
-              .option("path", output_dir).option("checkpointLocation", checkpoint_dir))
-    run_available(writer, spark, state_partitions)
-    return spark.read.parquet(output_dir).select(*PROCESSED_NAMES)
+    """The file job as a stream: append each enrollment's processed row to the
+    Parquet output exactly once; returns the output read back."""
+    processed = lambda rows: enrich(clean_rows(rows), as_of).select(*PROCESSED_NAMES)
+    return first_rows(spark, raw_stream(spark, landing_dir, files_per_batch), output_dir, checkpoint_dir, processed,
+                      state_partitions)
 
 
 def monthly_intake_stream(spark: SparkSession, landing_dir: str, output_dir: str, checkpoint_dir: str,
@@ -169,17 +133,13 @@ def monthly_intake_stream(spark: SparkSession, landing_dir: str, output_dir: str
                           state_partitions: int | None = None) -> DataFrame:
     """Distinct new enrollments per enrollment month (first row in file
     order), late arrivals included: each batch adds its counts."""
-    firsts = first_rows(raw_stream(spark, landing_dir, files_per_batch)).where(F.col("matricula_id").isNotNull())
-    per_month = firsts.select(dates.month_start(dates.parse_iso_date("data_matricula")).alias("mes"))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy("mes").agg(F.count(F.lit(1)).alias("matriculas"))
-        counts.write.mode("overwrite").parquet(_batch_folder(output_dir, batch_id))
+    def counts(rows: DataFrame) -> DataFrame:
+        month = dates.month_start(dates.parse_iso_date("data_matricula")).alias("mes")
+        return rows.where(F.col("matricula_id").isNotNull()).groupBy(month).agg(F.count(F.lit(1)).alias("matriculas"))
 
-    run_available(per_month.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir),
-                  spark, state_partitions)
-    return (spark.read.parquet(output_dir).groupBy("mes").agg(F.sum("matriculas").cast("long").alias("matriculas"))
-            .where(F.col("matriculas") > 0))
+    stream = raw_stream(spark, landing_dir, files_per_batch).select("matricula_id", *FILE_ORDER, "data_matricula")
+    parts = first_rows(spark, stream, output_dir, checkpoint_dir, counts, state_partitions)
+    return parts.groupBy("mes").agg(F.sum("matriculas").cast("long").alias("matriculas"))
 
 
 # --- latest row per enrollment --------------------------------------------------
