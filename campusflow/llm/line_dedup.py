@@ -27,6 +27,8 @@ from campusflow.llm.text_blocks import Block, blocks, mix, rolling, span_hash, w
 
 RARITY_BUCKETS = 1 << 16
 MIN_SIMILARITY = 85
+# Bits of the map that tells which lines met another one: 16 MB, however many lines there are.
+MET_BITS = 1 << 27
 
 _SPACE, _BREAK = 32, 10
 _PLACE = "key_a long, key_b long, at int, line long, n int, map long, prefix array<long>"
@@ -125,14 +127,33 @@ def _places(docs: DataFrame, ranks: np.ndarray, min_similarity: int) -> DataFram
     return docs.select("doc_id", *content_keys("doc_id", "text"), "text").mapInArrow(find, schema)
 
 
-def _full_sets(docs: DataFrame, ranks: np.ndarray) -> DataFrame:
-    """The word codes of every line, as ``line, codes``."""
+def _met_map(met: DataFrame) -> np.ndarray:
+    """A bit map of fixed size with the bit of every line in ``met`` set."""
+    place = F.col("line").bitwiseAND(MET_BITS - 1)
+    words = met.select(F.shiftright(place, 6).alias("word"), F.expr("shiftleft(1L, cast(line & 63 as int))").alias("bit")).groupBy(
+        "word").agg(F.bit_or("bit").alias("bits")).toPandas()
+    out = np.zeros(MET_BITS // 64, dtype=np.int64)
+    out[words["word"]] = words["bits"]
+    return out.view(np.uint64)
+
+
+def _full_sets(docs: DataFrame, ranks: np.ndarray, met: DataFrame) -> DataFrame:
+    """The word codes of the lines in ``met``, as ``line, codes``. A bit map
+    leaves out nearly all others where they are read; the join leaves out the rest."""
+    bits = docs.sparkSession.sparkContext.broadcast(_met_map(met))
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, sets in _line_sets(batch, ranks):
-                yield pa.RecordBatch.from_arrays([pa.array(sets.lines()), sets.first_codes(sets.sizes)], ["line", "codes"])
+                lines = sets.lines()
+                place = lines.view(np.uint64) & np.uint64(MET_BITS - 1)
+                wanted = (bits.value[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) != 0
+                if wanted.any():
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(lines), sets.first_codes(sets.sizes)], ["line", "codes"]).filter(pa.array(wanted))
 
-    return docs.select("text").mapInArrow(find, "line long, codes array<long>")
+    found = docs.select("text").mapInArrow(find, "line long, codes array<long>")
+    return found.join(met, "line", "left_semi").dropDuplicates(["line"])
 
 
 def _least_overlap(x: Column, y: Column, min_similarity: int) -> Column:
@@ -153,12 +174,11 @@ def _similar(lines: DataFrame, others: DataFrame, min_similarity: int) -> DataFr
             .select(x("line").alias("a"), y("line").alias("b")).distinct())
 
 
-def _later(pairs: DataFrame, firsts: DataFrame, full_sets: DataFrame, min_similarity: int) -> DataFrame:
+def _later(pairs: DataFrame, firsts: DataFrame, docs: DataFrame, ranks: np.ndarray, min_similarity: int) -> DataFrame:
     """The later line of every pair whose full sets are similar enough."""
     pairs = stored(pairs, "line-pairs")
     met = stored(pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct(), "met-lines")
-    sets = full_sets.join(met, "line", "left_semi").dropDuplicates(["line"]).join(firsts, "line")
-    sets = stored(sets, "met-line-sets")
+    sets = stored(_full_sets(docs, ranks, met).join(firsts, "line"), "met-line-sets")
     side = lambda name: sets.select(F.col("line").alias(name), F.struct("first", "codes").alias(f"set_{name}"))
     shared = F.size(F.array_intersect("set_a.codes", "set_b.codes"))
     both = F.size("set_a.codes") + F.size("set_b.codes")
@@ -178,7 +198,6 @@ def repeated_lines(docs: DataFrame, min_similarity: int = MIN_SIMILARITY) -> Dat
     repeats, and words are separated by spaces. Null texts have no lines.
     """
     ranks = rarity_ranks(docs)
-    full_sets = _full_sets(docs, ranks)
     places = stored(_places(docs, ranks, min_similarity), "line-places")
     sets = stored(places.groupBy("line").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.first("n").alias("n"),
                                              F.first("map").alias("map"), F.first("prefix").alias("prefix")), "line-sets")
@@ -191,11 +210,11 @@ def repeated_lines(docs: DataFrame, min_similarity: int = MIN_SIMILARITY) -> Dat
     words = words.drop("first")
 
     # Most repeats match the first line with one of their words.
-    gone = stored(_later(_similar(words, hubs, min_similarity), firsts, full_sets, min_similarity), "repeats")
+    gone = stored(_later(_similar(words, hubs, min_similarity), firsts, docs, ranks, min_similarity), "repeats")
     # The others are compared with every line they share a rare word with.
     rest = words.join(hubs.filter("lines > 2").select("code"), "code")
     left = rest.join(gone, "line", "left_anti")
-    more = _later(_similar(left, rest, min_similarity), firsts, full_sets, min_similarity)
+    more = _later(_similar(left, rest, min_similarity), firsts, docs, ranks, min_similarity)
 
     later = places.join(gone.union(more).distinct(), "line").select("key_a", "key_b", "at")
     first = firsts.select("line", F.col("first.doc_id").alias("first_id"), F.col("first.at").alias("first_at"))
