@@ -8,8 +8,9 @@ the join; the full sets then decide. A line goes when an earlier line is at
 least ``min_similarity`` similar (Jaccard).
 
 Words are hashed and sorted with numpy on Arrow batches; joins and grouping are
-Spark's. Only prefixes are shuffled for all lines. Full word sets are read again
-for the lines that came close to another one.
+Spark's. Of all lines only the hashes of their prefix words are shuffled; whole
+prefixes move for words that several lines share, and full word sets for lines
+that came close to another one.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -27,8 +29,9 @@ from campusflow.llm.text_blocks import Block, blocks, mix, rolling, span_hash, w
 
 RARITY_BUCKETS = 1 << 16
 MIN_SIMILARITY = 85
-# Bits of the map that tells which lines met another one: 16 MB, however many lines there are.
-MET_BITS = 1 << 27
+# Bit maps that leave out most rows before a shuffle have 16 bits a key, but no
+# more than 2**30 in all (128 MB). Joins afterwards leave out the rest.
+MAX_BITS = 30
 
 _SPACE, _BREAK = 32, 10
 _PLACE = "key_a long, key_b long, at int, line long, n int, map long, prefix array<long>"
@@ -127,30 +130,53 @@ def _places(docs: DataFrame, ranks: np.ndarray, min_similarity: int) -> DataFram
     return docs.select("doc_id", *content_keys("doc_id", "text"), "text").mapInArrow(find, schema)
 
 
-def _met_map(met: DataFrame) -> np.ndarray:
-    """A bit map of fixed size with the bit of every line in ``met`` set."""
-    place = F.col("line").bitwiseAND(MET_BITS - 1)
-    words = met.select(F.shiftright(place, 6).alias("word"), F.expr("shiftleft(1L, cast(line & 63 as int))").alias("bit")).groupBy(
-        "word").agg(F.bit_or("bit").alias("bits")).toPandas()
-    out = np.zeros(MET_BITS // 64, dtype=np.int64)
-    out[words["word"]] = words["bits"]
-    return out.view(np.uint64)
+def _bit_map(keys: DataFrame) -> Broadcast:
+    """A bit map with the bit of every value of ``keys``, a column of hashes, set."""
+    keys = keys.toDF("key")
+    size = 1 << min(MAX_BITS, max(16, (16 * keys.count()).bit_length()))
+    words = keys.select(F.shiftright(F.col("key").bitwiseAND(size - 1), 6).alias("word"), F.expr("shiftleft(1L, cast(key & 63 as int))").alias(
+        "bit")).groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas()
+    bits = np.zeros(size // 64, dtype=np.int64)
+    bits[words["word"]] = words["bits"]
+    return keys.sparkSession.sparkContext.broadcast(bits.view(np.uint64))
+
+
+def _marked(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Which ``keys`` have their bit set: all that the map was made of, and few others."""
+    keys = keys.view(np.uint64)
+    return (bits[(keys >> np.uint64(6)) & np.uint64(len(bits) - 1)] >> (keys & np.uint64(63))) & np.uint64(1) != 0
+
+
+def _shared_words(sets: DataFrame) -> DataFrame:
+    """The prefix words of each line set that other sets have in their prefix too."""
+    codes = sets.select(F.explode("prefix").alias("code")).groupBy("code").count().filter("count > 1").select("code")
+    bits = _bit_map(stored(codes, "shared-codes"))
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = batch.column("prefix").value_lengths().to_numpy()
+            codes = batch.column("prefix").flatten().to_numpy()
+            at = np.arange(len(codes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            good = _marked(bits.value, codes)
+            rows = batch.drop_columns(["prefix"]).take(pa.array(np.repeat(np.arange(len(batch)), sizes)[good]))
+            yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(at[good].astype(np.int32)), pa.array(codes[good])],
+                                             [*rows.schema.names, "at", "code"])
+
+    rows = sets.select("line", "first", "n", "map", "prefix")
+    return rows.mapInArrow(pick, StructType([*rows.schema[:4], *StructType.fromDDL("at int, code long")]))
 
 
 def _full_sets(docs: DataFrame, ranks: np.ndarray, met: DataFrame) -> DataFrame:
-    """The word codes of the lines in ``met``, as ``line, codes``. A bit map
-    leaves out nearly all others where they are read; the join leaves out the rest."""
-    bits = docs.sparkSession.sparkContext.broadcast(_met_map(met))
+    """The word codes of the lines in ``met``, as ``line, codes``."""
+    bits = _bit_map(met)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, sets in _line_sets(batch, ranks):
-                lines = sets.lines()
-                place = lines.view(np.uint64) & np.uint64(MET_BITS - 1)
-                wanted = (bits.value[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) != 0
+                wanted = _marked(bits.value, sets.lines())
                 if wanted.any():
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(lines), sets.first_codes(sets.sizes)], ["line", "codes"]).filter(pa.array(wanted))
+                        [pa.array(sets.lines()), sets.first_codes(sets.sizes)], ["line", "codes"]).filter(pa.array(wanted))
 
     found = docs.select("text").mapInArrow(find, "line long, codes array<long>")
     return found.join(met, "line", "left_semi").dropDuplicates(["line"])
@@ -203,7 +229,7 @@ def repeated_lines(docs: DataFrame, min_similarity: int = MIN_SIMILARITY) -> Dat
                                              F.first("map").alias("map"), F.first("prefix").alias("prefix")), "line-sets")
     firsts = sets.select("line", "first")
 
-    words = sets.select("line", "first", "n", "map", F.posexplode("prefix").alias("at", "code"))
+    words = stored(_shared_words(sets), "shared-words")
     hubs = words.groupBy("code").agg(F.min(F.struct("first", "line", "n", "map", "at")).alias("hub"),
                                      F.count(F.lit(1)).alias("lines"))
     hubs = stored(hubs.filter("lines > 1").select("code", "hub.*", "lines"), "first-lines")
