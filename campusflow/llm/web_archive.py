@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 from campusflow.llm.storage import new_folder, stored
 
 INDEX = "url_key string, captured timestamp, page_id long, run string, file string, start long, length long"
+# Archives are read back in stretches of about this many bytes, one task each.
+READ_BYTES = 8 << 20
 _RECORD = "urn:x-page:"
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -46,7 +48,7 @@ def digest32(payload: bytes) -> str:
 
 def record(page_id: int, url: str | None, captured: dt.datetime, payload: bytes, first_id: int | None) -> bytes:
     """One WARC record. With ``first_id`` it is a revisit of that page's
-    record and leaves the payload out."""
+    record and leaves the payload out. ``captured`` is in UTC."""
     target = quote(url or f"{_RECORD}{page_id}", safe="%/:=&?~#+!$,;'@()*[]")
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if first_id is not None else http + payload
@@ -60,6 +62,10 @@ def record(page_id: int, url: str | None, captured: dt.datetime, payload: bytes,
     return "\r\n".join(headers).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
+def _utc(seconds: int) -> dt.datetime:
+    return dt.datetime(1970, 1, 1) + dt.timedelta(seconds=int(seconds))
+
+
 def parse_record(data: bytes) -> dict:
     """Headers of a record (names in lower case), its ``payload``, and the
     ``payload_bytes`` that its HTTP headers state."""
@@ -77,7 +83,8 @@ def write_archives(pages: DataFrame) -> DataFrame:
 
     ``pages`` needs ``page_id, url, html, captured``. Null html is an empty
     payload. Of equal payloads the record with the smallest page id holds the
-    content and the others revisit it. The index has one row per record, in
+    content and the others revisit it. Records state their time in UTC; an unknown
+    time is written as the start of 1970. The index has one row per record, in
     runs that are sorted by URL key and time.
     """
     folder = new_folder(pages, "archives")
@@ -96,14 +103,15 @@ def write_archives(pages: DataFrame) -> DataFrame:
             for df in frames:
                 for r in df.itertuples():
                     again = None if r.first_id == r.page_id else int(r.first_id)
-                    member = gzip.compress(record(r.page_id, r.url, r.captured, (r.html or "").encode(), again), 3, mtime=0)
+                    member = gzip.compress(record(r.page_id, r.url, _utc(r.seconds), (r.html or "").encode(), again), 3, mtime=0)
                     out.write(member)
                     entries.append((url_key(r.url), r.captured, r.page_id, run, f"{run}.warc.gz", start, len(member)))
                     start += len(member)
         if entries:
             yield pd.DataFrame(sorted(entries), columns=[c.split()[0] for c in INDEX.split(", ")])
 
-    written = rows.join(first, "digest").select("page_id", "url", "html", "captured", "first_id").mapInPandas(write, INDEX)
+    seconds = F.coalesce(F.unix_seconds(F.col("captured").cast("timestamp")), F.lit(0)).alias("seconds")
+    written = rows.join(first, "digest").select("page_id", "url", "html", "captured", seconds, "first_id").mapInPandas(write, INDEX)
     return stored(written, "capture-runs").withColumn("file", F.concat(F.lit(folder + "/"), "file"))
 
 
@@ -151,7 +159,10 @@ def capture_history(index: DataFrame) -> DataFrame:
 
 def read_archives(index: DataFrame) -> DataFrame:
     """Read the indexed records back: ``page_id, payload_bytes,
-    payload_digest, record_type, refers_to`` and, for responses, ``html``."""
+    payload_digest, record_type, refers_to`` and, for responses, ``html``.
+
+    Each task reads some stretches of archives from start to end, so the number of
+    tasks follows the size of the archives. Rows come in no particular order."""
 
     def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for df in frames:
@@ -170,5 +181,8 @@ def read_archives(index: DataFrame) -> DataFrame:
             columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "html"]
             yield pd.DataFrame(out, columns=columns).astype({"refers_to": "Int64"})
 
-    return index.select("file", "start", "length").mapInPandas(
+    size = index.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0]
+    stretches = index.select("file", "start", "length").repartition(
+        size // READ_BYTES + 1, "file", F.floor(F.col("start") / READ_BYTES)).sortWithinPartitions("file", "start")
+    return stretches.mapInPandas(
         read, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, html string")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import heapq
 import math
@@ -98,7 +99,7 @@ def marked_text(rng: random.Random, good: bool) -> str:
     return " ".join(words) if good else " ".join(w.upper() + "!!" for w in words)
 
 
-def test_quality_on_held_out_texts(spark, docs):
+def test_quality_on_held_out_texts(spark, docs, no_docs):
     rng = random.Random(3)
     rows = [(i, marked_text(rng, i % 4 > 0), int(i % 4 > 0)) for i in range(400)]
     table = spark.createDataFrame(rows, "doc_id long, text string, quality int")
@@ -108,8 +109,11 @@ def test_quality_on_held_out_texts(spark, docs):
     assert sum((r.score >= 0.3) == (r.quality == 1) for r in scored) / len(scored) > 0.95
     assert all(0 <= r.score <= 1 for r in quality.score(docs, model).collect())
     assert quality.drop_poor(docs, model).columns == docs.columns
-    with pytest.raises(ValueError):
-        quality.train(table.select("text", F.lit(1).alias("label")))
+    always_good = quality.train(table.select("text", F.lit(1).alias("label")))
+    assert {r.score > 0.9 for r in quality.score(docs, always_good).collect()} == {True}
+    nothing = quality.train(table.select("text", F.lit(None).cast("int").alias("label")))
+    assert {r.score for r in quality.score(docs, nothing).collect()} == {0.5}
+    assert quality.drop_poor(no_docs, model).count() == 0
 
 
 def test_languages(spark, docs, no_docs):
@@ -168,6 +172,25 @@ def test_archives_round_trip(spark):
         assert r.html == (payload.decode() if holder == r.page_id else None)
 
 
+def test_archives_state_utc(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        pages = spark.createDataFrame([(1, "http://a.org", "x"), (2, None, None)], "page_id long, url string, html string")
+        when = F.when(F.col("page_id") == 1, F.timestamp_seconds(F.lit(86_400)))
+        index = web_archive.write_archives(pages.withColumn("captured", when)).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    dates = {}
+    for r in index:
+        with open(r.file.removeprefix("file:"), "rb") as f:
+            f.seek(r.start)
+            dates[r.page_id] = web_archive.parse_record(gzip.decompress(f.read(r.length)))["warc-date"]
+    assert dates == {1: "1970-01-02T00:00:00Z", 2: "1970-01-01T00:00:00Z"}
+    none = web_archive.write_archives(pages.limit(0).withColumn("captured", when))
+    assert web_archive.read_archives(web_archive.capture_history(none)).count() == 0
+
+
 def test_nearest_vectors(spark):
     rng = random.Random(2)
     rows = [(i, [rng.gauss(0, 0.2) for _ in range(8)], "x") for i in range(300)] + [(i, [0.5] * 8, "x") for i in range(300, 330)]
@@ -180,4 +203,6 @@ def test_nearest_vectors(spark):
         want |= {(q, i + 1, v, -s) for i, (s, v) in enumerate(best)}
     assert set(map(tuple, vector_search.top_k(table, F.col("vec_id") % 10 == 0).collect())) == want
     assert vector_search.top_k(table.filter("vec_id >= 400"), F.col("vec_id") >= 0).count() == 0
-    assert [r.vec_id for r in vector_search.top_k(table.filter("vec_id < 3"), F.col("vec_id") == 0).collect()] != []
+    few = vector_search.top_k(table.filter("vec_id < 3"), F.col("vec_id") == 0).collect()
+    scores = sorted((-sum(a * b for a, b in zip(codes[0], codes[v])), v) for v in (1, 2))
+    assert sorted(map(tuple, few)) == [(0, i + 1, v, -s) for i, (s, v) in enumerate(scores)]
