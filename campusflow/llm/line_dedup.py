@@ -3,7 +3,7 @@
 A line is the set of its words. Words are ordered by rarity in the corpus, so
 two similar lines must share one of their first, rarest words (prefix filter).
 Lines that meet at such a word are compared by length, by the words still
-ahead of it (positional filter) and by 64-bit maps of their words, all inside
+ahead of it (positional filter) and by 256-bit maps of their words, all inside
 the join; the full sets then decide. A line goes when an earlier line is at
 least ``min_similarity`` similar (Jaccard).
 
@@ -16,6 +16,8 @@ that came close to another one.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +36,8 @@ MIN_SIMILARITY = 85
 MAX_BITS = 30
 
 _SPACE, _BREAK = 32, 10
-_PLACE = "key_a long, key_b long, at int, line long, n int, map long, prefix array<long>"
+_MAP = ("a", "b", "c", "d")  # a bit map of 256 bits in four numbers
+_PLACE = f"key_a long, key_b long, at int, line long, n int, map struct<{', '.join(f'{c}: long' for c in _MAP)}>, prefix array<long>"
 
 
 def _words(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -94,9 +97,11 @@ class LineSets:
         """One hash per line; equal word sets, equal hash."""
         return mix(np.add.reduceat(mix(self.codes), self.starts)).view(np.int64)
 
-    def maps(self) -> np.ndarray:
-        """A 64-bit map per line with one bit set for each of its words."""
-        return np.bitwise_or.reduceat(np.uint64(1) << (self.codes & np.uint64(63)), self.starts).view(np.int64)
+    def maps(self) -> pa.Array:
+        """A bit map per line with one bit set for each of its words."""
+        bits, part = np.uint64(1) << (self.codes & np.uint64(63)), (self.codes >> np.uint64(6)) & np.uint64(3)
+        parts = [np.bitwise_or.reduceat(np.where(part == i, bits, np.uint64(0)), self.starts).view(np.int64) for i in range(4)]
+        return pa.StructArray.from_arrays([pa.array(p) for p in parts], _MAP)
 
     def first_codes(self, count: np.ndarray) -> pa.Array:
         """The first ``count`` codes of each line, as lists."""
@@ -122,7 +127,7 @@ def _places(docs: DataFrame, ranks: np.ndarray, min_similarity: int) -> DataFram
                 prefix = sets.sizes - -(-sets.sizes * min_similarity // 100) + 1
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("doc_id"), rows.column("key_a"), rows.column("key_b"), pa.array(sets.at.astype(np.int32)),
-                     pa.array(sets.lines()), pa.array(sets.sizes.astype(np.int32)), pa.array(sets.maps()),
+                     pa.array(sets.lines()), pa.array(sets.sizes.astype(np.int32)), sets.maps(),
                      sets.first_codes(prefix)],
                     ["doc_id", "key_a", "key_b", "at", "line", "n", "map", "prefix"])
 
@@ -192,7 +197,8 @@ def _similar(lines: DataFrame, others: DataFrame, min_similarity: int) -> DataFr
     x, y = (lambda c: F.col(f"x.{c}")), (lambda c: F.col(f"y.{c}"))
     need = _least_overlap(x("n"), y("n"), min_similarity)
     ahead = F.least(x("n") - x("at"), y("n") - y("at"))  # words from this one on
-    missing = lambda p, q: F.bit_count(p("map").bitwiseAND(F.bitwise_not(q("map"))))
+    # Words of p whose bit q lacks cannot be shared.
+    missing = lambda p, q: reduce(add, [F.bit_count(p(f"map.{c}").bitwiseAND(F.bitwise_not(q(f"map.{c}")))) for c in _MAP])
     return (lines.alias("x").join(others.alias("y"), "code")
             .filter((x("line") != y("line")) & (F.least(x("n"), y("n")) >= need)
                     & (F.least(x("at"), y("at")) + ahead >= need)
