@@ -192,15 +192,16 @@ def _least_overlap(x: Column, y: Column, min_similarity: int) -> Column:
     return F.ceil((x + y) * min_similarity / (100 + min_similarity))
 
 
-def _similar(lines: DataFrame, others: DataFrame, min_similarity: int) -> DataFrame:
-    """Pairs (a, b) of line sets that may be similar enough, from their prefixes."""
+def _similar(lines: DataFrame, others: DataFrame, min_similarity: int, which: str = "x.line != y.line") -> DataFrame:
+    """Pairs (a, b) of line sets that may be similar enough, from their prefixes;
+    ``which`` is the condition for x and y to be compared at all."""
     x, y = (lambda c: F.col(f"x.{c}")), (lambda c: F.col(f"y.{c}"))
     need = _least_overlap(x("n"), y("n"), min_similarity)
     ahead = F.least(x("n") - x("at"), y("n") - y("at"))  # words from this one on
     # Words of p whose bit q lacks cannot be shared.
     missing = lambda p, q: reduce(add, [F.bit_count(p(f"map.{c}").bitwiseAND(F.bitwise_not(q(f"map.{c}")))) for c in _MAP])
     return (lines.alias("x").join(others.alias("y"), "code")
-            .filter((x("line") != y("line")) & (F.least(x("n"), y("n")) >= need)
+            .filter(F.expr(which) & (F.least(x("n"), y("n")) >= need)
                     & (F.least(x("at"), y("at")) + ahead >= need)
                     & (x("n") - missing(x, y) >= need) & (y("n") - missing(y, x) >= need))
             .select(x("line").alias("a"), y("line").alias("b")).distinct())
@@ -243,10 +244,12 @@ def repeated_lines(docs: DataFrame, min_similarity: int = MIN_SIMILARITY) -> Dat
 
     # Most repeats match the first line with one of their words.
     gone = stored(_later(_similar(words, hubs, min_similarity), firsts, docs, ranks, min_similarity), "repeats")
-    # The others are compared with every line they share a rare word with.
-    rest = words.join(hubs.filter("lines > 2").select("code"), "code")
-    left = rest.join(gone, "line", "left_anti")
-    more = _later(_similar(left, rest, min_similarity), firsts, docs, ranks, min_similarity)
+    # The others are compared with every line they share a rare word with. Both
+    # sides of that join are the same rows, so they are shuffled once.
+    rest = words.join(hubs.filter("lines > 2").select("code"), "code").join(
+        gone.withColumn("gone", F.lit(True)), "line", "left")
+    one_stays = "x.gone is null and (y.gone or x.line < y.line)"
+    more = _later(_similar(rest, rest, min_similarity, one_stays), firsts, docs, ranks, min_similarity)
 
     later = places.join(gone.union(more).distinct(), "line").select("key_a", "key_b", "at")
     first = firsts.select("line", F.col("first.doc_id").alias("first_id"), F.col("first.at").alias("first_at"))
