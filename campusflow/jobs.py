@@ -20,7 +20,7 @@ from campusflow.operators import extract as ex
 from campusflow.operators.joins import join_star
 from campusflow.operators.steps import monthly_increments
 from campusflow.plans import (
-    analytics, approximate, billing, dashboards, extract_reports, file_job, loading, models, reports, views,
+    analytics, approximate, billing, dashboards, extract_reports, file_job, late_payments, loading, models, reports, views,
 )
 from campusflow.sources import csv as csv_io
 from campusflow.sources.tables import Tables, cut_lineage, job_dir
@@ -459,6 +459,16 @@ def run_active_risk_by_campus(spark: SparkSession, tables_dir: str, model_path:
     return models.active_risk_by_campus(model, features)
 
 
+def run_late_payment_risk(spark: SparkSession, tables_dir: str, as_of: dt.date = dt.date(2025, 12, 1),
+                          model_path: str | None = None) -> DataFrame:
+    """Chance that each invoice due in the month beginning on ``as_of`` is paid late."""
+    t = Tables(spark, tables_dir)
+    features = late_payments.invoice_features(t.faturas, t.matriculas, as_of)
+    model = models.fit_or_load(spark, model_path or f"{job_dir(spark, 'late_payment_model', tables_dir)}-{as_of:%Y-%m}",
+                               lambda: late_payments.fit_late_payments(features, as_of))
+    return late_payments.late_payment_risk(model, features, as_of)
+
+
 def run_enrollment_demand_forecast(spark: SparkSession, tables_dir: str,
                                    last_month: dt.date = dt.date(2025, 12, 1)) -> DataFrame:
     t = Tables(spark, tables_dir)

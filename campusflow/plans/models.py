@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import sys
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -21,7 +22,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from campusflow import REPORT_DATE
@@ -98,19 +99,23 @@ def training_rows(features: DataFrame) -> DataFrame:
     return labeled.where(F.col("matricula_id") % 5 != 0)
 
 
-def fit_or_load_risk_model(features: DataFrame, model_path: str, refit: bool = False) -> PipelineModel:
+def fit_or_load(spark: SparkSession, model_path: str, fit: Callable[[], PipelineModel], refit: bool = False) -> PipelineModel:
     """Reuse the model saved at ``model_path``. If there is none, or with
     ``refit``, fit one and save it."""
-    spark = features.sparkSession
     path = spark._jvm.org.apache.hadoop.fs.Path(model_path)
     if not refit and path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
         return PipelineModel.load(model_path)
-    log.info("fitting the cancellation model for %s", model_path)
-    model = risk_pipeline().fit(training_rows(features))
+    log.info("fitting the model for %s", model_path)
+    model = fit()
     model.write().overwrite().save(model_path)
     return model
 
 
+def fit_or_load_risk_model(features: DataFrame, model_path: str, refit: bool = False) -> PipelineModel:
+    """The cancellation model saved at ``model_path``, or a new one."""
+    return fit_or_load(features.sparkSession, model_path, lambda: risk_pipeline().fit(training_rows(features)), refit)
+
+
 def score_risk(model: PipelineModel, features: DataFrame) -> DataFrame:
     """prob_cancelamento for every active, cancelled or graduated enrollment."""
     rows = features.where(F.col("status_key").isin(ACTIVE, CANCELLED, GRADUATED))
