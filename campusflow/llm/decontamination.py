@@ -72,8 +72,10 @@ def _fingerprints(df: DataFrame, short: list[int]) -> DataFrame:
     return df.withColumn("print", F.explode(F.array_distinct(F.concat(*kept)))).drop("codes", "grams", "text")
 
 
-def _window_text() -> Column:
-    return F.array_join(F.slice("tokens", F.col("start") + 1, F.col("length")), " ")
+def _window_text(start: Column) -> Column:
+    """The ``length`` words of ``tokens`` from ``start`` on, joined; fewer where
+    the window reaches beyond the text."""
+    return F.array_join(F.transform(F.sequence(F.lit(0), F.col("length") - 1), lambda j: F.get("tokens", start + j)), " ")
 
 
 def benchmark_windows(items: DataFrame) -> DataFrame:
@@ -81,18 +83,18 @@ def benchmark_windows(items: DataFrame) -> DataFrame:
     tokens = words(F.col("text"))
     rows = (items.select(F.col("item_id").cast("string").alias("item"), tokens.alias("tokens"))
             .filter(F.size("tokens") > 0)
-            .withColumn("length", F.least(F.size("tokens"), F.lit(WINDOW_WORDS)))
-            .withColumn("start", F.explode(F.expr("sequence(0, size(tokens) - length)"))))
-    return rows.select("item", "length", _window_text().alias("window")).distinct()
+            .withColumn("length", F.least(F.size("tokens"), F.lit(WINDOW_WORDS))))
+    starts = F.sequence(F.lit(0), F.size("tokens") - F.col("length"))
+    return rows.select("item", "length", F.explode(F.transform(starts, _window_text)).alias("window")).distinct()
 
 
-def _spans_around_prints(length: int) -> Column:
-    """Windows of ``length`` words that hold one of the row's ``prints``."""
+def _places(length: int) -> Column:
+    """Every sequence of words that may be a fingerprint, with the first and last
+    start of the windows of ``length`` words around it."""
     gram = GRAM_WORDS if length == WINDOW_WORDS else length
-    at = F.filter(_starts(F.size("codes"), gram), lambda i: F.array_contains(
-        "prints", F.xxhash64(*(F.get("codes", i + j) for j in range(gram)))))
-    near = F.flatten(F.transform(at, lambda i: F.sequence(i - (length - gram), i)))
-    return F.transform(F.array_distinct(near), lambda s: F.struct(s.alias("start"), F.lit(length).alias("length")))
+    return F.transform(_starts(F.size("codes"), gram), lambda i: F.struct(
+        F.xxhash64(*(F.get("codes", i + j) for j in range(gram))).alias("print"),
+        (i - (length - gram)).alias("first"), i.alias("last"), F.lit(length).alias("length")))
 
 
 def leaked_texts(docs: DataFrame, items: DataFrame) -> DataFrame:
@@ -110,21 +112,24 @@ def leaked_texts(docs: DataFrame, items: DataFrame) -> DataFrame:
     prints = stored(_fingerprints(windows.select("window", F.col("window").alias("text")), short)
                     .select("print").distinct(), "benchmark-prints")
     corpus = docs.select("text", *content_keys("text"))
-    suspects = stored(_fingerprints(corpus, short).join(prints, "print")
-                      .groupBy("key_a", "key_b").agg(F.collect_set("print").alias("prints")), "suspects")
-
-    # Extend each shared fingerprint to the windows around it.
-    texts = _with_codes(corpus.join(suspects, ["key_a", "key_b"]).dropDuplicates(["key_a", "key_b"]))
-    spans = [_spans_around_prints(length) for length in [WINDOW_WORDS, *short]]
+    keys = ["key_a", "key_b"]
+    suspects = stored(_fingerprints(corpus, short).join(prints, "print", "left_semi").select(*keys).distinct(), "suspects")
+    texts = stored(corpus.join(suspects, keys).dropDuplicates(keys), "suspect-texts")
+
+    # Extend each shared fingerprint to the windows around it. Windows are cut
+    # out before they become rows, so no row carries a whole text along.
+    places = [_places(length) for length in [WINDOW_WORDS, *short]]
+    around = (_with_codes(texts).select(*keys, F.explode(F.concat(*places)).alias("place")).select(*keys, "place.*")
+              .join(prints, "print", "left_semi").groupBy(*keys, "length")
+              .agg(F.array_distinct(F.flatten(F.collect_list(F.sequence("first", "last")))).alias("starts")))
+    # A window that reaches beyond its text has too few words to match.
+    spans = F.transform("starts", lambda s: F.struct(s.alias("start"), _window_text(s).alias("window")))
     hits = stored(
-        texts.withColumn("tokens", words(F.col("text")))  # before exploding: once a text, not once a window
-        .select("key_a", "key_b", "tokens", F.explode(F.concat(*spans)).alias("span"))
-        .select("key_a", "key_b", "tokens", "span.*")
-        .filter("start >= 0 and start + length <= size(tokens)")
-        .select("key_a", "key_b", "start", "length", _window_text().alias("window"))
+        texts.join(around, keys).withColumn("tokens", words(F.col("text")))
+        .select(*keys, "length", F.explode(spans).alias("span")).select(*keys, "length", "span.*")
         .join(windows.select("length", "window").distinct(), ["length", "window"]), "hits")
     covered = F.aggregate(
-        F.array_sort(F.collect_set(F.struct("start", "length"))),
+        F.sort_array(F.collect_set(F.struct("start", "length"))),
         F.struct(F.lit(0).alias("upto"), F.lit(0).alias("n")),
         lambda acc, s: F.struct(
             F.greatest(acc.upto, s.start + s.length).alias("upto"),

@@ -4,6 +4,7 @@ against brute-force versions on small corpora."""
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from collections import Counter
 
@@ -114,3 +115,12 @@ def test_empty_tables(spark, no_docs):
     for result in (near_duplicates.drop_near_duplicates(no_docs), line_dedup.drop_repeated_lines(no_docs),
                    repeated_passages.remove_repeats(no_docs), decontamination.contamination_report(no_docs, items)):
         assert result.count() == 0
+
+
+def test_leak_of_a_very_long_text(spark):
+    rng = random.Random(3)
+    text = " ".join(f"w{rng.randrange(1 << 20):x}" for _ in range(60_000))
+    docs = spark.createDataFrame([(1, "Before. " + text), (2, "again " * 60_000)], "doc_id long, text string")
+    report = decontamination.contamination_report(docs, spark.createDataFrame([("a", text), ("b", "short one")], "item_id string, text string"))
+    assert {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in report.collect()} == {
+        1: (60_001, 60_000, ["a"]), 2: (60_000, 0, [])}
