@@ -16,12 +16,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from campusflow.llm.text_blocks import Block, blocks, lower_ascii, word_bounds
+from campusflow.llm.text_blocks import BLOCK_BYTES, Block, blocks, lower_ascii, rolling, span_hash, word_bounds
 
 BUCKETS = 1 << 16
 # Trigrams are counted in about this many labelled texts of each language, chosen by hash.
 TRAINING_ROWS = 20_000
 ROUNDS = 8
+WORDS_AT_ONCE = 1 << 14
 NO_LANGUAGE = "und"
 _GAP = np.ones(256, dtype=bool)
 _GAP[97:123] = _GAP[128:] = False
@@ -82,30 +83,56 @@ def learn(labelled: DataFrame, training_rows: int = TRAINING_ROWS) -> Model:
     return Model(languages, np.log(table / table.sum(axis=0)).astype(np.float32))
 
 
-def _mixture(odds: np.ndarray, first: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _distinct_words(block: Block, low: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each text's different words with the two bytes before them, on which their
+    trigrams depend: text, start, end and how often the text has the word."""
+    starts, ends, first = word_bounds(block, low == 32)
+    text = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    codes = span_hash(rolling(low), np.maximum(starts - 2, 0), ends)
+    order = np.lexsort((codes, text))
+    fresh = np.flatnonzero((np.diff(text[order], prepend=-1) != 0) | (codes[order] != np.roll(codes[order], 1)))
+    chosen = order[fresh]
+    return text[chosen], starts[chosen], ends[chosen], np.diff(fresh, append=len(order))
+
+
+def _word_odds(grams: np.ndarray, starts: np.ndarray, ends: np.ndarray, model: Model) -> np.ndarray:
+    """How well each word fits each language, against the language it fits best."""
+    odds = np.empty((len(starts), len(model.languages)), dtype=np.float32)
+    for i in range(0, len(starts), WORDS_AT_ONCE):
+        start, size = starts[i: i + WORDS_AT_ONCE], (ends - starts)[i: i + WORDS_AT_ONCE]
+        before = np.cumsum(size) - size
+        at = np.repeat(start - before, size) + np.arange(size.sum())
+        fit = np.add.reduceat(model.log_likelihood[grams[at]], before, axis=0)
+        odds[i: i + WORDS_AT_ONCE] = np.exp(fit - fit.max(axis=1, keepdims=True)) + np.float32(1e-9)
+    return odds
+
+
+def _mixture(odds: np.ndarray, count: np.ndarray, rows: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Proportions and log-likelihood of each text after some rounds from
-    ``start``. ``odds`` has a row for each word, ``first`` each text's first word."""
-    n = np.diff(np.append(first, len(odds)))
+    ``start``. ``odds`` has a row for each different word, which its text has
+    ``count`` times; ``rows`` tells how many of them each text has."""
+    first = np.cumsum(rows) - rows
+    n = np.add.reduceat(count, first)
     share = start
     for _ in range(ROUNDS):
-        parts = np.repeat(share, n, axis=0) * odds
-        total = parts.sum(axis=1, keepdims=True)
-        share = np.add.reduceat(parts / total, first, axis=0) / n[:, None]
-    return share, np.add.reduceat(np.log(total[:, 0]), first)
+        parts = np.repeat(share, rows, axis=0) * odds
+        total = parts.sum(axis=1)
+        share = np.add.reduceat(parts * (count / total)[:, None], first, axis=0) / n[:, None]
+    return share, np.add.reduceat(count * np.log(total), first)
 
 
 def proportions(block: Block, model: Model) -> np.ndarray:
-    """Language proportions of each text; all zero without letters."""
+    """Language proportions of each text; all zero without letters. Memory grows
+    with the texts' different words times the languages."""
     out = np.zeros((len(block.offsets) - 1, len(model.languages)))
     low, grams = _trigrams(block)
-    starts, _, first = word_bounds(block, low == 32)
+    text, starts, ends, count = _distinct_words(block, low)
     if not len(starts) or not model.languages:
         return out
-    likelihood = np.add.reduceat(np.where((low != 32)[:, None], model.log_likelihood[grams], np.float32(0)), starts, axis=0)
-    odds = np.exp(likelihood - likelihood.max(axis=1, keepdims=True)) + np.float32(1e-9)
-    some = np.flatnonzero(np.diff(first))
-    first, n = first[some], np.diff(first)[some]
-    best, _ = _mixture(odds, first, np.full((len(some), odds.shape[1]), 1 / odds.shape[1]))
+    odds = _word_odds(grams, starts, ends, model)
+    some, rows = np.unique(text, return_counts=True)
+    n = np.add.reduceat(count, np.cumsum(rows) - rows)
+    best, _ = _mixture(odds, count, rows, np.full((len(some), odds.shape[1]), 1 / odds.shape[1]))
     rank = np.argsort(np.argsort(-best, axis=1), axis=1)
     best, value = np.zeros_like(best), np.full(len(some), -np.inf)
     for size in range(1, odds.shape[1] + 1):  # sets of the most frequent languages
@@ -115,8 +142,8 @@ def proportions(block: Block, model: Model) -> np.ndarray:
         left = np.flatnonzero(value < 1e-6 * n - penalty)
         if not len(left):
             break
-        words = odds[np.repeat(value < 1e-6 * n - penalty, n)]
-        share, fit = _mixture(words, np.cumsum(n[left]) - n[left], (rank[left] < size) / size)
+        words = np.repeat(value < 1e-6 * n - penalty, rows)
+        share, fit = _mixture(odds[words], count[words], rows[left], (rank[left] < size) / size)
         fit = fit - penalty[left]
         better = fit > value[left]
         best[left[better]], value[left[better]] = share[better], fit[better]
@@ -132,11 +159,13 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
     proportion. Null texts and texts without letters get ``und`` and score 0.
     """
 
+    block_bytes = 4 * BLOCK_BYTES // max(4, len(model.languages))
+
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             worded = batch.column("worded").to_pylist()
             names, scores, mixes = [], [], []
-            for block in blocks(batch.column("text")):
+            for block in blocks(batch.column("text"), block_bytes):
                 for i, share in enumerate(proportions(block, model), block.first):
                     known = worded[i] and share.any()
                     names.append(model.languages[share.argmax()] if known else NO_LANGUAGE)

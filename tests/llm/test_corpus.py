@@ -147,6 +147,14 @@ def test_a_third_language_can_help_where_a_second_does_not():
     assert share[0, 2] == pytest.approx(0.1, abs=0.02)
 
 
+def test_a_very_long_text_has_the_mixture_of_its_parts():
+    rng = np.random.default_rng(2)
+    model = language_mixture.Model(["a", "b", "c"], rng.normal(-8, 2, (language_mixture.BUCKETS, 3)).astype(np.float32))
+    part = " ".join(random.Random(2).choices(["some", "words", "in", "several", "tongues", "été"], k=400)) + " "
+    short, long = (next(blocks(pa.array([text]))) for text in (part * 20, part * 4000))  # 50 kB and 10 MB
+    assert language_mixture.proportions(long, model) == pytest.approx(language_mixture.proportions(short, model), abs=0.01)
+
+
 def test_loser_tree():
     rng = random.Random(1)
     for n in range(7):
