@@ -82,13 +82,27 @@ def risk_features(m: DataFrame, cursos: DataFrame, unidades: DataFrame) -> DataF
     )
 
 
-def risk_pipeline(seed: int = 7) -> Pipeline:
-    indexer = StringIndexer(inputCols=CATEGORICAL, outputCols=[c + "_idx" for c in CATEGORICAL], handleInvalid="keep")
-    encoder = OneHotEncoder(inputCols=[c + "_idx" for c in CATEGORICAL],
-                            outputCols=[c + "_vec" for c in CATEGORICAL], handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=[c + "_vec" for c in CATEGORICAL] + NUMERIC, outputCol="features")
-    gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=40, maxDepth=5, seed=seed)
-    return Pipeline(stages=[indexer, encoder, assembler, gbt])
+# Training rows of one task. Every pass over them reads them all.
+ROWS_PER_TASK = 200_000
+
+
+def deal_rows(rows: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """``rows`` in as many partitions as their number asks for, wherever they were stored."""
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, -(-rows.count() // rows_per_task))
+    return rows.repartition(tasks, "matricula_id")
+
+
+def fit_risk_model(rows: DataFrame, seed: int = 7) -> PipelineModel:
+    """Boosted trees over ``rows``. A tree splits courses and campuses as groups
+    of values, so a row takes one number for each feature, however long the
+    catalogs are."""
+    rows = deal_rows(rows)
+    indexed = [c + "_idx" for c in CATEGORICAL]
+    indexer = StringIndexer(inputCols=CATEGORICAL, outputCols=indexed, handleInvalid="keep").fit(rows)
+    values = max(len(labels) for labels in indexer.labelsArray) + 1  # and one for values not seen here
+    assembler = VectorAssembler(inputCols=indexed + NUMERIC, outputCol="features")
+    gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=40, maxDepth=5, maxBins=max(32, values), seed=seed)
+    return Pipeline(stages=[indexer, assembler, gbt]).fit(rows)
 
 
 def training_rows(features: DataFrame) -> DataFrame:
@@ -113,7 +127,7 @@ def fit_or_load(spark: SparkSession, model_path: str, fit: Callable[[], Pipeline
 
 def fit_or_load_risk_model(features: DataFrame, model_path: str, refit: bool = False) -> PipelineModel:
     """The cancellation model saved at ``model_path``, or a new one."""
-    return fit_or_load(features.sparkSession, model_path, lambda: risk_pipeline().fit(training_rows(features)), refit)
+    return fit_or_load(features.sparkSession, model_path, lambda: fit_risk_model(training_rows(features)), refit)
 
 
 def score_risk(model: PipelineModel, features: DataFrame) -> DataFrame:

@@ -87,6 +87,19 @@ def test_cancellation_model_quality(spark, tmp_dir):
     assert models.holdout_auc(model, features) >= 0.70
 
 
+def test_cancellation_model_rows_do_not_widen_with_the_catalogs(spark, tmp_dir):
+    t = Tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    features = models.risk_features(t.matriculas, t.cursos, t.unidades)
+    model = models.fit_or_load_risk_model(features, f"{tmp_dir}/model")
+    assert model.stages[-1].numFeatures == len(models.CATEGORICAL) + len(models.NUMERIC)
+
+
+def test_training_rows_are_dealt_to_tasks_by_their_number(spark):
+    rows = spark.range(10_000).coalesce(1).withColumnRenamed("id", "matricula_id")
+    dealt = models.deal_rows(rows, rows_per_task=250).rdd.glom().map(len).collect()
+    assert len(dealt) == 40 and sum(dealt) == 10_000 and max(dealt) < 500
+
+
 def test_forecast_backtest(spark):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     import datetime as dt
