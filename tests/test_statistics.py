@@ -8,6 +8,7 @@ import math
 import os
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from campusflow import jobs
@@ -94,6 +95,13 @@ def test_cancellation_model_rows_do_not_widen_with_the_catalogs(spark, tmp_dir):
     assert model.stages[-1].numFeatures == len(models.CATEGORICAL) + len(models.NUMERIC)
 
 
+def test_campus_risk_fits_and_saves_the_same_narrow_model(spark, tmp_dir):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    jobs.run_active_risk_by_campus(spark, tables, model_path=f"{tmp_dir}/model")
+    saved = PipelineModel.load(f"{tmp_dir}/model")
+    assert saved.stages[-1].numFeatures == len(models.CATEGORICAL) + len(models.NUMERIC)
+
+
 def test_training_rows_are_dealt_to_tasks_by_their_number(spark):
     rows = spark.range(10_000).coalesce(1).withColumnRenamed("id", "matricula_id")
     dealt = models.deal_rows(rows, rows_per_task=250).rdd.glom().map(len).collect()
