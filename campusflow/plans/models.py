@@ -115,14 +115,13 @@ def training_rows(features: DataFrame) -> DataFrame:
 
 def fit_or_load(spark: SparkSession, model_path: str, fit: Callable[[], PipelineModel], refit: bool = False) -> PipelineModel:
     """Reuse the model saved at ``model_path``. If there is none, or with
-    ``refit``, fit one and save it."""
+    ``refit``, fit one and save it. A model just fitted is read back too: it
+    refers to its training data and session, which tasks cannot take along."""
     path = spark._jvm.org.apache.hadoop.fs.Path(model_path)
-    if not refit and path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
-        return PipelineModel.load(model_path)
-    log.info("fitting the model for %s", model_path)
-    model = fit()
-    model.write().overwrite().save(model_path)
-    return model
+    if refit or not path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+        log.info("fitting the model for %s", model_path)
+        fit().write().overwrite().save(model_path)
+    return PipelineModel.load(model_path)
 
 
 def fit_or_load_risk_model(features: DataFrame, model_path: str, refit: bool = False) -> PipelineModel:

@@ -7,6 +7,7 @@ from decimal import Decimal
 
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from campusflow import jobs
@@ -66,3 +67,10 @@ def test_scores_ignore_later_payments(spark, sf001):
     features = lambda invoices: invoice_features(invoices, t.matriculas, AS_OF).drop("data_pagamento")
     unpaid = t.faturas.withColumn("data_pagamento", F.expr("case when data_pagamento < '2025-12-01' then data_pagamento end"))
     assert features(t.faturas).exceptAll(features(unpaid)).count() == 0
+
+
+def test_a_new_model_scores_after_rows_were_observed(spark, tmp_dir, sf0001):
+    seen = Observation("seen")
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get == {"n": 3}
+    assert jobs.run_late_payment_risk(spark, sf0001, model_path=f"{tmp_dir}/model").collect()
