@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from typing import NamedTuple
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -37,7 +38,7 @@ BUCKETS = 32
 
 
 class Change(NamedTuple):
-    """What a step changes: the new raw rows that have an id, the state rows of
+    """What a step changes: the new cleaned rows that have an id, the state rows of
     the buckets concerned, ``before`` and ``after``, and what the step before
     wrote to the same output (None in the first step)."""
 
@@ -95,9 +96,11 @@ class StateTable:
         if None in changed:
             changed.remove(None)
             new.where(~has_id).write.mode("overwrite").parquet(self.steps.path("quarantine", step))
-        rows, places = new.where(has_id), self.steps.places()
+        rows, places = clean_rows(new.where(has_id)).select(*STATE_COLUMNS), self.steps.places()
+        if self.outputs:  # they read the rows again, and cleaning takes longest
+            rows = rows.persist(StorageLevel.DISK_ONLY)
         before = self._read({b: places[b] for b in changed if b in places})
-        after = keep_latest(before.unionByName(clean_rows(rows).select(*STATE_COLUMNS)), ["matricula_id"], LATEST_ORDER)
+        after = keep_latest(before.unionByName(rows), ["matricula_id"], LATEST_ORDER)
         if changed:
             after.withColumn("bucket", bucket).write.mode("overwrite").partitionBy("bucket").parquet(self.steps.path("state", step))
         change = Change(rows, before, self._read(dict.fromkeys(changed, step)))
@@ -105,6 +108,7 @@ class StateTable:
             if last:
                 change = change._replace(written=self.spark.read.parquet(self.steps.path(name, last)))
             rows_of(change).write.mode("overwrite").parquet(self.steps.path(name, step))
+        rows.unpersist()
         self.steps.complete(step, new, places | dict.fromkeys(changed, step))
         return step
 
@@ -133,10 +137,9 @@ NEW, CHANGED = "novo", "alterado"
 
 def row_changes(change: Change) -> DataFrame:
     """New enrollments, and rows that differ, once cleaned, from the enrollment's
-    row before. Copies of a line count once."""
-    lines = change.rows.dropDuplicates(["matricula_id", "arquivo", "linha"])
+    row before. A copy of a line follows it and differs in nothing."""
     known = change.before.join(change.rows.select("matricula_id").distinct(), "matricula_id", "left_semi")
-    rows = clean_rows(lines).select(*STATE_COLUMNS, F.lit(True).alias("_new")).unionByName(
+    rows = change.rows.select(*STATE_COLUMNS, F.lit(True).alias("_new")).unionByName(
         known.select(*STATE_COLUMNS, F.lit(False).alias("_new")))
     history = Window.partitionBy("matricula_id").orderBy(*LATEST_ORDER)
     rows = rows.withColumn("_last", F.lag(F.struct(*COMPARED)).over(history))

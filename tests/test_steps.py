@@ -61,6 +61,14 @@ def test_feed_by_hand(spark, tmp_dir, files_at_once):
     assert changes(feed) == CHANGES
 
 
+def test_feed_cleans_each_row_once(spark, tmp_dir, monkeypatch):
+    cleaned, clean_rows = [], state.clean_rows
+    monkeypatch.setattr(state, "clean_rows", lambda rows: cleaned.append(rows) or clean_rows(rows))
+    feed = state.change_feed(spark, f"{tmp_dir}/feed")
+    feed.merge_in_order(extract(spark, ROWS))
+    assert changes(feed) == CHANGES and len(cleaned) == 1
+
+
 def test_feed_survives_a_stop_after_any_write(spark, tmp_dir, monkeypatch):
     raw = extract(spark, ROWS)
     feed = state.change_feed(spark, f"{tmp_dir}/feed")
