@@ -7,8 +7,9 @@ that hold their enrollments; the record of the step says when each bucket was
 last written. The latest row wins, so the order of files does not matter. Rows
 without an enrollment id go to ``quarantine``.
 
-A step can also write what it changes: the change feed and the dashboard totals
-are such outputs. They become visible together with the state.
+A step can also write what it changes: the change feed is such an output. It
+becomes visible together with the state. The dashboard totals keep a table of
+their own, with the attributes that they group by.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from pyspark.sql import functions as F
 from campusflow.functions.status import ACTIVE, CANCELLED, GRADUATED, SUSPENDED, status_flag
 from campusflow.operators.extract import LATEST_ORDER, clean_rows, keep_latest
 from campusflow.operators.steps import Steps
+from campusflow.sources.buckets import stored_buckets, write_buckets
+from campusflow.sources.files import exists
 
 STATE_COLUMNS = [
     "matricula_id", "aluno_id", "curso_id", "unidade_id", "nome_curso", "modalidade", "area_conhecimento",
@@ -39,13 +42,11 @@ BUCKETS = 32
 
 class Change(NamedTuple):
     """What a step changes: the new cleaned rows that have an id, the state rows of
-    the buckets concerned, ``before`` and ``after``, and what the step before
-    wrote to the same output (None in the first step)."""
+    the buckets concerned, ``before`` and ``after``."""
 
     rows: DataFrame
     before: DataFrame
     after: DataFrame
-    written: DataFrame | None = None
 
 
 class StateTable:
@@ -105,8 +106,6 @@ class StateTable:
             after.withColumn("bucket", bucket).write.mode("overwrite").partitionBy("bucket").parquet(self.steps.path("state", step))
         change = Change(rows, before, self._read(dict.fromkeys(changed, step)))
         for name, rows_of in self.outputs.items():
-            if last:
-                change = change._replace(written=self.spark.read.parquet(self.steps.path(name, last)))
             rows_of(change).write.mode("overwrite").parquet(self.steps.path(name, step))
         rows.unpersist()
         self.steps.complete(step, new, places | dict.fromkeys(changed, step))
@@ -169,32 +168,79 @@ PANELS = {
 }
 PANEL_KEYS = ["painel", "chave1", "chave2", "chave3"]
 PANEL_COUNTS = ["matriculas", "ativos", "cancelados", "trancados", "formados"]
+_GROUPED = sorted({c for columns in PANELS.values() for c in columns})
+_GROUPS = f"struct<{', '.join(f'{c}: string' for c in _GROUPED)}>"
+_KNOWN = f"matricula_id bigint, ordem struct<{', '.join(f'{c}: {_TYPES.get(c, 'string')}' for c in LATEST_ORDER)}>, agora {_GROUPS}"
+MOVE_BUCKETS = 64
 
 
-def panel_totals(change: Change) -> DataFrame:
-    """The totals after a step: its enrollments leave the groups that they were
-    in and join those they are in now; no other enrollment is counted."""
-    ids = change.rows.select("matricula_id").distinct()
-    moved = change.after.withColumn("_n", F.lit(1)).unionByName(change.before.withColumn("_n", F.lit(-1)))
-    moved = moved.join(ids, "matricula_id", "left_semi").withColumn("mes", F.date_format("data_matricula", "yyyy-MM"))
+def panel_totals(moves: DataFrame, written: DataFrame | None = None) -> DataFrame:
+    """The totals ``written`` before, after ``moves``: each enrollment leaves the
+    groups that it was in (``antes``, null if new) and joins those of ``agora``."""
+    moved = moves.select(F.lit(1).alias("_n"), "agora.*").unionByName(
+        moves.where(F.col("antes").isNotNull()).select(F.lit(-1).alias("_n"), "antes.*"))
     signed = [F.col("_n"), *(F.col("_n") * status_flag(s) for s in (ACTIVE, CANCELLED, SUSPENDED, GRADUATED))]
-    # One row per combination of attributes, then one per dashboard and group.
-    moved = moved.groupBy(*sorted({c for columns in PANELS.values() for c in columns})).agg(
-        *[F.sum(n).alias(c) for n, c in zip(signed, PANEL_COUNTS)])
     groups = F.array(*[F.struct(*[F.lit(v).cast("string").alias(k) if i == 0 or v is None else F.col(v).alias(k)
                                   for i, (k, v) in enumerate(zip(PANEL_KEYS, [name, *columns, None, None]))])
                        for name, columns in PANELS.items()])
-    totals = moved.select(F.explode(groups).alias("_group"), *PANEL_COUNTS).select("_group.*", *PANEL_COUNTS)
-    if change.written is not None:
-        totals = totals.unionByName(change.written)
+    totals = moved.select(F.explode(groups).alias("_group"), *[n.alias(c) for n, c in zip(signed, PANEL_COUNTS)]).select(
+        "_group.*", *PANEL_COUNTS)
+    if written is not None:
+        totals = totals.unionByName(written)
     return totals.groupBy(*PANEL_KEYS).agg(*[F.sum(c).alias(c) for c in PANEL_COUNTS]).where(F.col("matriculas") > 0)
 
 
-def dashboard_totals(spark: SparkSession, root: str) -> StateTable:
+class TotalsTable:
+    """Restartable dashboard totals, adjusted for the enrollments of each step.
+
+    A step stores only the enrollments that it changes (``moves``): their latest
+    row, the groups that they join and those that they leave. Moves are bucketed by
+    enrollment, so a step finds what is known of its enrollments without shuffling
+    or writing any other. Rows without an enrollment id go to ``quarantine``."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.steps = Steps(spark, root)
+
+    def merge(self, raw: DataFrame) -> int:
+        """Take in the extract files of ``raw`` that the table lacks in one step.
+        Returns the last complete step."""
+        last, new = self.steps.last(), self.steps.pending(raw)
+        has_id = F.col("matricula_id").isNotNull()
+        rows, without_id = new.agg(F.count(F.lit(1)), F.count_if(~has_id)).first()
+        if not rows:
+            return last
+        if last and not exists(self.spark, self.steps.path("moves", last)):
+            raise ValueError(f"{self.steps.root} holds totals without the moves behind them; start in a new folder")
+        step = last + 1
+        if without_id:
+            new.where(~has_id).write.mode("overwrite").parquet(self.steps.path("quarantine", step))
+        latest = keep_latest(new.where(has_id).repartition(MOVE_BUCKETS, "matricula_id"), ["matricula_id"], LATEST_ORDER)
+        latest = clean_rows(latest).withColumn("mes", F.date_format("data_matricula", "yyyy-MM")).select(
+            "matricula_id", F.struct(*LATEST_ORDER).alias("ordem"), F.struct(*_GROUPED).alias("agora"))
+        moves, totals = self.steps.path("moves", step), self.steps.path("totals", step)
+        if last:
+            with stored_buckets(self.spark, f"{self.steps.root}/moves", _KNOWN, "matricula_id", MOVE_BUCKETS) as stored:
+                known = stored.where(F.col("step") <= last).select("matricula_id", F.struct("ordem", "agora").alias("_known"))
+                # The new rows are the side held in memory; what is stored streams past them.
+                found = keep_latest(latest.hint("shuffle_hash").join(known, "matricula_id", "left"), ["matricula_id"], ["_known.ordem"])
+                newer = F.col("_known").isNull() | (F.col("ordem") > F.col("_known.ordem"))
+                found = found.where(newer).select("matricula_id", "ordem", "agora", F.col("_known.agora").alias("antes"))
+                write_buckets(found, moves, "matricula_id", MOVE_BUCKETS)
+            written = self.spark.read.parquet(self.steps.path("totals", last))
+        else:
+            write_buckets(latest.withColumn("antes", F.lit(None).cast(_GROUPS)), moves, "matricula_id", MOVE_BUCKETS)
+            written = None
+        panel_totals(self.spark.read.schema(f"{_KNOWN}, antes {_GROUPS}").parquet(moves), written).write.mode("overwrite").parquet(totals)
+        self.steps.complete(step, new)
+        return step
+
+
+def dashboard_totals(spark: SparkSession, root: str) -> TotalsTable:
     """Dashboard totals stored at ``root``; extend them with ``merge``."""
-    return StateTable(spark, root, {"totals": panel_totals})
+    return TotalsTable(spark, root)
 
 
-def read_totals(table: StateTable) -> DataFrame:
+def read_totals(table: TotalsTable) -> DataFrame:
     """The totals after the last complete step."""
     return table.spark.read.parquet(table.steps.path("totals", table.steps.last()))

@@ -4,6 +4,7 @@ repeated when a run stops, and results equal those over all files at once."""
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 from collections import Counter
 
@@ -14,6 +15,7 @@ from campusflow import jobs
 from campusflow.operators import state
 from campusflow.operators.checks import attribute_conflicts
 from campusflow.operators.history import StatusHistoryTable, enrollment_status_history
+from campusflow.sources.buckets import stored_buckets, write_buckets
 from campusflow.sources.csv import RAW_COLUMNS
 
 RAW = ", ".join(f"{c} {t}" for c, t in RAW_COLUMNS)
@@ -135,6 +137,27 @@ def test_monthly_totals_equal_a_recount(spark, odd, tmp_dir):
     assert found == sorted(map(repr, run())) and len(found) == sum(k[1] == "matriculas" for k in want)
 
 
+def test_totals_store_and_shuffle_only_what_moves(spark, tmp_dir):
+    table = state.dashboard_totals(spark, f"{tmp_dir}/totals")
+    table.merge(extract(spark, [line(2, i, i) for i in range(2, 500)]))
+    table.merge(extract(spark, [line(3, 2, 7, status_matricula="formado"), line(3, 3, 1000), line(3, 4, None)]))
+    table.merge(extract(spark, [line(1, 2, 7, status_matricula="cancelado")]))  # late: a newer row is known
+    stored = lambda step: sum(spark.read.schema("matricula_id long").parquet(p).count() for p in glob.glob(f"{tmp_dir}/totals/*/step={step}")
+                              if p.split("/")[-2] not in ("files", "totals", "quarantine"))
+    assert [stored(step) for step in (1, 2, 3)] == [498, 2, 0]
+    totals = {r.chave1: tuple(r)[4:] for r in state.read_totals(table).where("painel = 'status'").collect()}
+    assert totals == {"Ativo": (498, 498, 0, 0, 0), "Formado": (1, 0, 0, 0, 1)}
+
+
+def test_stored_buckets_are_joined_without_a_shuffle(spark, tmp_dir):
+    for step in (1, 2):
+        write_buckets(spark.range(100).selectExpr("id", f"id * {step} as n"), f"{tmp_dir}/b/step={step}", "id", 4)
+    with stored_buckets(spark, f"{tmp_dir}/b", "id bigint, n bigint", "id", 4) as stored:
+        found = spark.range(7, 9).repartition(4, "id").hint("shuffle_hash").join(stored.where("step <= 2"), "id", "left")
+        assert sorted(map(tuple, found.collect())) == [(7, 7, 1), (7, 14, 2), (8, 8, 1), (8, 16, 2)]
+        assert found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange") == 1
+
+
 def test_history_extended_month_by_month(spark, odd, tmp_dir):
     raw = spark.read.parquet(f"{odd}/matriculas_raw.parquet")
     run = lambda: jobs.run_enrollment_status_history_extend(spark, odd, folder=f"{tmp_dir}/h", start=dt.date(2025, 10, 1))
