@@ -8,6 +8,8 @@ import random
 import re
 from collections import Counter
 
+import pytest
+
 from campusflow.llm import decontamination, line_dedup, near_duplicates, repeated_passages
 from campusflow.llm.components import connected_components
 
@@ -59,6 +61,35 @@ def test_repeated_lines(docs, corpus):
     assert {r.doc_id: r.n for r in got if r.n} == dict(want)
 
 
+@pytest.mark.parametrize("similarity", [60, 75, 85, 100])
+def test_lines_that_differ_by_few_words(spark, similarity):
+    rng = random.Random(similarity)
+    lines = []
+    for _ in range(40):  # short and long lines, each with some words taken out or added
+        words = rng.sample([f"w{i}" for i in range(300)], rng.randint(1, 40))
+        for changes in range(4):
+            lines.append(" ".join(rng.sample(words, len(words))))
+            words = words[1:] if rng.random() < 0.5 and len(words) > 1 else [*words, f"new{changes}"]
+    rng.shuffle(lines)
+    sets = [set(line.split()) for line in lines]
+    want = {i for i, a in enumerate(sets) if any(100 * len(a & b) >= similarity * len(a | b) for b in sets[:i])}
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    got = line_dedup.drop_repeated_lines(docs, similarity).filter("size(removed) > 0").select("row.doc_id").collect()
+    assert {r.doc_id for r in got} == want
+
+
+def test_unlike_lines_of_common_words_do_not_meet(spark, monkeypatch):
+    tables = {}
+    keep = line_dedup.stored
+    monkeypatch.setattr(line_dedup, "stored", lambda df, label: tables.setdefault(label, keep(df, label)))
+    rng = random.Random(3)
+    words = [f"w{i}" for i in range(2000)]
+    docs = spark.createDataFrame([(i, " ".join(rng.sample(words, 30))) for i in range(1000)], "doc_id long, text string")
+    assert line_dedup.drop_repeated_lines(docs).filter("size(removed) > 0").count() == 0
+    moved = [df for label, df in tables.items() if label.startswith("shared-") and "line" in df.columns]
+    assert len(moved) == 1 and moved[0].count() < 1000
+
+
 def test_repeated_passages(docs, corpus):
     texts = [(r[0], (r[1] or "").encode()) for r in corpus]
     seen = Counter(t[i:i + 100] for _, t in texts for i in range(len(t) - 99))
